@@ -62,9 +62,14 @@ def latest_records(records: DataFrame) -> DataFrame:
 def merge_project_snapshot_of(projects: DataFrame, lines: DataFrame) -> DataFrame:
     """The campaigns table after applying export records: one row per id of either input, the
     latest accepted export record when there is one, else the stored row."""
+    return merge_records(projects, accepted_records(lines))
+
+
+def merge_records(projects: DataFrame, records: DataFrame) -> DataFrame:
+    """Apply export ``records`` (file, line_no and the 15 campaign fields) to ``projects``."""
     stored = projects.select(F.lit(0).alias("priority"), F.lit(None).cast("string").alias("file"),
                              F.lit(None).cast("bigint").alias("line_no"), *PROJECT_COLUMNS)
-    exported = accepted_records(lines).select(F.lit(1).alias("priority"), "file", "line_no", *PROJECT_COLUMNS)
+    exported = records.select(F.lit(1).alias("priority"), "file", "line_no", *PROJECT_COLUMNS)
     both = stored.unionByName(exported)
     current = both.groupBy("id").agg(
         F.max(F.struct("priority", "file", "line_no", *PROJECT_COLUMNS[1:])).alias("r"))

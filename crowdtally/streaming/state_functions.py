@@ -1,0 +1,82 @@
+"""Per-key state updates for ``applyInPandasWithState``, run on the executors.
+
+This module imports nothing from the rest of the package and is registered to be pickled by
+value, so executors need only pandas.  Each function reads the key's rows as an iterator of
+Arrow-sized pandas chunks, so one busy key never has to fit in memory at once.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SERIES_OUTPUT_SCHEMA = "series string, best_episodes string, best_rating double, avg_rating double"
+SERIES_STATE_SCHEMA = "best double, labels array<string>, total_micro long, n long"
+
+CATEGORY_DELTA_SCHEMA = "category string, d_successful long, d_ids long"
+CURRENT_RECORD_STATE_SCHEMA = "file string, line_no long, category string, successful boolean"
+
+
+def update_series_summary(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep a series' best rating, the labels of every episode at it, and the rating total.
+
+    Input columns: episode, rating, micro (the rating in millionths as a whole number).  A new
+    best rating replaces the label list; an equal one extends it.  The mean is the exact total
+    over the count, the same value the batch job computes.
+    """
+    if state.exists:
+        best, labels, total, n = state.get
+        labels = list(labels)
+    else:
+        best, labels, total, n = None, [], 0, 0
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        total += int(chunk["micro"].sum())
+        n += len(chunk)
+        top = float(chunk["rating"].max())
+        at_top = chunk.loc[chunk["rating"] == top, "episode"].tolist()
+        if best is None or top > best:
+            best, labels = top, at_top
+        elif top == best:
+            labels.extend(at_top)
+    state.update((best, labels, total, n))
+    avg = (total / 1_000_000) / n
+    yield pd.DataFrame({"series": [key[0]], "best_episodes": ["|".join(sorted(labels))],
+                        "best_rating": [best], "avg_rating": [avg]})
+
+
+def update_current_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Track the current export record of one campaign id and emit count changes.
+
+    The current record is the one with the greatest (file, line_no) seen so far, so the result
+    does not depend on how lines are split into batches.  When it changes, the old record's
+    category loses one id (and one success if it was successful) and the new one gains them.
+    """
+    latest = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        ordered = chunk.sort_values(["file", "line_no"])
+        row = ordered.iloc[-1]
+        candidate = (row["file"], int(row["line_no"]), row["category"], bool(row["successful"]))
+        if latest is None or candidate[:2] > latest[:2]:
+            latest = candidate
+    if latest is None:
+        return
+    old = tuple(state.get) if state.exists else None
+    if old is not None and (old[0], old[1]) >= latest[:2]:
+        return
+    state.update(latest)
+    rows = []
+    if old is not None and old[2] is not None:
+        rows.append((old[2], -int(bool(old[3])), -1))
+    if latest[2] is not None:
+        rows.append((latest[2], int(latest[3]), 1))
+    if rows:
+        yield pd.DataFrame(rows, columns=["category", "d_successful", "d_ids"])

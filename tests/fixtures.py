@@ -82,3 +82,7 @@ TEXT_LINES = ["a b a", "A a,", " b", "a  b  ", "", "   ", "a\tb"]
 def text_lines_df(spark, lines=TEXT_LINES, source="text/updates/x.txt"):
     return spark.createDataFrame([(source, i + 1, v) for i, v in enumerate(lines)],
                                  "source string, line_no bigint, value string")
+
+# A made-up export line with placeholders for the fields a test varies.
+GOOD_LINE_TEMPLATE = ("{id},Name {id},{category},Games,USD,2017-01-31,100,2017-01-01 10:00:00,120,{state},"
+                      "3,US,120,120.00,100.00")
