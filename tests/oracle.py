@@ -9,19 +9,24 @@ from pathlib import Path
 
 import duckdb
 
-PLANS_DIR = Path(__file__).resolve().parent.parent / "crowdtally" / "plans"
+PACKAGE_DIR = Path(__file__).resolve().parent.parent / "crowdtally"
+SQL_DIRS = [PACKAGE_DIR / "plans", PACKAGE_DIR / "streaming"]
 TABLES = ["projects", "project_csv", "ratings", "text_lines"]
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
+    return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql"))
+
+
+def sql_text(name: str) -> str:
+    return next(d / f"{name}.sql" for d in SQL_DIRS if (d / f"{name}.sql").exists()).read_text()
 
 
 def duckdb_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
-    cur = con.execute((PLANS_DIR / f"{name}.sql").read_text())
+    cur = con.execute(sql_text(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
