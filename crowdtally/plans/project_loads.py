@@ -15,9 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.functions.parsing import is_successful
 from crowdtally.plans._output import emit_table
-from crowdtally.sources.project_csv import accepted_records, classify_lines, rejected_lines, typed_projects
+from crowdtally.sources.project_csv import (
+    accepted_records,
+    classify_lines,
+    rejected_lines,
+    successful_record_lines,
+    typed_projects,
+)
 from crowdtally.sources.tables import PROJECT_COLUMNS, load_project_csv, load_projects, write_lines
 from crowdtally.session import checkpoint_root
 
@@ -46,10 +51,8 @@ def project_csv_load_audit_of(lines: DataFrame) -> DataFrame:
 
 
 def successful_projects_extract_of(lines: DataFrame) -> DataFrame:
-    """Accepted export lines whose state field is exactly 'successful', lines unchanged."""
-    classified = classify_lines(lines)
-    keep = (F.col("line_kind") == "accepted") & is_successful(F.col("record.state"))
-    return classified.filter(keep).select("file", "line_no", "value")
+    """Export lines that are 15-field records with state exactly 'successful', unchanged."""
+    return successful_record_lines(lines)
 
 
 def latest_records(records: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def _record(value: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` (header, empty, accepted, rejected), ``reason`` for rejected lines and
-    ``record``, the 15 text fields of an accepted line."""
+    ``record``, the 15 text fields of any line that is a 15-field CSV record (headers and lines
+    with a bad id included)."""
     value = F.col("value")
     shaped = value.rlike(RECORD_PATTERN)
     record = F.when(shaped, _record(value))
@@ -63,8 +64,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("id not a whole number"))
     )
     return (with_record.withColumn("line_kind", kind)
-            .withColumn("reason", F.when(F.col("line_kind") == "rejected", reason))
-            .withColumn("record", F.when(F.col("line_kind") == "accepted", F.col("record"))))
+            .withColumn("reason", F.when(F.col("line_kind") == "rejected", reason)))
+
+
+def successful_record_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are 15-field CSV records, not headers, whose state field is exactly
+    'successful' -- the lines the extract job copies, unchanged."""
+    classified = classify_lines(lines)
+    keep = ((F.col("line_kind") != "header") & F.col("record").isNotNull()
+            & F.coalesce(F.col("record.state") == F.lit("successful"), F.lit(False)))
+    return classified.filter(keep).select("file", "line_no", "value")
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:

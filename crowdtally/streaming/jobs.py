@@ -21,7 +21,7 @@ from crowdtally.functions.parsing import finite_double, is_successful, real_epis
 from crowdtally.functions.text import space_tokens
 from crowdtally.plans.project_loads import merge_records
 from crowdtally.session import scratch_path
-from crowdtally.sources.project_csv import accepted_records, classify_lines, rejected_lines
+from crowdtally.sources.project_csv import accepted_records, rejected_lines, successful_record_lines
 from crowdtally.sources.tables import (
     PROJECT_COLUMNS,
     PROJECT_CSV_SCHEMA,
@@ -49,10 +49,7 @@ def start_successful_projects(spark: SparkSession, folder: str, work_dir: str, g
     nor repeats lines."""
     p = _paths(work_dir)
     lines = stream_files(spark, folder, PROJECT_CSV_SCHEMA, glob, files_per_batch)
-    kept = (classify_lines(lines)
-            .filter((F.col("line_kind") == "accepted") & is_successful(F.col("record.state")))
-            .select("file", "line_no", "value"))
-    return start(kept, p["checkpoint"], "append", once, path=p["out"])
+    return start(successful_record_lines(lines), p["checkpoint"], "append", once, path=p["out"])
 
 
 def successful_projects_result(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ LINES = [
     HEADER,
     GOOD,
     "18,Empty Fields,,Music,,,,,,Successful,,,,,",
+    "x20,Bad Id But Kept,Indie,Music,USD,2017-06-30,2000,2017-05-01,2500,successful,40,US,2500,2500.00,2000.49",
     '"19",Quoted Id,Indie,Music,USD,2017-06-30,2000,2017-05-01,2500, successful,40,US,2500,2500.00,2000.49',
 ]
 
@@ -73,23 +74,24 @@ def test_typed_values(lines):
     assert typed[4].name == 'A "Lamp", Mk2'
     assert str(typed[3].usd_goal_real) == "2000.49" and typed[3].backers == 40
     assert typed[12].backers == 0 and typed[12].deadline is None and typed[12].goal is None
-    assert typed[13].id == 19
+    assert typed[14].id == 19
 
 
 def test_rejects_and_audit_account_for_every_line(lines):
     rejects = {r.line_no: r.reason for r in L.project_csv_rejects_of(lines).collect()}
-    assert rejects == {6: "too few fields", 7: "unclosed quote", 8: "too many fields", 9: "id not a whole number"}
+    assert rejects == {6: "too few fields", 7: "unclosed quote", 8: "too many fields", 9: "id not a whole number",
+                       13: "id not a whole number"}
     audit = L.project_csv_load_audit_of(lines).first()
     assert (audit.n_lines, audit.n_header, audit.n_empty, audit.n_accepted, audit.n_rejected, audit.n_ids) == \
-        (13, 2, 1, 6, 4, 5)
+        (14, 2, 1, 6, 5, 5)
 
 
 def test_extract_keeps_exact_successful_lines(spark, lines, tmp_path):
     kept = sorted(r.line_no for r in L.successful_projects_extract_of(lines).collect())
-    assert kept == [2, 3, 11]
+    assert kept == [2, 3, 9, 11, 13]  # a bad id does not stop a 15-field line from being copied
     out = str(tmp_path / "extract")
     L.successful_projects_extract_of(lines).select("value").write.text(out)
-    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted([GOOD, LINES[2], GOOD])
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted([GOOD, LINES[2], LINES[8], GOOD, LINES[12]])
 
 
 def test_extract_job_refuses_existing_output(spark, sf001, tmp_path):
