@@ -2,8 +2,9 @@
 
 Scale notes that hold for every step here:
 
-* de-duplication is an aggregation keyed by the record id, so copies collapse in the map-side
-  partial aggregate before the shuffle, even when one id has a very large number of copies;
+* de-duplication is a distinct over the projected columns (copies of a row share its id), so
+  copies collapse in the map-side partial aggregate before the shuffle, even when one id has a
+  very large number of copies;
 * grouped counts and sums are partial + final hash aggregates, safe for a hot group key;
 * top-k uses ``orderBy(...).limit(k)`` (``TakeOrderedAndProject``: a per-partition top-k and one
   small merge) and per-group top-k filters a ``row_number`` window, which the optimizer turns
@@ -26,11 +27,13 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number within a part
 def distinct_by_key(df: DataFrame, key: str | Sequence[str], *cols: str | Column) -> DataFrame:
     """One row per key over the key and ``cols``.
 
-    Rows that share a key are copies of each other, so keeping any one of them is the same as
-    removing exact repeats; selecting the needed columns first keeps the shuffle narrow.
+    Rows that share a key are copies of each other, so the distinct rows of the projection are
+    one row per key.  Selecting the needed columns first keeps the shuffle narrow, and a plain
+    ``distinct`` is a hash aggregate with no buffers: copies collapse map-side, where a
+    keep-one-per-key aggregate over text columns would fall back to sorting every row.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.select(*keys, *cols).dropDuplicates(keys)
+    return df.select(*keys, *cols).distinct()
 
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
@@ -98,9 +101,8 @@ def share_of_total(df: DataFrame, value: str, pct_col: str = "pct") -> DataFrame
     The grand total is a scalar subquery, computed once by its own job and inlined as a
     constant: no cross join and no single-task window over the rows.
     """
-    grand = df.select(F.sum(value)).scalar()
-    pct = F.when(grand != 0, F.col(value).cast("double") * F.lit(100.0) / grand.cast("double"))
-    return df.withColumn(pct_col, pct)
+    grand = df.select(F.sum(value).cast("double")).scalar()
+    return df.withColumn(pct_col, F.try_divide(F.col(value).cast("double") * F.lit(100.0), grand))
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:

@@ -82,7 +82,7 @@ def merge_records(projects: DataFrame, records: DataFrame) -> DataFrame:
 def project_state_changes_of(projects: DataFrame, lines: DataFrame) -> DataFrame:
     """Ids whose newest exported state differs from the stored state (exact text, NULL equal to
     NULL), and ids not stored at all (old_state NULL)."""
-    stored = (projects.select("id", "state").dropDuplicates(["id"])
+    stored = (projects.select("id", "state").distinct()
               .select("id", F.col("state").alias("old_state"), F.lit(True).alias("stored")))
     newest = latest_records(accepted_records(lines)).select("id", F.col("state").alias("new_state"))
     joined = newest.join(stored, "id", "left")

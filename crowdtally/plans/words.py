@@ -18,6 +18,7 @@ from crowdtally.functions.parsing import is_successful
 from crowdtally.functions.text import source_kind, space_tokens
 from crowdtally.operators.relational import distinct_by_key, top_k
 from crowdtally.plans._output import emit_tuple_lines
+from crowdtally.session import checkpoint_root
 from crowdtally.sources.tables import load_projects, load_text_lines
 
 # Letters, combining marks, decimal digits and the apostrophe make up a normalized word.
@@ -106,9 +107,12 @@ def approx_top_words_of(lines: DataFrame, share: float = 0.005, slack: float = 0
     token is at most N / (k + 1) below its true count, so every token at ``share`` or above has an
     estimate of at least ``share - slack``; no token below ``share - 2 * slack`` can reach it.
     """
+    checkpoint_root(lines.sparkSession)
     tokens = lines.select(F.explode(space_tokens("value")).alias("word"))
     summaries = tokens.mapInPandas(misra_gries_summaries(HEAVY_HITTER_COUNTERS), "word string, n bigint")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
+    # At most HEAVY_HITTER_COUNTERS + 1 rows per partition; checkpointed so that the total below
+    # and the filter read the same summaries without running the Python step twice.
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est")).checkpoint(eager=True)
     total = merged.filter(F.col("word").isNull()).select(F.sum("n_est")).scalar()
     return (merged.filter(F.col("word").isNotNull()
                           & (F.col("n_est") >= F.lit(share - slack) * total))

@@ -58,7 +58,7 @@ def start(df: DataFrame, checkpoint: str, output_mode: str, once: bool,
     return writer.format("parquet").start(path)
 
 
-def run_until_done(query: StreamingQuery) -> None:
+def await_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query and re-raise its failure, if any."""
     query.awaitTermination()
     error = query.exception()

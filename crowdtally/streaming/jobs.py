@@ -30,7 +30,7 @@ from crowdtally.sources.tables import (
     load_projects,
 )
 from crowdtally.streaming import state_functions as S
-from crowdtally.streaming.common import changelog_writer, latest_rows, run_until_done, start, stream_files
+from crowdtally.streaming.common import changelog_writer, latest_rows, await_completion, start, stream_files
 
 
 def _paths(work_dir: str) -> dict[str, str]:
@@ -174,36 +174,36 @@ def _glob(table: str) -> str:
 
 def run_streaming_successful_projects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-extract")
-    run_until_done(start_successful_projects(spark, data_dir, work, _glob("project_csv")))
+    await_completion(start_successful_projects(spark, data_dir, work, _glob("project_csv")))
     return successful_projects_result(spark, work)
 
 
 def run_streaming_project_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-upsert")
-    run_until_done(start_project_upsert(spark, data_dir, work, _glob("project_csv")))
+    await_completion(start_project_upsert(spark, data_dir, work, _glob("project_csv")))
     return project_upsert_result(spark, load_projects(spark, data_dir), work).select(*PROJECT_COLUMNS)
 
 
 def run_streaming_category_success_counts(spark: SparkSession, data_dir: str,
                                           work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-category-counts")
-    run_until_done(start_category_success_counts(spark, data_dir, work, _glob("project_csv")))
+    await_completion(start_category_success_counts(spark, data_dir, work, _glob("project_csv")))
     return category_success_counts_result(spark, work)
 
 
 def run_streaming_series_average(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-series-average")
-    run_until_done(start_series_average(spark, data_dir, work, _glob("ratings")))
+    await_completion(start_series_average(spark, data_dir, work, _glob("ratings")))
     return series_average_result(spark, work)
 
 
 def run_streaming_series_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-series-summary")
-    run_until_done(start_series_summary(spark, data_dir, work, _glob("ratings")))
+    await_completion(start_series_summary(spark, data_dir, work, _glob("ratings")))
     return series_summary_result(spark, work)
 
 
 def run_streaming_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-word-count")
-    run_until_done(start_word_count(spark, data_dir, work, _glob("text_lines")))
+    await_completion(start_word_count(spark, data_dir, work, _glob("text_lines")))
     return word_count_result(spark, work)
