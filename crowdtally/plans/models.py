@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -59,8 +60,8 @@ def launch_features(projects: DataFrame) -> DataFrame:
 
 
 def success_pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -70,20 +71,25 @@ def success_pipeline(seed: int = 7) -> Pipeline:
     # training sets; this setting held up on held-out years at every data size tried.
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.03,
                                elasticNetParam=0.5, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_success_classifier(projects: DataFrame, seed: int = 7) -> tuple[PipelineModel, float, DataFrame]:
     """Fit on labelled campaigns launched before 2016; return the model, the area under the ROC
     curve on labelled campaigns launched from 2016 on, and ``p_success`` for every campaign."""
     features = launch_features(projects)
-    labelled = features.filter(F.col("label").isNotNull())
-    train = labelled.filter(F.col("launch_date") < F.lit(TRAIN_BEFORE).cast("date"))
-    held_out = labelled.filter(F.col("launch_date") >= F.lit(TRAIN_BEFORE).cast("date"))
-    model = success_pipeline(seed).fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-    auc = evaluator.evaluate(model.transform(held_out))
+    # Every pipeline stage reads the features; keep them instead of re-reading the campaigns.
+    kept = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labelled = kept.filter(F.col("label").isNotNull())
+        train = labelled.filter(F.col("launch_date") < F.lit(TRAIN_BEFORE).cast("date"))
+        held_out = labelled.filter(F.col("launch_date") >= F.lit(TRAIN_BEFORE).cast("date"))
+        model = success_pipeline(seed).fit(train)
+        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                                  metricName="areaUnderROC")
+        auc = evaluator.evaluate(model.transform(held_out))
+    finally:
+        kept.unpersist()
     scored = model.transform(features).select(
         "id", vector_to_array("probability")[1].alias("p_success"))
     return model, auc, scored

@@ -32,12 +32,26 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer partitions.
+
+    A table landed as one file with one row group is read by a single task, and the row-level
+    parsing after it (CSV fields, tokens, Unicode normalization) would run on one core.  A large
+    table has many more splits than cores, and then nothing changes.  Used for the line tables,
+    whose per-row work outweighs the extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "projects")
 
 
 def load_project_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "project_csv")
+    return spread(load_table(spark, data_dir, "project_csv"))
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +59,7 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "text_lines")
+    return spread(load_table(spark, data_dir, "text_lines"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
