@@ -9,6 +9,7 @@ from crowdtally.functions.parsing import (
     landed_date,
     real_episode,
     series_key,
+    successful_flag,
     whole_number,
     whole_units,
 )
@@ -16,6 +17,6 @@ from crowdtally.functions.text import source_kind, space_tokens, tuple_line
 
 __all__ = [
     "cents", "decimal_number", "duration_bucket", "finite_double", "is_successful", "landed_date",
-    "real_episode", "series_key", "whole_number", "whole_units", "source_kind", "space_tokens",
+    "real_episode", "series_key", "successful_flag", "whole_number", "whole_units", "source_kind", "space_tokens",
     "tuple_line",
 ]

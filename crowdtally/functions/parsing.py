@@ -76,8 +76,16 @@ def duration_bucket(start: Column | str, end: Column | str, days: int = 30) -> C
 
 
 def is_successful(state: Column | str = "state") -> Column:
-    """State equals 'successful' exactly: case and surrounding spaces count."""
-    return F.coalesce(_col(state) == F.lit("successful"), F.lit(False))
+    """State equals 'successful' exactly: case and surrounding spaces count.
+
+    A plain comparison, so a filter on it reaches the Parquet scan; NULL state gives NULL, which
+    a filter or ``count_if`` treats as false.  Use ``successful_flag`` for an output column."""
+    return _col(state) == F.lit("successful")
+
+
+def successful_flag(state: Column | str = "state") -> Column:
+    """``is_successful`` as a non-NULL boolean."""
+    return F.coalesce(is_successful(state), F.lit(False))
 
 
 def series_key(title: Column | str = "title", year: Column | str = "year") -> Column:

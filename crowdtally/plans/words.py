@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdtally.functions.batch import misra_gries_summaries, nfkc_series
-from crowdtally.functions.parsing import is_successful
+from crowdtally.functions.parsing import successful_flag
 from crowdtally.functions.text import source_kind, space_tokens
 from crowdtally.operators.relational import distinct_by_key, top_k
 from crowdtally.plans._output import emit_tuple_lines
@@ -66,7 +66,7 @@ def line_stats_of(lines: DataFrame) -> DataFrame:
 def name_word_count_of(projects: DataFrame) -> DataFrame:
     """Token counts over campaign names, split by whether the campaign succeeded."""
     rows = distinct_by_key(projects.filter(F.col("name").isNotNull()), "id", "name", "state")
-    words = rows.select(is_successful().alias("successful"), F.explode(space_tokens("name")).alias("word"))
+    words = rows.select(successful_flag().alias("successful"), F.explode(space_tokens("name")).alias("word"))
     return words.groupBy("successful", "word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from crowdtally.functions.parsing import finite_double, is_successful, real_episode, series_key
+from crowdtally.functions.parsing import finite_double, real_episode, series_key, successful_flag
 from crowdtally.functions.text import space_tokens
 from crowdtally.plans.project_loads import merge_records
 from crowdtally.session import scratch_path
@@ -92,7 +92,7 @@ def start_category_success_counts(spark: SparkSession, folder: str, work_dir: st
     p = _paths(work_dir)
     lines = stream_files(spark, folder, PROJECT_CSV_SCHEMA, glob, files_per_batch)
     records = accepted_records(lines).select(
-        "id", "file", "line_no", "category", is_successful("state").alias("successful"))
+        "id", "file", "line_no", "category", successful_flag("state").alias("successful"))
     deltas = records.groupBy("id").applyInPandasWithState(
         S.update_current_record, S.CATEGORY_DELTA_SCHEMA, S.CURRENT_RECORD_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
