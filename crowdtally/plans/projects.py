@@ -11,7 +11,6 @@ reads ``projects`` from ``data_dir``, runs the plan and, given ``out``, writes t
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from crowdtally.operators.relational import (
     top_k_per_group,
 )
 from crowdtally.plans._output import emit_table, emit_tuple_lines
+from crowdtally.session import checkpoint_root
 from crowdtally.sources.tables import PROJECT_COLUMNS, load_projects
 
 STATES = ["successful", "failed", "canceled", "live", "suspended", "undefined"]
@@ -387,9 +387,15 @@ def stratified_sample_of(projects: DataFrame, fraction: float = 0.01, seed: int
 REPORT_COLUMNS = ["name", "category", "main_category", "state", "backers", "usd_goal_real", "launched", "deadline"]
 
 
-def project_report_of(projects: DataFrame) -> dict[str, DataFrame]:
-    """The five report results from one de-duplicated read of the campaigns."""
-    base = distinct_by_key(projects, "id", *REPORT_COLUMNS)
+def report_base(projects: DataFrame) -> DataFrame:
+    """The one read of the campaigns that the report shares: the distinct rows of the columns its
+    five parts need, checkpointed so every part reads the same rows and none re-reads the input."""
+    checkpoint_root(projects.sparkSession)
+    return distinct_by_key(projects, "id", *REPORT_COLUMNS).checkpoint(eager=True)
+
+
+def project_report_of(base: DataFrame) -> dict[str, DataFrame]:
+    """The five report results from the shared, de-duplicated campaigns (``report_base``)."""
     return {
         "top_categories": top_categories_of(base, deduplicated=True),
         "top_main_category": top_main_category_of(base, deduplicated=True),
@@ -568,38 +574,27 @@ def _read_tuple_lines(spark: SparkSession, path: str, key: str, key_type: str, t
 
 
 def run_project_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The report job.  Given ``out_dir``, the de-duplicated campaigns are persisted once and the
-    five results are written under it: ``top_categories``, ``top_main_category`` and
-    ``top_projects_by_goal`` as tables, ``backers_by_main_category`` and ``goal_by_duration`` as
-    '(key,total)' lines in rank order.  Returns the results as one long table.
+    """The report job: one de-duplicated read of the campaigns feeds all five parts.
 
-    Without ``out_dir`` the five results share the de-duplicating shuffle through exchange reuse.
+    Given ``out_dir``, writes ``top_categories``, ``top_main_category`` and
+    ``top_projects_by_goal`` as tables and ``backers_by_main_category`` and ``goal_by_duration``
+    as '(key,total)' lines in rank order under it.  Returns the five results as one long table
+    (report, rank, label, value), read back from the written outputs when there are any.
     """
-    projects = load_projects(spark, data_dir)
+    results = project_report_of(report_base(load_projects(spark, data_dir)))
     if out_dir is None:
-        return project_report_rows(project_report_of(projects))
-    base = distinct_by_key(projects, "id", *REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = {
-            "top_categories": top_categories_of(base, deduplicated=True),
-            "top_main_category": top_main_category_of(base, deduplicated=True),
-            "top_projects_by_goal": top_projects_by_goal_of(base, deduplicated=True),
-            "backers_by_main_category": backers_by_main_category_of(base, deduplicated=True),
-            "goal_by_duration": goal_by_duration_of(base, deduplicated=True),
-        }
-        root = out_dir.rstrip("/")
-        written = {}
-        for name in ("top_categories", "top_main_category", "top_projects_by_goal"):
-            results[name].write.mode("errorifexists").parquet(f"{root}/{name}")
-            written[name] = spark.read.parquet(f"{root}/{name}")
-        emit_tuple_lines(results["backers_by_main_category"], f"{root}/backers_by_main_category",
-                         ["main_category", "total_backers"])
-        emit_tuple_lines(results["goal_by_duration"], f"{root}/goal_by_duration",
-                         ["duration_bucket", "total_goal_usd"])
-        written["backers_by_main_category"] = _read_tuple_lines(
-            spark, f"{root}/backers_by_main_category", "main_category", "string", "total_backers")
-        written["goal_by_duration"] = _read_tuple_lines(
-            spark, f"{root}/goal_by_duration", "duration_bucket", "bigint", "total_goal_usd")
-    finally:
-        base.unpersist()
+        return project_report_rows(results)
+    root = out_dir.rstrip("/")
+    written = {}
+    for name in ("top_categories", "top_main_category", "top_projects_by_goal"):
+        results[name].write.mode("errorifexists").parquet(f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}")
+    emit_tuple_lines(results["backers_by_main_category"], f"{root}/backers_by_main_category",
+                     ["main_category", "total_backers"])
+    emit_tuple_lines(results["goal_by_duration"], f"{root}/goal_by_duration",
+                     ["duration_bucket", "total_goal_usd"])
+    written["backers_by_main_category"] = _read_tuple_lines(
+        spark, f"{root}/backers_by_main_category", "main_category", "string", "total_backers")
+    written["goal_by_duration"] = _read_tuple_lines(
+        spark, f"{root}/goal_by_duration", "duration_bucket", "bigint", "total_goal_usd")
     return project_report_rows(written)
