@@ -90,29 +90,25 @@ def project_state_changes_of(projects: DataFrame, lines: DataFrame) -> DataFrame
     return joined.filter(changed).select("id", "old_state", "new_state")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` with ``df``, which may have been read from it.
-
-    The new contents are checkpointed to the shared checkpoint folder first, so the write no
-    longer depends on the files it replaces.
-    """
-    checkpoint_root(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def merge_exports_into_table(spark: SparkSession, table_path: str, lines: DataFrame,
-                             rejects_out: str | None = None) -> DataFrame:
-    """Apply export ``lines`` to the campaigns table stored at ``table_path``, in place.
-
-    Merging the same exports again leaves the table unchanged.  Given ``rejects_out``, the
-    unparseable lines are appended to that quarantine table.
+def merge_exports_into_table(spark: SparkSession, table: str, lines: DataFrame,
+                             quarantine_table: str | None = None) -> DataFrame:
+    """Apply export ``lines`` to the catalog table ``table`` of campaigns, replacing it.
+
+    The merged rows are checkpointed to the shared checkpoint folder before the table is
+    overwritten, so the write does not depend on the files it replaces.  Merging the same exports
+    again gives the same table.  Given ``quarantine_table``, unparseable lines not yet in it are
+    appended to it.
     """
-    if rejects_out is not None:
-        rejected_lines(lines).write.mode("append").parquet(rejects_out)
-    current = spark.read.parquet(table_path)
-    return replace_table(merge_project_snapshot_of(current, lines), table_path)
+    if quarantine_table is not None:
+        rejected = rejected_lines(lines)
+        if spark.catalog.tableExists(quarantine_table):
+            seen = spark.table(quarantine_table).select("file", "line_no")
+            rejected = rejected.join(seen, ["file", "line_no"], "left_anti")
+        rejected.write.mode("append").saveAsTable(quarantine_table)
+    checkpoint_root(spark)
+    merged = merge_project_snapshot_of(spark.table(table), lines).checkpoint(eager=True)
+    merged.write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
 
 
 # --- jobs -----------------------------------------------------------------------------------

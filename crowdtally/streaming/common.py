@@ -1,9 +1,10 @@
 """Building blocks of the streaming jobs: file sources, a change-log sink and its current view.
 
 A streaming job keeps its running state in the state store (checkpointed under
-``<work_dir>/checkpoint``) and writes, per micro-batch, the keys whose result changed into
-``<work_dir>/changes/batch_id=<n>``.  A replayed batch rewrites its own folder, so a restart after
-a failure never double counts.  The current result is the newest row of each key across batches.
+``<work_dir>/checkpoint``) and appends, per micro-batch, the keys whose result changed into
+``<work_dir>/changes/batch_id=<n>``.  Nothing is ever deleted: a batch replayed after a failure
+appends the same rows again, and every reader is idempotent -- the current result is the newest
+row of each key, where identical copies of a row change nothing.
 """
 
 from __future__ import annotations
@@ -25,15 +26,20 @@ def stream_files(spark: SparkSession, folder: str, schema: str, glob: str = "*.p
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows to ``path/batch_id=<n>``."""
+    """A ``foreachBatch`` function appending each batch's changed rows to ``path/batch_id=<n>``."""
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        append_batch(batch, root, batch_id)
 
     return write
 
 
+def append_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Append one micro-batch's rows under ``root/batch_id=<n>`` (a replay appends copies)."""
+    batch.write.mode("append").parquet(f"{root}/batch_id={batch_id}")
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The newest row of each key in a change log (a partial aggregate keyed by ``keys``)."""
     log = spark.read.parquet(path)

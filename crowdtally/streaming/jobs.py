@@ -30,7 +30,14 @@ from crowdtally.sources.tables import (
     load_projects,
 )
 from crowdtally.streaming import state_functions as S
-from crowdtally.streaming.common import changelog_writer, latest_rows, await_completion, start, stream_files
+from crowdtally.streaming.common import (
+    append_batch,
+    await_completion,
+    changelog_writer,
+    latest_rows,
+    start,
+    stream_files,
+)
 
 
 def _paths(work_dir: str) -> dict[str, str]:
@@ -60,17 +67,17 @@ def successful_projects_result(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",
                          files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
-    """Record each batch's accepted export records under ``<work_dir>/changes`` and its
-    malformed lines under ``<work_dir>/quarantine``, one folder per batch id (a replayed batch
-    rewrites its folders and changes nothing)."""
+    """Append each batch's accepted export records under ``<work_dir>/changes`` and its
+    malformed lines under ``<work_dir>/quarantine``, one folder per batch id.  A replayed batch
+    appends identical copies, which the readers ignore."""
     p = _paths(work_dir)
     lines = stream_files(spark, folder, PROJECT_CSV_SCHEMA, glob, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rejected_lines(batch).write.mode("overwrite").parquet(f"{p['quarantine']}/batch_id={batch_id}")
-            accepted_records(batch).write.mode("overwrite").parquet(f"{p['changes']}/batch_id={batch_id}")
+            append_batch(rejected_lines(batch), p["quarantine"], batch_id)
+            append_batch(accepted_records(batch), p["changes"], batch_id)
         finally:
             batch.unpersist()
 
@@ -78,11 +85,17 @@ def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob:
 
 
 def project_upsert_result(spark: SparkSession, projects: DataFrame, work_dir: str) -> DataFrame:
-    """The campaigns table: ``projects`` with every recorded export record applied."""
+    """The campaigns table: ``projects`` with every recorded export record applied (a record
+    appended twice by a replayed batch is the same record)."""
     changes = spark.read.parquet(_paths(work_dir)["changes"]).drop("batch_id")
     return merge_records(projects, changes)
 
 
+def project_upsert_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The malformed export lines seen so far, each once."""
+    return spark.read.parquet(_paths(work_dir)["quarantine"]).drop("batch_id").distinct()
+
+
 # --- live successful counts per category ------------------------------------------------------
 
 def start_category_success_counts(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",

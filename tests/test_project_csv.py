@@ -115,8 +115,10 @@ def test_merge_keeps_latest_record_and_is_idempotent(spark, tmp_path):
     changes = {r.id: (r.old_state, r.new_state) for r in L.project_state_changes_of(stored, exports).collect()}
     assert changes == {2: ("successful", "live"), 11: (None, "successful")}
 
-    table = str(tmp_path / "campaigns")
-    stored.write.parquet(table)
-    once = sorted(tuple(r) for r in L.merge_exports_into_table(spark, table, exports).collect())
-    twice = sorted(tuple(r) for r in L.merge_exports_into_table(spark, table, exports).collect())
+    stored.write.saveAsTable("merge_test_campaigns")
+    once = sorted(tuple(r) for r in L.merge_exports_into_table(
+        spark, "merge_test_campaigns", exports, "merge_test_quarantine").collect())
+    twice = sorted(tuple(r) for r in L.merge_exports_into_table(
+        spark, "merge_test_campaigns", exports, "merge_test_quarantine").collect())
     assert once == twice and len(once) == 10
+    assert spark.table("merge_test_quarantine").count() == 1

@@ -103,8 +103,7 @@ def test_extract_and_upsert_restart_and_replay(spark, sf001, dirs, tmp_path):
     replay_last_batch(spark, J.start_project_upsert, folder, work2)
     projects = load_projects(spark, sf001)
     assert same(J.project_upsert_result(spark, projects, str(work2)), L.merge_project_snapshot_of(projects, lines))
-    quarantined = spark.read.parquet(str(work2 / "quarantine")).drop("batch_id")
-    assert same(quarantined, L.project_csv_rejects_of(lines))
+    assert same(J.project_upsert_quarantine(spark, str(work2)), L.project_csv_rejects_of(lines))
 
 
 def test_category_counts_follow_current_records(spark, sf001, dirs):
