@@ -294,6 +294,35 @@ def projects_ranked_by_goal_of(projects: DataFrame) -> DataFrame:
     return ranked.select("position", "id", "goal_usd")
 
 
+# --- launch timing and trends -------------------------------------------------------------------
+
+def success_rate_by_launch_weekday_of(projects: DataFrame) -> DataFrame:
+    """Success rate per weekday of launch (1 = Monday ... 7 = Sunday), over every state; rows
+    without a readable launch date are left out."""
+    rows = distinct_by_key(projects, "id", "launched", "state")
+    launch = landed_date("launched")
+    keyed = (rows.select((F.weekday(launch) + 1).cast("int").alias("launch_weekday"),
+                         F.date_format(launch, "EEEE").alias("weekday_name"), is_successful().alias("ok"))
+             .filter(F.col("launch_weekday").isNotNull()))
+    return keyed.groupBy("launch_weekday", "weekday_name").agg(*success_counts("ok"))
+
+
+def category_success_trend_of(projects: DataFrame) -> DataFrame:
+    """Per category and launch year: campaigns, successes, success rate, and the change from the
+    category's previous launch year with campaigns.
+
+    The year-over-year step is a window over the per-(category, year) rows, a few per category."""
+    rows = distinct_by_key(projects.filter(F.col("category").isNotNull()), "id", "category", "launched", "state")
+    yearly = (rows.select("category", F.year(landed_date("launched")).alias("launch_year"),
+                          is_successful().alias("ok"))
+              .filter(F.col("launch_year").isNotNull())
+              .groupBy("category", "launch_year").agg(*success_counts("ok")))
+    before = Window.partitionBy("category").orderBy("launch_year")
+    previous = F.lag("success_rate").over(before)
+    return (yearly.withColumn("previous_success_rate", previous)
+            .withColumn("rate_change", F.col("success_rate") - F.col("previous_success_rate")))
+
+
 # --- the cleaned table and load checks -------------------------------------------------------
 
 def clean_projects_of(projects: DataFrame) -> DataFrame:
@@ -598,3 +627,11 @@ def run_project_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     written["goal_by_duration"] = _read_tuple_lines(
         spark, f"{root}/goal_by_duration", "duration_bucket", "bigint", "total_goal_usd")
     return project_report_rows(written)
+
+
+def run_success_rate_by_launch_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return success_rate_by_launch_weekday_of(load_projects(spark, data_dir))
+
+
+def run_category_success_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_success_trend_of(load_projects(spark, data_dir))
