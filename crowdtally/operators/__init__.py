@@ -1,5 +1,15 @@
 """Reusable DataFrame steps shared by the jobs."""
 
+from crowdtally.operators.cleaning import (
+    cast_numbers,
+    clean_dates,
+    filter_state,
+    mean_by,
+    sort_asc,
+    sort_desc,
+    whole_unit_columns,
+    with_duration_bucket,
+)
 from crowdtally.operators.relational import (
     best_with_ties,
     count_by,
@@ -16,6 +26,8 @@ from crowdtally.operators.relational import (
 )
 
 __all__ = [
+    "cast_numbers", "clean_dates", "filter_state", "mean_by", "sort_asc", "sort_desc",
+    "whole_unit_columns", "with_duration_bucket",
     "best_with_ties", "count_by", "dense_rank_within", "distinct_by_key", "exact_mean",
     "global_positions", "rank_within", "share_of_total", "success_counts", "sum_by", "top_k",
     "top_k_per_group",
