@@ -355,10 +355,10 @@ VALIDATION_CHECKS = [
 
 def project_validation_summary_of(projects: DataFrame) -> DataFrame:
     """Distinct rows failing each field check (always all eight checks, zeros kept)."""
-    per_id = projects.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.any_value(c).alias(c) for c in ("state", "usd_goal_real", "backers", "deadline", "launched",
-                                             "category", "main_category")])
+    # One row per distinct row of the checked columns, with its number of copies: a hash
+    # aggregate keyed by the row (copies share their id, so this is one row per id).
+    per_id = projects.groupBy("id", "state", "usd_goal_real", "backers", "deadline", "launched",
+                              "category", "main_category").agg(F.count(F.lit(1)).alias("copies"))
     counts = per_id.agg(
         F.count_if(~F.coalesce(F.col("state").isin(*STATES), F.lit(False))).alias("state_not_canonical"),
         F.count_if(decimal_number("usd_goal_real").isNull()).alias("goal_unparseable"),
