@@ -1,4 +1,4 @@
--- avg_backers_by_category: DuckDB reference query over the landed tables.
+-- avg_backers_by_category: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT category, COUNT(*) AS n_successful,
   CAST(SUM(b) AS DOUBLE) / COUNT(*) AS avg_backers,
   CASE WHEN SUM(b) <> 0 THEN CAST(SUM(p) AS DOUBLE) / CAST(SUM(b) AS DOUBLE) END AS usd_per_backer

@@ -1,4 +1,4 @@
--- category_rank_within_main: DuckDB reference query over the landed tables.
+-- category_rank_within_main: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT main_category, category, n_successful,
   CAST(dense_rank() OVER (PARTITION BY main_category ORDER BY n_successful DESC) AS BIGINT) AS rank
 FROM (SELECT main_category, category, COUNT(*) FILTER (WHERE (state = 'successful')) AS n_successful

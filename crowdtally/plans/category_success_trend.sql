@@ -1,4 +1,4 @@
--- category_success_trend: DuckDB reference query over the landed tables.
+-- category_success_trend: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT category, launch_year, n_projects, n_successful, success_rate,
   LAG(success_rate) OVER (PARTITION BY category ORDER BY launch_year) AS previous_success_rate,
   success_rate - LAG(success_rate) OVER (PARTITION BY category ORDER BY launch_year) AS rate_change

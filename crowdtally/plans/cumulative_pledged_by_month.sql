@@ -1,4 +1,4 @@
--- cumulative_pledged_by_month: DuckDB reference query over the landed tables.
+-- cumulative_pledged_by_month: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT main_category, month, month_pledged_usd,
   CAST(SUM(month_pledged_usd) OVER (PARTITION BY main_category ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS cumulative_pledged_usd
 FROM (SELECT main_category, month, CAST(SUM(p) AS DECIMAL(22,2)) AS month_pledged_usd FROM

@@ -1,4 +1,4 @@
--- project_csv_load_audit: DuckDB reference query over the landed tables.
+-- project_csv_load_audit: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT file, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE kind = 'header') AS n_header,
   COUNT(*) FILTER (WHERE kind = 'empty') AS n_empty, COUNT(*) FILTER (WHERE kind = 'accepted') AS n_accepted,
   COUNT(*) FILTER (WHERE kind = 'rejected') AS n_rejected,

@@ -1,4 +1,4 @@
--- project_csv_rejects: DuckDB reference query over the landed tables.
+-- project_csv_rejects: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT file, line_no, value,
   CASE WHEN (length(value) - length(replace(value, '"', ''))) % 2 = 1 THEN 'unclosed quote'
        WHEN NOT regexp_full_match(value, '("(?:[^"]|"")*"|[^,"]*)(,("(?:[^"]|"")*"|[^,"]*)){14}') AND len(string_split(value, ',')) < 15 THEN 'too few fields'

@@ -1,2 +1,2 @@
--- project_state_counts: DuckDB reference query over the landed tables.
+-- project_state_counts: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT state, COUNT(*) AS n FROM (SELECT DISTINCT * FROM projects) GROUP BY state ORDER BY n DESC, state

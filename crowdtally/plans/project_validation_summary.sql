@@ -1,4 +1,4 @@
--- project_validation_summary: DuckDB reference query over the landed tables.
+-- project_validation_summary: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT 'state_not_canonical' AS "check", COUNT(*) FILTER (WHERE state IS NULL OR state NOT IN ('successful', 'failed', 'canceled', 'live', 'suspended', 'undefined')) AS n_rows FROM (SELECT DISTINCT * FROM projects)
 UNION ALL SELECT 'goal_unparseable', COUNT(*) FILTER (WHERE TRY_CAST(trim(usd_goal_real) AS DECIMAL(38,10)) IS NULL) FROM (SELECT DISTINCT * FROM projects)
 UNION ALL SELECT 'backers_unparseable', COUNT(*) FILTER (WHERE TRY_CAST(trim(backers) AS DECIMAL(38,10)) IS NULL) FROM (SELECT DISTINCT * FROM projects)

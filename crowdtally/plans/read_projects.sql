@@ -1,4 +1,4 @@
--- read_projects: DuckDB reference query over the landed tables.
+-- read_projects: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT file,
   line_no,
   id,

@@ -1,2 +1,2 @@
--- successful_projects: DuckDB reference query over the landed tables.
+-- successful_projects: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT * FROM (SELECT DISTINCT * FROM projects) WHERE (state = 'successful')

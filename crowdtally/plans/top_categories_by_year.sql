@@ -1,4 +1,4 @@
--- top_categories_by_year: DuckDB reference query over the landed tables.
+-- top_categories_by_year: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT launch_year, rank, category, n_successful FROM
   (SELECT launch_year, category, n_successful,
           CAST(row_number() OVER (PARTITION BY launch_year ORDER BY n_successful DESC, category) AS BIGINT) AS rank

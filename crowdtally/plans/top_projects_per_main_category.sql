@@ -1,4 +1,4 @@
--- top_projects_per_main_category: DuckDB reference query over the landed tables.
+-- top_projects_per_main_category: the rows this job returns, as DuckDB SQL over the landed tables.
 SELECT main_category, rank, id, name, pledged_usd FROM
   (SELECT main_category, id, name, pledged_usd,
           CAST(row_number() OVER (PARTITION BY main_category ORDER BY pledged_usd DESC, name ASC NULLS LAST, id) AS BIGINT) AS rank

@@ -1,4 +1,4 @@
-"""Run a reference SQL file on DuckDB and compare its rows with a Spark result."""
+"""Run a DuckDB SQL file on DuckDB and compare its rows with a Spark result."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ SQL_DIRS = [PACKAGE_DIR / "plans", PACKAGE_DIR / "streaming"]
 TABLES = ["projects", "project_csv", "ratings", "text_lines"]
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_query_names() -> list[str]:
     return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql"))
 
 
