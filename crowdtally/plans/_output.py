@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from crowdtally.functions.text import tuple_line
-from crowdtally.sources.tables import write_lines
+from crowdtally.sources.tables import write_tuples
 
 
 def emit_table(df: DataFrame, out: str | None, order: Sequence[Column | str] | None = None) -> DataFrame:
@@ -25,5 +23,5 @@ def emit_tuple_lines(df: DataFrame, out: str | None, cols: Sequence[str]) -> Dat
     """Write ``df`` as '(a,b,...)' text lines to ``out`` in the row order of ``df`` and return
     ``df``.  Without ``out``, only return ``df``."""
     if out is not None:
-        write_lines(df.select(tuple_line(*[F.col(c) for c in cols]).alias("value")), out)
+        write_tuples(df, out, list(cols))
     return df

@@ -19,10 +19,12 @@ from crowdtally.sources.tables import (
     table_path,
     write_lines,
     write_table,
+    write_tuples,
 )
 
 __all__ = [
     "HEADER_LINE", "accepted_records", "classify_lines", "rejected_lines", "typed_projects",
     "PROJECT_COLUMNS", "RATING_COLUMNS", "load_project_csv", "load_projects", "load_ratings",
     "load_table", "load_text_lines", "read_lines", "table_path", "write_lines", "write_table",
+    "write_tuples",
 ]

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtally.functions.text import tuple_line
+
 PROJECT_COLUMNS = [
     "id", "name", "category", "main_category", "currency", "deadline", "goal", "launched",
     "pledged", "state", "backers", "country", "usd_pledged", "usd_pledged_real", "usd_goal_real",
@@ -83,3 +85,10 @@ def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "er
     A sorted ``df`` stays in order across the part files, since each task writes its own range.
     """
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+
+
+def write_tuples(df: DataFrame, path: str, cols: list[str], mode: str = "errorifexists") -> None:
+    """Write one '(a,b,...)' text line per row, fields unquoted and NULL written as 'null'.
+
+    A sorted ``df`` stays in order across the part files."""
+    write_lines(df.select(tuple_line(*cols).alias("value")), path, mode=mode)
