@@ -12,6 +12,7 @@ from crowdtally.operators.cleaning import (
 )
 from crowdtally.operators.relational import (
     best_with_ties,
+    compute_once,
     count_by,
     dense_rank_within,
     distinct_by_key,
@@ -28,7 +29,7 @@ from crowdtally.operators.relational import (
 __all__ = [
     "cast_numbers", "clean_dates", "filter_state", "mean_by", "sort_asc", "sort_desc",
     "whole_unit_columns", "with_duration_bucket",
-    "best_with_ties", "count_by", "dense_rank_within", "distinct_by_key", "exact_mean",
+    "best_with_ties", "compute_once", "count_by", "dense_rank_within", "distinct_by_key", "exact_mean",
     "global_positions", "rank_within", "share_of_total", "success_counts", "sum_by", "top_k",
     "top_k_per_group",
 ]

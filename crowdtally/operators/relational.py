@@ -36,6 +36,18 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str], *cols: str | Column
     return df.select(*keys, *cols).distinct()
 
 
+def compute_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns whose (expensive) expressions are evaluated exactly once per row.
+
+    The optimizer pushes a filter below the projection that defines the columns it tests and
+    substitutes their expressions, so a regular expression or a CSV parse used by both a filter
+    and the output runs again for every use.  A one-element generator is a boundary filters do
+    not cross: its input is evaluated once and later steps read the result.
+    """
+    once = F.struct(*[c.alias(name) for name, c in cols.items()])
+    return df.select("*", F.inline(F.array(once)))
+
+
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
     """Rows per key."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

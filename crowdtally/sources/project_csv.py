@@ -13,6 +13,7 @@ Each row of ``project_csv`` is one line of an export file.  A line is
 The shape check is one anchored regular expression with possessive quantifiers, so it runs in
 linear time on long lines and never recurses deeply.  Accepted lines are then parsed by Spark's
 own CSV parser (``from_csv``) against a declared all-text schema; empty fields become NULL.
+Both run exactly once per line (see ``operators.relational.compute_once``).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtally.functions.parsing import cents, landed_date, whole_number, whole_units
+from crowdtally.operators.relational import compute_once
 from crowdtally.sources.tables import PROJECT_COLUMNS
 
 HEADER_LINE = ",".join(PROJECT_COLUMNS)
@@ -45,9 +47,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``record``, the 15 text fields of any line that is a 15-field CSV record (headers and lines
     with a bad id included)."""
     value = F.col("value")
-    shaped = value.rlike(RECORD_PATTERN)
-    record = F.when(shaped, _record(value))
-    with_record = lines.withColumn("record", record)
+    # The shape check and the parse each run once per line, however many steps read them.
+    checked = compute_once(lines, shaped=value.rlike(RECORD_PATTERN))
+    with_record = compute_once(checked, record=F.when(F.col("shaped"), _record(value)))
+    shaped = F.col("shaped")
     id_ok = whole_number(F.col("record.id")).isNotNull()
     kind = (
         F.when(value == F.lit(HEADER_LINE), F.lit("header"))
@@ -64,7 +67,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("id not a whole number"))
     )
     return (with_record.withColumn("line_kind", kind)
-            .withColumn("reason", F.when(F.col("line_kind") == "rejected", reason)))
+            .withColumn("reason", F.when(F.col("line_kind") == "rejected", reason))
+            .drop("shaped"))
 
 
 def successful_record_lines(lines: DataFrame) -> DataFrame:
