@@ -1,9 +1,10 @@
-"""Pandas helpers that run inside Spark tasks on Arrow batches.
+"""Pandas and Arrow helpers that run inside Spark tasks on Arrow batches.
 
-They are the only Python code on the executors, for the few steps Spark SQL has no built-in for:
-Unicode NFKC normalization and a bounded heavy-hitter summary.  This module imports nothing from
-the rest of the package and is registered to be pickled by value, so executors need only pandas
-and the standard library, not an installed copy of the package.
+They are the only Python code on the executors besides the streaming state updates, for the few
+steps Spark SQL has no built-in for: Unicode NFKC normalization and a bounded heavy-hitter
+summary.  This module imports nothing from the rest of the package and is registered to be
+pickled by value, so executors need only pandas and pyarrow, not an installed copy of the
+package.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,28 +27,34 @@ def nfkc_series(text: pd.Series) -> pd.Series:
 
 
 def misra_gries_summaries(counters: int) -> "callable":
-    """A ``mapInPandas`` function: the Misra-Gries summary of one partition's ``word`` column.
-
-    Each Arrow batch is counted and merged into a summary of at most ``counters`` entries;
-    whenever it grows past that, the (k+1)-th largest counter is subtracted from every counter and
-    the non-positive ones are dropped (the mergeable-summary rule).  Each estimate falls short of
-    the partition's true count by at most tokens_seen / (counters + 1).  The partition's token
-    total is emitted as one more row with a NULL word.
+    """A ``mapInArrow`` function: the Misra-Gries summary of one partition's tokens.
+
+    Input batches hold one row per line with its tokens in a ``words`` list column (split by
+    Spark), so Arrow moves lines, not one row per token.  Each batch's tokens are counted in Arrow
+    and merged into a summary of at most ``counters`` entries; whenever it grows past that, the
+    (k+1)-th largest counter is subtracted from every counter and the non-positive ones are
+    dropped (the mergeable-summary rule).  Each estimate falls short of the partition's true count
+    by at most tokens_seen / (counters + 1).  The partition's token total is emitted as one more
+    row with a NULL word.
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
-            words = batch["word"]
+            words = pc.list_flatten(batch.column("words"))
+            if len(words) == 0:
+                continue
             seen += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0)
+            counted = pc.value_counts(words)
+            part = pd.Series(counted.field("counts").to_numpy(zero_copy_only=False),
+                             index=counted.field("values").to_pandas())
+            summary = summary.add(part, fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": pd.Series(summary.index, dtype=object),
-                            "n": summary.to_numpy().astype("int64")})
-        total = pd.DataFrame({"word": pd.Series([None], dtype=object), "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
+        words = pa.array([*summary.index, None], type=pa.string())
+        counts = pa.array([*summary.to_numpy().astype("int64").tolist(), seen], type=pa.int64())
+        yield pa.RecordBatch.from_arrays([words, counts], names=["word", "n"])
 
     return summarize

@@ -108,8 +108,8 @@ def approx_top_words_of(lines: DataFrame, share: float = 0.005, slack: float = 0
     estimate of at least ``share - slack``; no token below ``share - 2 * slack`` can reach it.
     """
     checkpoint_root(lines.sparkSession)
-    tokens = lines.select(F.explode(space_tokens("value")).alias("word"))
-    summaries = tokens.mapInPandas(misra_gries_summaries(HEAVY_HITTER_COUNTERS), "word string, n bigint")
+    tokens = lines.select(space_tokens("value").alias("words"))
+    summaries = tokens.mapInArrow(misra_gries_summaries(HEAVY_HITTER_COUNTERS), "word string, n bigint")
     # At most HEAVY_HITTER_COUNTERS + 1 rows per partition; checkpointed so that the total below
     # and the filter read the same summaries without running the Python step twice.
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est")).checkpoint(eager=True)

@@ -100,8 +100,8 @@ def test_heavy_hitters_with_tiny_summaries(spark):
     from fixtures import text_lines_df
     lines = ["the the the a b c", "the x y z", "the the q", "a a the"] * 50
     df = text_lines_df(spark, lines).repartition(3)
-    toks = df.select(W.F.explode(W.space_tokens("value")).alias("word"))
-    summary = toks.mapInPandas(misra_gries_summaries(3), "word string, n bigint").collect()
+    toks = df.select(W.space_tokens("value").alias("words"))
+    summary = toks.mapInArrow(misra_gries_summaries(3), "word string, n bigint").collect()
     n = sum(r.n for r in summary if r.word is None)
     est = Counter()
     for r in summary:
