@@ -42,18 +42,28 @@ def rating_rejects_of(ratings: DataFrame) -> DataFrame:
     return ratings.filter(~_is_accepted()).select(*RATING_COLUMNS)
 
 
+def episode_rows(ratings: DataFrame, with_episode: bool = True) -> DataFrame:
+    """Distinct episode rows as (title_id, series, [episode,] rating).
+
+    Rows are filtered and typed before de-duplication, and only the needed columns are kept, so
+    the shuffle carries no rating text and, without ``with_episode``, no episode labels."""
+    typed = (ratings.filter(F.col("kind") == F.lit("TV_SERIES"))
+             .select("title_id", series_key().alias("series"), real_episode("episode").alias("episode"),
+                     finite_double("rating").alias("rating"))
+             .filter(F.col("episode").isNotNull() & F.col("rating").isNotNull()))
+    cols = ["series", "episode", "rating"] if with_episode else ["series", "rating"]
+    return distinct_by_key(typed, "title_id", *cols)
+
+
 def series_episodes_of(ratings: DataFrame) -> DataFrame:
     """Distinct episode rows as (title_id, series, episode, rating)."""
-    rows = distinct_by_key(ratings.filter(F.col("kind") == F.lit("TV_SERIES")),
-                           "title_id", "title", "year", "episode", "rating")
-    typed = rows.select("title_id", series_key().alias("series"),
-                        real_episode("episode").alias("episode"), finite_double("rating").alias("rating"))
-    return typed.filter(F.col("episode").isNotNull() & F.col("rating").isNotNull())
+    return episode_rows(ratings)
 
 
 def series_average_rating_of(ratings: DataFrame) -> DataFrame:
     """Unweighted mean episode rating per series."""
-    return series_episodes_of(ratings).groupBy("series").agg(exact_mean("rating").alias("avg_rating"))
+    episodes = episode_rows(ratings, with_episode=False)
+    return episodes.groupBy("series").agg(exact_mean("rating").alias("avg_rating"))
 
 
 def best_episodes_of(ratings: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def series_episode_counts_of(ratings: DataFrame) -> DataFrame:
 
 def top_rated_series_of(ratings: DataFrame, k: int = 20, min_episodes: int = 10) -> DataFrame:
     """The ``k`` best series by mean rating among those with ``min_episodes`` or more."""
-    stats = series_episodes_of(ratings).groupBy("series").agg(
+    stats = episode_rows(ratings, with_episode=False).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"), exact_mean("rating").alias("avg_rating"))
     return top_k(stats.filter(F.col("n_episodes") >= min_episodes), k,
                  [F.desc("avg_rating"), F.desc("n_episodes"), F.asc("series")])
@@ -117,7 +127,7 @@ def rating_histogram_of(ratings: DataFrame) -> DataFrame:
 
 def series_rating_spread_of(ratings: DataFrame) -> DataFrame:
     """Lowest, highest and sample standard deviation of episode ratings per series."""
-    return series_episodes_of(ratings).groupBy("series").agg(
+    return episode_rows(ratings, with_episode=False).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"), F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"), F.stddev_samp("rating").alias("stddev_rating"))
 
@@ -125,7 +135,7 @@ def series_rating_spread_of(ratings: DataFrame) -> DataFrame:
 def approx_series_median_rating_of(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median rating per series from a mergeable quantile summary (rank error about
     1/accuracy), so even the largest series costs one partial aggregate."""
-    return series_episodes_of(ratings).groupBy("series").agg(
+    return episode_rows(ratings, with_episode=False).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"),
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"))
 
@@ -134,11 +144,10 @@ def series_rank_by_year_of(ratings: DataFrame) -> DataFrame:
     """Rank of each series' mean rating within its start year (1, 1, 3 on ties).
 
     The window runs over per-series rows, not over episode rows."""
-    rows = distinct_by_key(ratings.filter(F.col("kind") == F.lit("TV_SERIES")),
-                           "title_id", "title", "year", "episode", "rating")
-    episodes = (rows.select("title", "year", real_episode("episode").alias("episode"),
-                            finite_double("rating").alias("rating"))
-                .filter(F.col("episode").isNotNull() & F.col("rating").isNotNull()))
+    typed = (ratings.filter((F.col("kind") == F.lit("TV_SERIES")) & real_episode("episode").isNotNull())
+             .select("title_id", "title", "year", finite_double("rating").alias("rating"))
+             .filter(F.col("rating").isNotNull()))
+    episodes = distinct_by_key(typed, "title_id", "title", "year", "rating")
     stats = episodes.groupBy("title", "year").agg(F.count(F.lit(1)).alias("n_episodes"),
                                                   exact_mean("rating").alias("avg_rating"))
     ranked = rank_within(stats.select("year", series_key().alias("series"), "n_episodes", "avg_rating"),
