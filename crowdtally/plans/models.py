@@ -158,7 +158,8 @@ def fit_segments(projects: DataFrame, k: int = 8, seed: int = 11, max_rounds: in
     checkpoint_root(spark)
     points = segment_points(projects).checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=SEGMENT_DIMENSIONS, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(assembled)
+    # A loose tolerance here; the Lloyd rounds below finish the job exactly.
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-4, featuresCol="features").fit(assembled)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         index, distance = _nearest(centres)
