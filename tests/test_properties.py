@@ -116,3 +116,65 @@ def test_tokens_follow_the_split_rules(spark, lines):
         else:
             want.append(line.rstrip(" ").split(" "))
     assert got == want
+
+
+def python_whole(text):
+    """Half up toward plus infinity, 0 when the trimmed text is not a finite decimal number."""
+    import decimal
+    try:
+        d = decimal.Decimal(text.strip(" "))
+    except (decimal.InvalidOperation, AttributeError):
+        return 0
+    if not d.is_finite() or abs(d) >= 10 ** 18:
+        return 0
+    return int((d + decimal.Decimal("0.5")).to_integral_value(rounding=decimal.ROUND_FLOOR))
+
+
+NUMBER_TEXT = st.one_of(
+    st.decimals(min_value=-10 ** 9, max_value=10 ** 9, allow_nan=False, allow_infinity=False, places=3).map(str),
+    st.builds(lambda m, e: f"{m}e{e}", st.integers(-999, 999), st.integers(-3, 5)),
+    st.builds(lambda n: f" {n} ", st.integers(-10 ** 6, 10 ** 6)),
+    st.sampled_from(["", "n/a", "NaN", "Infinity", "-", "1.5.2", "12.0", "+3", ".5", "5."]),
+)
+
+
+@settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate],
+          suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=60))
+def test_whole_units_follow_decimal_rounding(spark, texts):
+    from crowdtally.functions import whole_units
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = [r[0] for r in df.orderBy("i").select(whole_units("s")).collect()]
+    assert got == [python_whole(t) for t in texts]
+
+
+def python_date(text):
+    import datetime as dt
+    import re
+    head = text.split(" ", 1)[0]
+    for pattern, order in ((r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"), (r"(\d{1,2})-(\d{1,2})-(\d{4})", "dmy")):
+        m = re.fullmatch(pattern, head, flags=re.ASCII)
+        if m:
+            a, b, c = (int(x) for x in m.groups())
+            y, mo, d = (a, b, c) if order == "ymd" else (c, b, a)
+            try:
+                return dt.date(y, mo, d)
+            except ValueError:
+                return None
+    return None
+
+
+DATE_TEXT = st.builds(
+    lambda y, m, d, iso, tail: (f"{y:04d}-{m}-{d:02d}" if iso else f"{d}-{m:02d}-{y:04d}") + tail,
+    st.integers(1900, 2030), st.integers(0, 13), st.integers(0, 32), st.booleans(),
+    st.sampled_from(["", " 10:00:00", " 7:30", "x"]))
+
+
+@settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate],
+          suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(DATE_TEXT, min_size=1, max_size=60))
+def test_landed_dates_follow_the_calendar(spark, texts):
+    from crowdtally.functions import landed_date
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = [r[0] for r in df.orderBy("i").select(landed_date("s")).collect()]
+    assert got == [python_date(t) for t in texts]
