@@ -10,8 +10,10 @@ arrives as CSV exports, tab-separated rating dumps or plain text:
 
 Line numbers are exact and need no single task per file.  Spark splits large files into blocks;
 each row knows its file and the start of its block, and rows of one block are consecutive in
-their partition.  After a checkpoint fixes each row's place, one row per block (its line count)
-gives every block its offset within the file, and that small table is broadcast back.
+their partition.  One row per block (its line count) gives every block its offset within the
+file, and that small table is broadcast back.  A plain file scan puts every row in the same
+partition at the same place on every run, so the numbering survives re-run tasks without
+writing the lines out first.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdtally.session import checkpoint_root
 from crowdtally.sources.project_csv import accepted_records
 from crowdtally.sources.tables import PROJECT_COLUMNS, RATING_COLUMNS
 
@@ -27,11 +28,9 @@ from crowdtally.sources.tables import PROJECT_COLUMNS, RATING_COLUMNS
 def read_numbered_lines(spark: SparkSession, path: str, file_col: str = "file") -> DataFrame:
     """Every line of the text files at ``path`` as (``file_col``, line_no, value), line_no
     counting from 1 in each file.  Empty lines are kept; line terminators are not."""
-    checkpoint_root(spark)
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
         "value", F.monotonically_increasing_id().alias("_row"))
-    raw = raw.checkpoint(eager=True)
     blocks = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
