@@ -18,6 +18,7 @@ from crowdtally.operators.relational import (
     distinct_by_key,
     exact_mean,
     global_positions,
+    rank_desc_within,
     rank_within,
     share_of_total,
     success_counts,
@@ -30,6 +31,6 @@ __all__ = [
     "cast_numbers", "clean_dates", "filter_state", "mean_by", "sort_asc", "sort_desc",
     "whole_unit_columns", "with_duration_bucket",
     "best_with_ties", "compute_once", "count_by", "dense_rank_within", "distinct_by_key", "exact_mean",
-    "global_positions", "rank_within", "share_of_total", "success_counts", "sum_by", "top_k",
+    "global_positions", "rank_desc_within", "rank_within", "share_of_total", "success_counts", "sum_by", "top_k",
     "top_k_per_group",
 ]

@@ -138,6 +138,26 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
             .drop("_row", "_part", "_offset"))
 
 
+def rank_desc_within(df: DataFrame, group: str, value: str, unique: str, rank_col: str = "rank") -> DataFrame:
+    """``rank()`` of ``value``, largest first, within each ``group`` (ties share the lowest rank
+    and the next rank skips: 1, 1, 3) -- without putting any group in one task.
+
+    Rows get global positions in (group, value descending, ``unique``) order from a range
+    partitioned sort, so a group with a third of all rows is spread over many tasks.  A row's
+    rank is the first position of its (group, value) tie minus the first position of its group,
+    plus one; both come from grouped minimums, which aggregate partially before the shuffle.
+    """
+    positioned = global_positions(df, [F.asc(group), F.desc(value), F.asc(unique)], "_pos")
+    firsts = positioned.groupBy(group).agg(F.min("_pos").alias("_group_first"))
+    ties = positioned.groupBy(group, value).agg(F.min("_pos").alias("_tie_first"))
+    firsts = firsts.withColumnRenamed(group, "_g")
+    ranks = (ties.join(firsts, ties[group].eqNullSafe(firsts["_g"]))
+             .select(F.col(group).alias("_g"), F.col(value).alias("_v"),
+                     (F.col("_tie_first") - F.col("_group_first") + F.lit(1)).alias(rank_col)))
+    same = positioned[group].eqNullSafe(ranks["_g"]) & positioned[value].eqNullSafe(ranks["_v"])
+    return positioned.join(ranks, same).drop("_pos", "_g", "_v")
+
+
 def best_with_ties(df: DataFrame, key: str, score: str) -> DataFrame:
     """Rows whose ``score`` equals the largest ``score`` of their ``key``, with ``best_<score>``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.functions.parsing import finite_double, real_episode, series_key, whole_number
 from crowdtally.functions.text import tuple_line
-from crowdtally.operators.relational import best_with_ties, distinct_by_key, exact_mean, rank_within, top_k
+from crowdtally.operators.relational import best_with_ties, distinct_by_key, exact_mean, rank_desc_within, top_k
 from crowdtally.plans._output import emit_table, emit_tuple_lines
 from crowdtally.sources.tables import RATING_COLUMNS, load_ratings, write_lines
 
@@ -143,16 +143,17 @@ def approx_series_median_rating_of(ratings: DataFrame, accuracy: int = 10000) ->
 def series_rank_by_year_of(ratings: DataFrame) -> DataFrame:
     """Rank of each series' mean rating within its start year (1, 1, 3 on ties).
 
-    The window runs over per-series rows, not over episode rows."""
+    Ranked from a global sort rather than a per-year window, so a year holding a large share of
+    all series is not ranked in one task."""
     typed = (ratings.filter((F.col("kind") == F.lit("TV_SERIES")) & real_episode("episode").isNotNull())
              .select("title_id", "title", "year", finite_double("rating").alias("rating"))
              .filter(F.col("rating").isNotNull()))
     episodes = distinct_by_key(typed, "title_id", "title", "year", "rating")
     stats = episodes.groupBy("title", "year").agg(F.count(F.lit(1)).alias("n_episodes"),
                                                   exact_mean("rating").alias("avg_rating"))
-    ranked = rank_within(stats.select("year", series_key().alias("series"), "n_episodes", "avg_rating"),
-                         ["year"], [F.desc("avg_rating")])
-    return ranked
+    per_series = stats.select("year", series_key().alias("series"), "n_episodes", "avg_rating")
+    ranked = rank_desc_within(per_series, "year", "avg_rating", "series")
+    return ranked.select("year", "series", "n_episodes", "avg_rating", "rank")
 
 
 def series_summary_lines_of(ratings: DataFrame) -> DataFrame:

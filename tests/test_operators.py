@@ -15,6 +15,7 @@ from crowdtally.operators import (
     filter_state,
     global_positions,
     mean_by,
+    rank_desc_within,
     rank_within,
     share_of_total,
     sort_asc,
@@ -84,3 +85,14 @@ def test_global_positions_dense_over_many_partitions(spark):
     assert sorted(r.position for r in got) == list(range(1, 5001))
     expected = sorted(((r.g, r.id) for r in got), key=lambda t: (-t[0], t[1]))
     assert [(r.g, r.id) for r in sorted(got, key=lambda r: r.position)] == expected
+
+
+def test_rank_desc_within_matches_a_window_rank(spark):
+    from pyspark.sql import Window
+    rows = [(f"g{i % 3}", float((i * 7) % 5), f"s{i}") for i in range(300)] + [("hot", 1.0, f"h{i}") for i in range(200)]
+    rows += [(None, 2.0, "n1"), (None, None, "n2"), ("g0", None, "n3")]
+    df = spark.createDataFrame(rows, "g string, v double, s string").repartition(7)
+    got = {(r.g, r.s): r.rank for r in rank_desc_within(df, "g", "v", "s").collect()}
+    window = Window.partitionBy("g").orderBy(F.desc("v"))
+    want = {(r.g, r.s): r.rank for r in df.withColumn("rank", F.rank().over(window)).collect()}
+    assert got == want
