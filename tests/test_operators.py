@@ -96,3 +96,12 @@ def test_rank_desc_within_matches_a_window_rank(spark):
     window = Window.partitionBy("g").orderBy(F.desc("v"))
     want = {(r.g, r.s): r.rank for r in df.withColumn("rank", F.rank().over(window)).collect()}
     assert got == want
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from crowdtally.sources.tables import spread
+    narrow = spark.range(0, 100).coalesce(1)
+    wide = spark.range(0, 100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
