@@ -97,11 +97,12 @@ def fit_success_classifier(projects: DataFrame, seed: int = 7) -> tuple[Pipeline
 
 def run_project_success_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit, save the model (with its held-out AUC in ``<model_dir>/metrics``) and score every
-    campaign.  Without ``model_dir`` the model goes to a new folder under the checkpoint root."""
+    campaign.  ``model_dir`` must not hold a model yet; without it the model goes to a new folder
+    under the checkpoint root."""
     model, auc, scored = fit_success_classifier(load_projects(spark, data_dir))
     target = model_dir or scratch_path(spark, "success-classifier")
-    model.write().overwrite().save(f"{target}/model")
-    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").parquet(f"{target}/metrics")
+    model.write().save(f"{target}/model")
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("errorifexists").parquet(f"{target}/metrics")
     return scored
 
 
@@ -180,11 +181,11 @@ def fit_segments(projects: DataFrame, k: int = 8, seed: int = 11, max_rounds: in
 
 
 def run_project_clusters(spark: SparkSession, data_dir: str, centres_out: str | None = None) -> DataFrame:
-    """Cluster every campaign into eight segments and save the centres (``centres_out``, or a
-    new folder under the checkpoint root)."""
+    """Cluster every campaign into eight segments and save the centres to ``centres_out`` (which
+    must not exist), or to a new folder under the checkpoint root."""
     centres, result = fit_segments(load_projects(spark, data_dir))
     target = centres_out or scratch_path(spark, "segment-centres")
     rows = [(i, *c) for i, c in enumerate(centres)]
     spark.createDataFrame(rows, "cluster int, " + ", ".join(f"{d} double" for d in SEGMENT_DIMENSIONS)) \
-        .write.mode("overwrite").parquet(target)
+        .write.mode("errorifexists").parquet(target)
     return result
