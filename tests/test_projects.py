@@ -116,3 +116,19 @@ def test_report_writes_five_outputs(spark, sf001, tmp_path):
     assert sorted(lines) == sorted(expected)
     top = P.run_top_categories(spark, sf001).collect()
     assert spark.read.parquet(f"{out}/top_categories").count() == len(top)
+
+
+def test_two_versions_of_an_id_are_reported(spark):
+    rows = [r for r in projects_df(spark, repeat_ids=()).collect()]
+    changed = list(rows[0])
+    changed[1] = "Dice Tower v2"  # made up: a second, different row with the same id
+    df = spark.createDataFrame(rows + [tuple(changed)], projects_df(spark).schema)
+    got = {r.id: (r.copies, r.versions) for r in P.duplicate_project_ids_of(df).collect()}
+    assert got == {1: (2, 2)}
+
+
+def test_null_names_rank_last_among_equal_goals(spark):
+    base = projects_df(spark, repeat_ids=()).filter("id in (2, 4)")
+    unnamed = base.filter("id = 4").withColumn("name", P.F.lit(None).cast("string")).withColumn("id", P.F.lit(3).cast("bigint"))
+    got = [(r.id, r.name) for r in P.top_projects_by_goal_of(base.unionByName(unnamed)).collect()]
+    assert got == [(2, "Card Quest"), (4, "First Album"), (3, None)]
