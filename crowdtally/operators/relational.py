@@ -9,6 +9,9 @@ Scale notes that hold for every step here:
 * top-k uses ``orderBy(...).limit(k)`` (``TakeOrderedAndProject``: a per-partition top-k and one
   small merge) and per-group top-k filters a ``row_number`` window, which the optimizer turns
   into a partial per-group limit before the shuffle;
+* global positions and ranks within a large group come from a range-partitioned sort, never
+  from a window that moves a whole group (or everything) into one task;
+* ``compute_once`` keeps expensive expressions from being re-evaluated by pushed-down filters;
 * nothing collects rows to the driver.
 """
 
