@@ -102,7 +102,8 @@ def run_project_success_classifier(spark: SparkSession, data_dir: str, model_dir
     model, auc, scored = fit_success_classifier(load_projects(spark, data_dir))
     target = model_dir or scratch_path(spark, "success-classifier")
     model.write().save(f"{target}/model")
-    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("errorifexists").parquet(f"{target}/metrics")
+    metrics = spark.createDataFrame([(float(auc),)], "held_out_auc double")
+    metrics.write.mode("errorifexists").parquet(f"{target}/metrics")
     return scored
 
 

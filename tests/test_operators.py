@@ -53,7 +53,8 @@ def test_grouping_and_ordering(spark, scores):
     assert {r.k: r.n for r in count_by(scores, ["k"]).collect()} == {"a": 3, "b": 2, "c": 1}
     assert {r.k: r.s for r in sum_by(scores.fillna(0.0), ["k"], "score", "s").collect()}["a"] == 7.0
     assert {r.k: r.mean for r in mean_by(scores.filter("k = 'a'"), ["k"], "score").collect()} == {"a": 7 / 3}
-    assert [r.label for r in top_k(scores.filter("k = 'a'"), 2, [F.desc("score"), F.asc("label")]).collect()] == ["x1", "x2"]
+    best_two = top_k(scores.filter("k = 'a'"), 2, [F.desc("score"), F.asc("label")])
+    assert [r.label for r in best_two.collect()] == ["x1", "x2"]
     assert [r.label for r in sort_desc(scores.filter("k = 'a'"), "score", ["label"]).collect()] == ["x1", "x2", "x3"]
     assert [r.label for r in sort_asc(scores.filter("k = 'a'"), "score", ["label"]).collect()] == ["x3", "x1", "x2"]
     assert filter_state(spark.createDataFrame([("ok",), ("OK",)], "state string"), "ok").count() == 1
@@ -89,7 +90,8 @@ def test_global_positions_dense_over_many_partitions(spark):
 
 def test_rank_desc_within_matches_a_window_rank(spark):
     from pyspark.sql import Window
-    rows = [(f"g{i % 3}", float((i * 7) % 5), f"s{i}") for i in range(300)] + [("hot", 1.0, f"h{i}") for i in range(200)]
+    rows = [(f"g{i % 3}", float((i * 7) % 5), f"s{i}") for i in range(300)]
+    rows += [("hot", 1.0, f"h{i}") for i in range(200)]
     rows += [(None, 2.0, "n1"), (None, None, "n2"), ("g0", None, "n3")]
     df = spark.createDataFrame(rows, "g string, v double, s string").repartition(7)
     got = {(r.g, r.s): r.rank for r in rank_desc_within(df, "g", "v", "s").collect()}

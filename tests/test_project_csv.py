@@ -79,8 +79,8 @@ def test_typed_values(lines):
 
 def test_rejects_and_audit_account_for_every_line(lines):
     rejects = {r.line_no: r.reason for r in L.project_csv_rejects_of(lines).collect()}
-    assert rejects == {6: "too few fields", 7: "unclosed quote", 8: "too many fields", 9: "id not a whole number",
-                       13: "id not a whole number"}
+    assert rejects == {6: "too few fields", 7: "unclosed quote", 8: "too many fields",
+                       9: "id not a whole number", 13: "id not a whole number"}
     audit = L.project_csv_load_audit_of(lines).first()
     assert (audit.n_lines, audit.n_header, audit.n_empty, audit.n_accepted, audit.n_rejected, audit.n_ids) == \
         (14, 2, 1, 6, 5, 5)

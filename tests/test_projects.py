@@ -112,7 +112,8 @@ def test_report_writes_five_outputs(spark, sf001, tmp_path):
     assert reports == {"top_categories", "top_main_category", "top_projects_by_goal",
                        "backers_by_main_category", "goal_by_duration"}
     lines = [r.value for r in spark.read.text(f"{out}/backers_by_main_category").collect()]
-    expected = [f"({r.main_category},{r.total_backers})" for r in P.run_backers_by_main_category(spark, sf001).collect()]
+    backers = P.run_backers_by_main_category(spark, sf001).collect()
+    expected = [f"({r.main_category},{r.total_backers})" for r in backers]
     assert sorted(lines) == sorted(expected)
     top = P.run_top_categories(spark, sf001).collect()
     assert spark.read.parquet(f"{out}/top_categories").count() == len(top)
@@ -129,6 +130,7 @@ def test_two_versions_of_an_id_are_reported(spark):
 
 def test_null_names_rank_last_among_equal_goals(spark):
     base = projects_df(spark, repeat_ids=()).filter("id in (2, 4)")
-    unnamed = base.filter("id = 4").withColumn("name", P.F.lit(None).cast("string")).withColumn("id", P.F.lit(3).cast("bigint"))
+    unnamed = (base.filter("id = 4").withColumn("name", P.F.lit(None).cast("string"))
+               .withColumn("id", P.F.lit(3).cast("bigint")))
     got = [(r.id, r.name) for r in P.top_projects_by_goal_of(base.unionByName(unnamed)).collect()]
     assert got == [(2, "Card Quest"), (4, "First Album"), (3, None)]
