@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from crowdtally.functions.parsing import finite_double, real_episode, series_key, successful_flag
 from crowdtally.functions.text import space_tokens
 from crowdtally.plans.project_loads import merge_records
-from crowdtally.session import scratch_path
+from crowdtally.session import checkpoint_root, scratch_path
 from crowdtally.sources.project_csv import accepted_records, rejected_lines, successful_record_lines
 from crowdtally.sources.tables import (
     PROJECT_COLUMNS,
@@ -91,6 +91,17 @@ def project_upsert_result(spark: SparkSession, projects: DataFrame, work_dir: st
     return merge_records(projects, changes)
 
 
+def refresh_campaigns_table(spark: SparkSession, projects: DataFrame, work_dir: str, table: str) -> DataFrame:
+    """Write the campaigns table as of the last batch to the catalog table ``table``.
+
+    The merged rows are checkpointed first, so the write does not depend on files it replaces;
+    refreshing again without new batches gives the same table."""
+    checkpoint_root(spark)
+    current = project_upsert_result(spark, projects, work_dir).select(*PROJECT_COLUMNS).checkpoint(eager=True)
+    current.write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def project_upsert_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """The malformed export lines seen so far, each once."""
     return spark.read.parquet(_paths(work_dir)["quarantine"]).drop("batch_id").distinct()

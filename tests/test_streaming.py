@@ -104,6 +104,10 @@ def test_extract_and_upsert_restart_and_replay(spark, sf001, dirs, tmp_path):
     projects = load_projects(spark, sf001)
     assert same(J.project_upsert_result(spark, projects, str(work2)), L.merge_project_snapshot_of(projects, lines))
     assert same(J.project_upsert_quarantine(spark, str(work2)), L.project_csv_rejects_of(lines))
+    table = J.refresh_campaigns_table(spark, projects, str(work2), "upsert_test_campaigns")
+    assert same(table, L.merge_project_snapshot_of(projects, lines))
+    again = J.refresh_campaigns_table(spark, projects, str(work2), "upsert_test_campaigns")
+    assert same(again, L.merge_project_snapshot_of(projects, lines))
 
 
 def test_category_counts_follow_current_records(spark, sf001, dirs):
