@@ -44,7 +44,11 @@ def _successful(projects: DataFrame) -> DataFrame:
 
 
 def _rows(projects: DataFrame, deduplicated: bool, *cols: str) -> DataFrame:
-    """One row per id over ``cols``; ``deduplicated`` says ``projects`` already has that."""
+    """One row per id over ``cols``.
+
+    Every plan here takes ``deduplicated``: pass True when the campaigns are already one row per
+    id (a merged snapshot, or a table de-duplicated once for many queries) to skip the
+    de-duplicating shuffle."""
     return projects.select("id", *cols) if deduplicated else distinct_by_key(projects, "id", *cols)
 
 
@@ -54,9 +58,9 @@ def _launch_to_deadline_bucket() -> F.Column:
 
 # --- the successful-campaign extract and the report queries ------------------------------------
 
-def successful_projects_of(projects: DataFrame) -> DataFrame:
+def successful_projects_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Distinct campaigns whose state is exactly 'successful', all 15 fields unchanged."""
-    return distinct_by_key(_successful(projects), "id", *PROJECT_COLUMNS[1:])
+    return _rows(_successful(projects), deduplicated, *PROJECT_COLUMNS[1:])
 
 
 def top_categories_of(projects: DataFrame, k: int = 3, deduplicated: bool = False) -> DataFrame:
@@ -97,16 +101,16 @@ def goal_by_duration_of(projects: DataFrame, deduplicated: bool = False) -> Data
     return sums.orderBy(F.desc("total_goal_usd"), F.asc("duration_bucket"))
 
 
-def category_goal_share_of(projects: DataFrame) -> DataFrame:
+def category_goal_share_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Each category's whole-dollar USD goal and its percentage of the grand total."""
-    rows = distinct_by_key(projects.filter(F.col("category").isNotNull()), "id", "category", "usd_goal_real")
+    rows = _rows(projects.filter(F.col("category").isNotNull()), deduplicated, "category", "usd_goal_real")
     sums = rows.groupBy("category").agg(F.sum(whole_units("usd_goal_real")).alias("total_goal_usd"))
     return share_of_total(sums, "total_goal_usd", "pct").orderBy("category")
 
 
-def top_projects_by_pledged_of(projects: DataFrame, k: int = 10) -> DataFrame:
+def top_projects_by_pledged_of(projects: DataFrame, k: int = 10, deduplicated: bool = False) -> DataFrame:
     """The ``k`` successful campaigns that raised most in USD, with their categories."""
-    rows = distinct_by_key(_successful(projects), "id", "name", "main_category", "category",
+    rows = _rows(_successful(projects), deduplicated, "name", "main_category", "category",
                            "usd_pledged_real")
     ranked = (rows.select("id", "name", "main_category", "category",
                           cents("usd_pledged_real").alias("pledged_usd"))
@@ -116,9 +120,9 @@ def top_projects_by_pledged_of(projects: DataFrame, k: int = 10) -> DataFrame:
 
 # --- counts and rates -----------------------------------------------------------------------
 
-def project_state_counts_of(projects: DataFrame) -> DataFrame:
+def project_state_counts_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Campaigns per state value exactly as stored."""
-    rows = distinct_by_key(projects, "id", "state")
+    rows = _rows(projects, deduplicated, "state")
     counts = rows.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("state"))
 
@@ -127,24 +131,24 @@ def _success_rate(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*success_counts("ok"))
 
 
-def success_rate_by_category_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects.filter(F.col("category").isNotNull()), "id", "category", "state")
+def success_rate_by_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects.filter(F.col("category").isNotNull()), deduplicated, "category", "state")
     return _success_rate(rows.withColumn("ok", is_successful()), "category")
 
 
-def success_rate_by_main_category_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects.filter(F.col("main_category").isNotNull()), "id", "main_category", "state")
+def success_rate_by_main_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects.filter(F.col("main_category").isNotNull()), deduplicated, "main_category", "state")
     return _success_rate(rows.withColumn("ok", is_successful()), "main_category")
 
 
-def success_rate_by_country_of(projects: DataFrame) -> DataFrame:
+def success_rate_by_country_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """A NULL country is a group of its own."""
-    rows = distinct_by_key(projects, "id", "country", "state")
+    rows = _rows(projects, deduplicated, "country", "state")
     return _success_rate(rows.withColumn("ok", is_successful()), "country")
 
 
-def success_rate_by_duration_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects, "id", "launched", "deadline", "state")
+def success_rate_by_duration_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects, deduplicated, "launched", "deadline", "state")
     keyed = rows.select(_launch_to_deadline_bucket().alias("duration_bucket"), is_successful().alias("ok"))
     return _success_rate(keyed, "duration_bucket")
 
@@ -155,32 +159,32 @@ def goal_band() -> F.Column:
     return F.when(goal > 0, F.length(goal.cast("string")).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
-def success_rate_by_goal_band_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects, "id", "usd_goal_real", "state")
+def success_rate_by_goal_band_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects, deduplicated, "usd_goal_real", "state")
     keyed = rows.select(goal_band().alias("goal_band"), is_successful().alias("ok"))
     return _success_rate(keyed, "goal_band")
 
 
-def success_rate_by_launch_year_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects.filter(F.col("main_category").isNotNull()),
-                           "id", "main_category", "launched", "state")
+def success_rate_by_launch_year_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects.filter(F.col("main_category").isNotNull()),
+                 deduplicated, "main_category", "launched", "state")
     keyed = (rows.select(F.year(landed_date("launched")).alias("launch_year"), "main_category",
                          is_successful().alias("ok"))
              .filter(F.col("launch_year").isNotNull()))
     return keyed.groupBy("launch_year", "main_category").agg(*success_counts("ok"))
 
 
-def state_counts_by_main_category_of(projects: DataFrame) -> DataFrame:
+def state_counts_by_main_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Cross-tab of campaigns per main category by exact state; variants count as other."""
-    rows = distinct_by_key(projects.filter(F.col("main_category").isNotNull()), "id", "main_category", "state")
+    rows = _rows(projects.filter(F.col("main_category").isNotNull()), deduplicated, "main_category", "state")
     per_state = [F.count_if(F.col("state") == s).alias(s) for s in STATES]
     other = F.count_if(~F.col("state").isin(*STATES) | F.col("state").isNull()).alias("n_other")
     return rows.groupBy("main_category").agg(*per_state, other)
 
 
-def goal_by_duration_and_main_category_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects.filter(F.col("main_category").isNotNull()),
-                           "id", "main_category", "usd_goal_real", "launched", "deadline")
+def goal_by_duration_and_main_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects.filter(F.col("main_category").isNotNull()),
+                 deduplicated, "main_category", "usd_goal_real", "launched", "deadline")
     keyed = rows.select("main_category", _launch_to_deadline_bucket().alias("duration_bucket"),
                         whole_units("usd_goal_real").alias("goal_usd"))
     return keyed.groupBy("main_category", "duration_bucket").agg(
@@ -193,9 +197,9 @@ def _cents_or_zero(c: str) -> F.Column:
     return F.coalesce(cents(c), F.lit(0).cast("decimal(18,2)"))
 
 
-def monthly_launches_of(projects: DataFrame) -> DataFrame:
+def monthly_launches_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Launches, successes and USD pledged per launch month."""
-    rows = distinct_by_key(projects, "id", "launched", "state", "usd_pledged_real")
+    rows = _rows(projects, deduplicated, "launched", "state", "usd_pledged_real")
     keyed = (rows.select(F.trunc(landed_date("launched"), "month").alias("month"),
                          is_successful().alias("ok"), _cents_or_zero("usd_pledged_real").alias("p"))
              .filter(F.col("month").isNotNull()))
@@ -204,14 +208,14 @@ def monthly_launches_of(projects: DataFrame) -> DataFrame:
         F.sum("p").cast("decimal(22,2)").alias("pledged_usd"))
 
 
-def cumulative_pledged_by_month_of(projects: DataFrame) -> DataFrame:
+def cumulative_pledged_by_month_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Running USD pledged of successful campaigns per main category by deadline month.
 
     The running sum is a window over the monthly totals (one row per main category and month),
     not over campaigns.
     """
-    rows = distinct_by_key(_successful(projects).filter(F.col("main_category").isNotNull()),
-                           "id", "main_category", "deadline", "usd_pledged_real")
+    rows = _rows(_successful(projects).filter(F.col("main_category").isNotNull()),
+                 deduplicated, "main_category", "deadline", "usd_pledged_real")
     keyed = (rows.select("main_category", F.trunc(landed_date("deadline"), "month").alias("month"),
                          _cents_or_zero("usd_pledged_real").alias("p"))
              .filter(F.col("month").isNotNull()))
@@ -222,9 +226,9 @@ def cumulative_pledged_by_month_of(projects: DataFrame) -> DataFrame:
                               F.sum("month_pledged_usd").over(upto).cast("decimal(22,2)"))
 
 
-def funding_ratio_by_category_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects.filter(F.col("category").isNotNull()),
-                           "id", "category", "usd_pledged_real", "usd_goal_real")
+def funding_ratio_by_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects.filter(F.col("category").isNotNull()),
+                 deduplicated, "category", "usd_pledged_real", "usd_goal_real")
     sums = rows.groupBy("category").agg(
         F.sum(_cents_or_zero("usd_pledged_real")).cast("decimal(22,2)").alias("pledged_usd"),
         F.sum(_cents_or_zero("usd_goal_real")).cast("decimal(22,2)").alias("goal_usd"))
@@ -233,19 +237,19 @@ def funding_ratio_by_category_of(projects: DataFrame) -> DataFrame:
     return sums.withColumn("funding_ratio", ratio)
 
 
-def pledged_by_currency_of(projects: DataFrame) -> DataFrame:
+def pledged_by_currency_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """A NULL currency is a group of its own."""
-    rows = distinct_by_key(projects, "id", "currency", "pledged", "usd_pledged_real")
+    rows = _rows(projects, deduplicated, "currency", "pledged", "usd_pledged_real")
     return rows.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_projects"),
         F.sum(_cents_or_zero("pledged")).cast("decimal(22,2)").alias("pledged_local"),
         F.sum(_cents_or_zero("usd_pledged_real")).cast("decimal(22,2)").alias("pledged_usd"))
 
 
-def avg_backers_by_category_of(projects: DataFrame) -> DataFrame:
+def avg_backers_by_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean backers and USD pledged per backer of successful campaigns, per category."""
-    rows = distinct_by_key(_successful(projects).filter(F.col("category").isNotNull()),
-                           "id", "category", "backers", "usd_pledged_real")
+    rows = _rows(_successful(projects).filter(F.col("category").isNotNull()),
+                 deduplicated, "category", "backers", "usd_pledged_real")
     keyed = rows.select("category", whole_units("backers").alias("b"),
                         F.coalesce(decimal_number("usd_pledged_real"), F.lit(0).cast("decimal(38,10)")).alias("p"))
     sums = keyed.groupBy("category").agg(
@@ -259,9 +263,8 @@ def avg_backers_by_category_of(projects: DataFrame) -> DataFrame:
 
 # --- rankings -------------------------------------------------------------------------------
 
-def top_categories_by_year_of(projects: DataFrame, k: int = 3) -> DataFrame:
-    rows = distinct_by_key(_successful(projects).filter(F.col("category").isNotNull()),
-                           "id", "category", "launched")
+def top_categories_by_year_of(projects: DataFrame, k: int = 3, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(_successful(projects).filter(F.col("category").isNotNull()), deduplicated, "category", "launched")
     counts = (rows.select(F.year(landed_date("launched")).alias("launch_year"), "category")
               .filter(F.col("launch_year").isNotNull())
               .groupBy("launch_year", "category").agg(F.count(F.lit(1)).alias("n_successful")))
@@ -269,16 +272,16 @@ def top_categories_by_year_of(projects: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("launch_year", "rank", "category", "n_successful")
 
 
-def category_rank_within_main_of(projects: DataFrame) -> DataFrame:
-    rows = distinct_by_key(projects.filter(F.col("category").isNotNull() & F.col("main_category").isNotNull()),
-                           "id", "main_category", "category", "state")
+def category_rank_within_main_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(projects.filter(F.col("category").isNotNull() & F.col("main_category").isNotNull()),
+                 deduplicated, "main_category", "category", "state")
     counts = rows.groupBy("main_category", "category").agg(F.count_if(is_successful()).alias("n_successful"))
     return dense_rank_within(counts, ["main_category"], [F.desc("n_successful")])
 
 
-def top_projects_per_main_category_of(projects: DataFrame, k: int = 3) -> DataFrame:
-    rows = distinct_by_key(_successful(projects).filter(F.col("main_category").isNotNull()),
-                           "id", "main_category", "name", "usd_pledged_real")
+def top_projects_per_main_category_of(projects: DataFrame, k: int = 3, deduplicated: bool = False) -> DataFrame:
+    rows = _rows(_successful(projects).filter(F.col("main_category").isNotNull()),
+                 deduplicated, "main_category", "name", "usd_pledged_real")
     priced = (rows.select("main_category", "id", "name", cents("usd_pledged_real").alias("pledged_usd"))
               .filter(F.col("pledged_usd").isNotNull()))
     ranked = top_k_per_group(priced, ["main_category"], k,
@@ -286,9 +289,9 @@ def top_projects_per_main_category_of(projects: DataFrame, k: int = 3) -> DataFr
     return ranked.select("main_category", "rank", "id", "name", "pledged_usd")
 
 
-def projects_ranked_by_goal_of(projects: DataFrame) -> DataFrame:
+def projects_ranked_by_goal_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every campaign with its 1-based place in one global order by whole-dollar goal."""
-    rows = distinct_by_key(projects, "id", "usd_goal_real")
+    rows = _rows(projects, deduplicated, "usd_goal_real")
     goals = rows.select("id", whole_units("usd_goal_real").alias("goal_usd"))
     ranked = global_positions(goals, [F.desc("goal_usd"), F.asc("id")])
     return ranked.select("position", "id", "goal_usd")
@@ -296,10 +299,10 @@ def projects_ranked_by_goal_of(projects: DataFrame) -> DataFrame:
 
 # --- launch timing and trends -------------------------------------------------------------------
 
-def success_rate_by_launch_weekday_of(projects: DataFrame) -> DataFrame:
+def success_rate_by_launch_weekday_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Success rate per weekday of launch (1 = Monday ... 7 = Sunday), over every state; rows
     without a readable launch date are left out."""
-    rows = distinct_by_key(projects, "id", "launched", "state")
+    rows = _rows(projects, deduplicated, "launched", "state")
     launch = landed_date("launched")
     keyed = (rows.select((F.weekday(launch) + 1).cast("int").alias("launch_weekday"),
                          F.date_format(launch, "EEEE").alias("weekday_name"), is_successful().alias("ok"))
@@ -307,12 +310,12 @@ def success_rate_by_launch_weekday_of(projects: DataFrame) -> DataFrame:
     return keyed.groupBy("launch_weekday", "weekday_name").agg(*success_counts("ok"))
 
 
-def category_success_trend_of(projects: DataFrame) -> DataFrame:
+def category_success_trend_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per category and launch year: campaigns, successes, success rate, and the change from the
     category's previous launch year with campaigns.
 
     The year-over-year step is a window over the per-(category, year) rows, a few per category."""
-    rows = distinct_by_key(projects.filter(F.col("category").isNotNull()), "id", "category", "launched", "state")
+    rows = _rows(projects.filter(F.col("category").isNotNull()), deduplicated, "category", "launched", "state")
     yearly = (rows.select("category", F.year(landed_date("launched")).alias("launch_year"),
                           is_successful().alias("ok"))
               .filter(F.col("launch_year").isNotNull())
@@ -325,9 +328,9 @@ def category_success_trend_of(projects: DataFrame) -> DataFrame:
 
 # --- the cleaned table and load checks -------------------------------------------------------
 
-def clean_projects_of(projects: DataFrame) -> DataFrame:
+def clean_projects_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Typed campaigns, one row per id: whole-unit USD amounts, dates and 30-day buckets."""
-    rows = distinct_by_key(projects, "id", "name", "category", "main_category", "currency", "state",
+    rows = _rows(projects, deduplicated, "name", "category", "main_category", "currency", "state",
                            "country", "usd_goal_real", "usd_pledged_real", "backers", "launched", "deadline")
     launch, deadline = landed_date("launched"), landed_date("deadline")
     return rows.select(
@@ -374,12 +377,13 @@ def project_validation_summary_of(projects: DataFrame) -> DataFrame:
 
 # --- approximate and sampled views -------------------------------------------------------------
 
-def approx_goal_percentiles_by_main_category_of(projects: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_goal_percentiles_by_main_category_of(projects: DataFrame, accuracy: int = 10000,
+                                                deduplicated: bool = False) -> DataFrame:
     """Approximate quartiles and 90th percentile of the USD goal per main category.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group (rank error about
     1/accuracy), so the largest main category is summarized map-side like any other."""
-    rows = distinct_by_key(projects.filter(F.col("main_category").isNotNull()), "id", "main_category", "usd_goal_real")
+    rows = _rows(projects.filter(F.col("main_category").isNotNull()), deduplicated, "main_category", "usd_goal_real")
     goals = (rows.select("main_category", decimal_number("usd_goal_real").cast("double").alias("goal"))
              .filter(F.col("goal").isNotNull()))
     summary = goals.groupBy("main_category").agg(

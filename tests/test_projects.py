@@ -134,3 +134,16 @@ def test_null_names_rank_last_among_equal_goals(spark):
                .withColumn("id", P.F.lit(3).cast("bigint")))
     got = [(r.id, r.name) for r in P.top_projects_by_goal_of(base.unionByName(unnamed)).collect()]
     assert got == [(2, "Card Quest"), (4, "First Album"), (3, None)]
+
+
+def test_deduplicated_flag_skips_the_shuffle_and_keeps_results(spark, sf001):
+    import inspect
+
+    from oracle import normalized
+    unique = P.load_projects(spark, sf001).distinct()
+    plans = [fn for name, fn in vars(P).items()
+             if name.endswith("_of") and "deduplicated" in inspect.signature(fn).parameters]
+    assert len(plans) >= 25
+    for fn in plans:
+        fast = fn(unique, deduplicated=True)
+        assert normalized(fast.collect()) == normalized(fn(unique).collect()), fn.__name__
