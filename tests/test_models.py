@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -41,6 +43,8 @@ def test_classifier_is_repeatable(spark, sf001):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_segments_are_a_lloyd_fixed_point(spark, data_root, folder, tmp_path):
     data = f"{data_root}/{folder}"
+    if not os.path.isdir(data):
+        pytest.skip(f"no {folder} tables")
     result = M.run_project_clusters(spark, data, str(tmp_path / "centres")).toPandas()
     points = M.segment_points(load_projects(spark, data)).toPandas().merge(result, on="id")
     centres = spark.read.parquet(str(tmp_path / "centres")).toPandas().sort_values("cluster")
