@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtally.functions.parsing import duration_bucket, landed_date, whole_units
+from crowdtally.functions.parsing import duration_bucket, landed_date, series_key, whole_units
+from crowdtally.functions.text import space_tokens
 from crowdtally.operators.relational import exact_mean
 
 
@@ -65,3 +66,24 @@ def sort_desc(df: DataFrame, by: str, ties: Sequence[str] = ()) -> DataFrame:
 def sort_asc(df: DataFrame, by: str, ties: Sequence[str] = ()) -> DataFrame:
     """Global sort, smallest ``by`` first, ties in ascending ``ties`` order (range-partitioned)."""
     return df.orderBy(F.asc(by), *[F.asc(t) for t in ties])
+
+
+def with_series_key(df: DataFrame, title: str = "title", year: str = "year", name: str = "series") -> DataFrame:
+    """Add the series key ``title#year`` (neither part trimmed)."""
+    return df.withColumn(name, series_key(title, year))
+
+
+def with_tokens(df: DataFrame, column: str = "value", name: str = "tokens") -> DataFrame:
+    """Add the space-separated tokens of ``column`` as an array (see ``functions.space_tokens``)."""
+    return df.withColumn(name, space_tokens(column))
+
+
+def explode_tokens(df: DataFrame, column: str = "value", name: str = "token",
+                   position: str | None = None) -> DataFrame:
+    """One row per token of ``column``; with ``position``, also its 1-based place in the line.
+    Other columns are kept; a line of only spaces gives no row."""
+    others = [c for c in df.columns if c != column]
+    if position is None:
+        return df.select(*others, F.explode(space_tokens(column)).alias(name))
+    exploded = df.select(*others, F.posexplode(space_tokens(column)).alias("_pos", name))
+    return exploded.withColumn(position, (F.col("_pos") + 1).cast("int")).drop("_pos")

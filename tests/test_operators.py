@@ -107,3 +107,13 @@ def test_spread_only_widens_narrow_scans(spark):
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_series_key_and_token_steps(spark):
+    from crowdtally.operators import explode_tokens, with_series_key, with_tokens
+    df = spark.createDataFrame([("Harbor ", "2001", " a  b ")], "title string, year string, value string")
+    assert with_series_key(df).first().series == "Harbor #2001"
+    assert with_tokens(df).first().tokens == ["", "a", "", "b"]
+    rows = explode_tokens(df, position="position").select("position", "token").collect()
+    assert [(r.position, r.token) for r in rows] == [(1, ""), (2, "a"), (3, ""), (4, "b")]
+    assert explode_tokens(df.withColumn("value", F.lit("   "))).count() == 0
