@@ -28,10 +28,11 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
     warehouse = tmp_path_factory.mktemp("warehouse")
     session = build_session("local[8]", 8, app_name="crowdtally-tests",
-                            extra={"spark.checkpoint.dir": str(checkpoints),
-                                   "spark.sql.warehouse.dir": str(warehouse)})
+                            extra={"spark.sql.warehouse.dir": str(warehouse)})
+    sc = session.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
