@@ -140,3 +140,16 @@ def test_category_counts_move_between_categories(spark, tmp_path):
     J.start_category_success_counts(spark, str(folder), str(work), glob="*.parquet").awaitTermination()
     got = {r.category: r.n_successful for r in J.category_success_counts_result(spark, str(work)).collect()}
     assert got == {"Indie": 1, "Tabletop": 0}
+
+
+def test_continuous_mode_processes_and_stops(spark, sf001, dirs):
+    folder, work = dirs
+    files = split_table(f"{sf001}/text_lines.parquet", folder, 2, ["source", "line_no"])
+    land(files, folder)
+    query = J.start_word_count(spark, str(folder), str(work), once=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = W.word_count_of(spark.read.parquet(f"{sf001}/text_lines.parquet"))
+    assert same(J.word_count_result(spark, str(work)), batch)
