@@ -25,6 +25,7 @@ from crowdtally.operators.relational import distinct_by_key
 from crowdtally.session import checkpoint_root, scratch_path
 from crowdtally.sources.tables import load_projects
 
+# Launch-time text fields used as categorical features.
 CATEGORICAL = ["category", "main_category", "currency", "country"]
 TRAIN_BEFORE = "2016-01-01"
 
@@ -109,6 +110,7 @@ def run_project_success_classifier(spark: SparkSession, data_dir: str, model_dir
 
 # --- k-means segments ---------------------------------------------------------------------------
 
+# The three coordinates of a campaign's segment point.
 SEGMENT_DIMENSIONS = ["log_goal", "months", "log_backers"]
 
 

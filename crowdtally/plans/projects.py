@@ -35,6 +35,7 @@ from crowdtally.plans._output import emit_table, emit_tuple_lines
 from crowdtally.session import checkpoint_root
 from crowdtally.sources.tables import PROJECT_COLUMNS, load_projects
 
+# The canonical campaign states, exactly as spelled in the data.
 STATES = ["successful", "failed", "canceled", "live", "suspended", "undefined"]
 
 
@@ -350,6 +351,7 @@ def duplicate_project_ids_of(projects: DataFrame) -> DataFrame:
     return per_id.filter(F.col("copies") > 1)
 
 
+# The field checks of the validation report, in report order.
 VALIDATION_CHECKS = [
     "state_not_canonical", "goal_unparseable", "backers_unparseable", "deadline_unparseable",
     "launched_unparseable", "category_null", "main_category_null", "duplicate_row",
@@ -417,6 +419,7 @@ def stratified_sample_of(projects: DataFrame, fraction: float = 0.01, seed: int
 
 # --- the report job ---------------------------------------------------------------------------
 
+# The campaign fields the five report parts need.
 REPORT_COLUMNS = ["name", "category", "main_category", "state", "backers", "usd_goal_real", "launched", "deadline"]
 
 

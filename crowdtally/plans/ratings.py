@@ -22,6 +22,7 @@ from crowdtally.operators.relational import best_with_ties, distinct_by_key, exa
 from crowdtally.plans._output import emit_table, emit_tuple_lines
 from crowdtally.sources.tables import RATING_COLUMNS, load_ratings, write_lines
 
+# An episode label ending in "(#S.E)": season S and episode E as digits.
 SEASON_PATTERN = r"\(#([0-9]+)\.[0-9]+\)$"
 
 

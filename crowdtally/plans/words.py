@@ -96,6 +96,7 @@ def approx_distinct_words_of(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # --- heavy hitters in bounded memory ----------------------------------------------------------
 
+# Counters per partition summary: estimates fall short by at most 1/2001 of the tokens.
 HEAVY_HITTER_COUNTERS = 2000
 
 

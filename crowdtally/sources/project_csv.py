@@ -35,6 +35,7 @@ RECORD_PATTERN = "^" + _FIELD + "(?:," + _FIELD + "){" + str(len(PROJECT_COLUMNS
 RECORD_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in PROJECT_COLUMNS)
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Export fields holding amounts of money.
 MONEY_COLUMNS = ["goal", "pledged", "usd_pledged", "usd_pledged_real", "usd_goal_real"]
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from crowdtally.functions.text import tuple_line
 
+# The 15 campaign fields in export order.
 PROJECT_COLUMNS = [
     "id", "name", "category", "main_category", "currency", "deadline", "goal", "launched",
     "pledged", "state", "backers", "country", "usd_pledged", "usd_pledged_real", "usd_goal_real",
 ]
+# The 8 rating fields in dump order.
 RATING_COLUMNS = ["title_id", "votes", "rating", "title", "year", "genres", "kind", "episode"]
 
 # Landed schemas: campaign fields are kept as text except the id; rating fields are all text.
