@@ -61,6 +61,8 @@ def launch_features(projects: DataFrame) -> DataFrame:
 
 
 def success_pipeline(seed: int = 7) -> Pipeline:
+    """Index and one-hot encode the categorical fields, assemble them with the numeric launch
+    features, and fit a regularized logistic regression."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],

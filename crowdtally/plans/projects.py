@@ -133,11 +133,14 @@ def _success_rate(rows: DataFrame, key: str) -> DataFrame:
 
 
 def success_rate_by_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Campaigns, successes and success rate per category as stored (NULL category left out):
+    which sub-categories tend to succeed."""
     rows = _rows(projects.filter(F.col("category").isNotNull()), deduplicated, "category", "state")
     return _success_rate(rows.withColumn("ok", is_successful()), "category")
 
 
 def success_rate_by_main_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Campaigns, successes and success rate per main category (NULL left out)."""
     rows = _rows(projects.filter(F.col("main_category").isNotNull()), deduplicated, "main_category", "state")
     return _success_rate(rows.withColumn("ok", is_successful()), "main_category")
 
@@ -149,6 +152,8 @@ def success_rate_by_country_of(projects: DataFrame, deduplicated: bool = False)
 
 
 def success_rate_by_duration_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Success rate per campaign length in whole 30-day periods (0 when a date is unreadable):
+    whether longer campaigns fare better."""
     rows = _rows(projects, deduplicated, "launched", "deadline", "state")
     keyed = rows.select(_launch_to_deadline_bucket().alias("duration_bucket"), is_successful().alias("ok"))
     return _success_rate(keyed, "duration_bucket")
@@ -161,12 +166,16 @@ def goal_band() -> F.Column:
 
 
 def success_rate_by_goal_band_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Success rate per order of magnitude of the whole-dollar USD goal: how ambition relates to
+    success."""
     rows = _rows(projects, deduplicated, "usd_goal_real", "state")
     keyed = rows.select(goal_band().alias("goal_band"), is_successful().alias("ok"))
     return _success_rate(keyed, "goal_band")
 
 
 def success_rate_by_launch_year_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Campaigns, successes and success rate per launch year and main category; rows without a
+    readable launch date or main category are left out."""
     rows = _rows(projects.filter(F.col("main_category").isNotNull()),
                  deduplicated, "main_category", "launched", "state")
     keyed = (rows.select(F.year(landed_date("launched")).alias("launch_year"), "main_category",
@@ -184,6 +193,7 @@ def state_counts_by_main_category_of(projects: DataFrame, deduplicated: bool = F
 
 
 def goal_by_duration_and_main_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Campaigns and whole-dollar USD goal per main category and 30-day campaign length."""
     rows = _rows(projects.filter(F.col("main_category").isNotNull()),
                  deduplicated, "main_category", "usd_goal_real", "launched", "deadline")
     keyed = rows.select("main_category", _launch_to_deadline_bucket().alias("duration_bucket"),
@@ -228,6 +238,8 @@ def cumulative_pledged_by_month_of(projects: DataFrame, deduplicated: bool = Fal
 
 
 def funding_ratio_by_category_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """USD pledged against USD asked per category (amounts to cents, unreadable as 0); the
+    ratio is NULL when nothing was asked."""
     rows = _rows(projects.filter(F.col("category").isNotNull()),
                  deduplicated, "category", "usd_pledged_real", "usd_goal_real")
     sums = rows.groupBy("category").agg(
@@ -265,6 +277,8 @@ def avg_backers_by_category_of(projects: DataFrame, deduplicated: bool = False)
 # --- rankings -------------------------------------------------------------------------------
 
 def top_categories_by_year_of(projects: DataFrame, k: int = 3, deduplicated: bool = False) -> DataFrame:
+    """For each launch year, the ``k`` categories with most successful campaigns, ranked 1..k
+    (ties by category).  The per-year limit is applied partially before the shuffle."""
     rows = _rows(_successful(projects).filter(F.col("category").isNotNull()), deduplicated, "category", "launched")
     counts = (rows.select(F.year(landed_date("launched")).alias("launch_year"), "category")
               .filter(F.col("launch_year").isNotNull())
@@ -274,6 +288,8 @@ def top_categories_by_year_of(projects: DataFrame, k: int = 3, deduplicated: boo
 
 
 def category_rank_within_main_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Dense rank of each (main category, category) pair by successful campaigns within its main
+    category; pairs with no success rank too."""
     rows = _rows(projects.filter(F.col("category").isNotNull() & F.col("main_category").isNotNull()),
                  deduplicated, "main_category", "category", "state")
     counts = rows.groupBy("main_category", "category").agg(F.count_if(is_successful()).alias("n_successful"))
@@ -281,6 +297,9 @@ def category_rank_within_main_of(projects: DataFrame, deduplicated: bool = False
 
 
 def top_projects_per_main_category_of(projects: DataFrame, k: int = 3, deduplicated: bool = False) -> DataFrame:
+    """The ``k`` successful campaigns that raised most in USD in each main category, ranked
+    1..k (ties by name, NULL names last, then id).  The per-group limit is applied partially
+    before the shuffle, so the largest main category never sorts all its campaigns in one task."""
     rows = _rows(_successful(projects).filter(F.col("main_category").isNotNull()),
                  deduplicated, "main_category", "name", "usd_pledged_real")
     priced = (rows.select("main_category", "id", "name", cents("usd_pledged_real").alias("pledged_usd"))

@@ -47,6 +47,8 @@ def top_words_of(lines: DataFrame, k: int = 50) -> DataFrame:
 
 
 def word_count_per_source_of(lines: DataFrame) -> DataFrame:
+    """Occurrences of each token per source file, to compare vocabularies across files; summed
+    over sources they give the word count."""
     words = lines.select("source", F.explode(space_tokens("value")).alias("word"))
     return words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))
 
