@@ -60,6 +60,7 @@ def start_successful_projects(spark: SparkSession, folder: str, work_dir: str, g
 
 
 def successful_projects_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The successful campaign lines appended so far (file, line_no, value)."""
     return spark.read.parquet(_paths(work_dir)["out"])
 
 
@@ -126,6 +127,8 @@ def start_category_success_counts(spark: SparkSession, folder: str, work_dir: st
 
 
 def category_success_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Successful campaigns per category over the current records; a category stays listed, with
+    0, while some current record has it."""
     current = latest_rows(spark, _paths(work_dir)["changes"], ["category"], ["n_successful", "n_ids"])
     return current.filter(F.col("n_ids") > 0).select("category", F.col("n_successful").cast("bigint"))
 
@@ -152,6 +155,7 @@ def start_series_average(spark: SparkSession, folder: str, work_dir: str, glob:
 
 
 def series_average_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current mean rating per series, from its exact running total and count."""
     current = latest_rows(spark, _paths(work_dir)["changes"], ["series"], ["total", "n"])
     return current.select("series", (F.col("total").cast("double") / F.col("n")).alias("avg_rating"))
 
@@ -170,6 +174,7 @@ def start_series_summary(spark: SparkSession, folder: str, work_dir: str, glob:
 
 
 def series_summary_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current best episodes, best rating and mean rating per series."""
     return latest_rows(spark, _paths(work_dir)["changes"], ["series"],
                        ["best_episodes", "best_rating", "avg_rating"])
 
@@ -187,6 +192,7 @@ def start_word_count(spark: SparkSession, folder: str, work_dir: str, glob: str
 
 
 def word_count_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current count of each token."""
     return latest_rows(spark, _paths(work_dir)["changes"], ["word"], ["n"])
 
 
