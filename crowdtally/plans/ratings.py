@@ -43,40 +43,42 @@ def rating_rejects_of(ratings: DataFrame) -> DataFrame:
     return ratings.filter(~_is_accepted()).select(*RATING_COLUMNS)
 
 
-def episode_rows(ratings: DataFrame, with_episode: bool = True) -> DataFrame:
+def episode_rows(ratings: DataFrame, with_episode: bool = True, deduplicated: bool = False) -> DataFrame:
     """Distinct episode rows as (title_id, series, [episode,] rating).
 
     Rows are filtered and typed before de-duplication, and only the needed columns are kept, so
-    the shuffle carries no rating text and, without ``with_episode``, no episode labels."""
+    the shuffle carries no rating text and, without ``with_episode``, no episode labels.  Every
+    series plan takes ``deduplicated``: pass True when ``ratings`` is already one row per
+    ``title_id`` to skip that shuffle."""
     typed = (ratings.filter(F.col("kind") == F.lit("TV_SERIES"))
              .select("title_id", series_key().alias("series"), real_episode("episode").alias("episode"),
                      finite_double("rating").alias("rating"))
              .filter(F.col("episode").isNotNull() & F.col("rating").isNotNull()))
     cols = ["series", "episode", "rating"] if with_episode else ["series", "rating"]
-    return distinct_by_key(typed, "title_id", *cols)
+    return typed.select("title_id", *cols) if deduplicated else distinct_by_key(typed, "title_id", *cols)
 
 
-def series_episodes_of(ratings: DataFrame) -> DataFrame:
+def series_episodes_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Distinct episode rows as (title_id, series, episode, rating)."""
-    return episode_rows(ratings)
+    return episode_rows(ratings, deduplicated=deduplicated)
 
 
-def series_average_rating_of(ratings: DataFrame) -> DataFrame:
+def series_average_rating_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Unweighted mean episode rating per series."""
-    episodes = episode_rows(ratings, with_episode=False)
+    episodes = episode_rows(ratings, with_episode=False, deduplicated=deduplicated)
     return episodes.groupBy("series").agg(exact_mean("rating").alias("avg_rating"))
 
 
-def best_episodes_of(ratings: DataFrame) -> DataFrame:
+def best_episodes_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every episode row at its series' best rating, ties kept, one row each."""
-    best = best_with_ties(series_episodes_of(ratings), "series", "rating")
+    best = best_with_ties(series_episodes_of(ratings, deduplicated), "series", "rating")
     return best.select("series", "title_id", "episode", "best_rating")
 
 
-def series_summary_of(ratings: DataFrame) -> DataFrame:
+def series_summary_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per series: the '|'-joined, code-point-sorted labels of every episode at the best rating,
     that rating and the mean rating."""
-    episodes = series_episodes_of(ratings)
+    episodes = series_episodes_of(ratings, deduplicated)
     stats = episodes.groupBy("series").agg(F.max("rating").alias("best_rating"),
                                            exact_mean("rating").alias("avg_rating"))
     tied = episodes.join(stats, (episodes["series"] == stats["series"])
@@ -91,26 +93,27 @@ def _season() -> F.Column:
     return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
-def series_episode_counts_of(ratings: DataFrame) -> DataFrame:
+def series_episode_counts_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Episodes and distinct season numbers per series, longest-running first."""
-    counts = series_episodes_of(ratings).groupBy("series").agg(
+    counts = series_episodes_of(ratings, deduplicated).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"), F.count_distinct(_season()).alias("n_seasons"))
     return counts.orderBy(F.desc("n_episodes"), F.asc("series"))
 
 
-def top_rated_series_of(ratings: DataFrame, k: int = 20, min_episodes: int = 10) -> DataFrame:
+def top_rated_series_of(ratings: DataFrame, k: int = 20, min_episodes: int = 10,
+                        deduplicated: bool = False) -> DataFrame:
     """The ``k`` best series by mean rating among those with ``min_episodes`` or more."""
-    stats = episode_rows(ratings, with_episode=False).groupBy("series").agg(
+    stats = episode_rows(ratings, with_episode=False, deduplicated=deduplicated).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"), exact_mean("rating").alias("avg_rating"))
     return top_k(stats.filter(F.col("n_episodes") >= min_episodes), k,
                  [F.desc("avg_rating"), F.desc("n_episodes"), F.asc("series")])
 
 
-def season_averages_of(ratings: DataFrame) -> DataFrame:
+def season_averages_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean rating per (series, season), with the best season(s) of each series flagged.
 
     The flag is a window over the per-season rows, a handful per series."""
-    seasons = (series_episodes_of(ratings).withColumn("season", _season())
+    seasons = (series_episodes_of(ratings, deduplicated).withColumn("season", _season())
                .filter(F.col("season").isNotNull())
                .groupBy("series", "season").agg(F.count(F.lit(1)).alias("n_episodes"),
                                                 exact_mean("rating").alias("avg_rating")))
@@ -126,17 +129,18 @@ def rating_histogram_of(ratings: DataFrame) -> DataFrame:
             .groupBy("kind", "rating").agg(F.count(F.lit(1)).alias("n")))
 
 
-def series_rating_spread_of(ratings: DataFrame) -> DataFrame:
+def series_rating_spread_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Lowest, highest and sample standard deviation of episode ratings per series."""
-    return episode_rows(ratings, with_episode=False).groupBy("series").agg(
+    return episode_rows(ratings, with_episode=False, deduplicated=deduplicated).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"), F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"), F.stddev_samp("rating").alias("stddev_rating"))
 
 
-def approx_series_median_rating_of(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_series_median_rating_of(ratings: DataFrame, accuracy: int = 10000,
+                                   deduplicated: bool = False) -> DataFrame:
     """Approximate median rating per series from a mergeable quantile summary (rank error about
     1/accuracy), so even the largest series costs one partial aggregate."""
-    return episode_rows(ratings, with_episode=False).groupBy("series").agg(
+    return episode_rows(ratings, with_episode=False, deduplicated=deduplicated).groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"),
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"))
 

@@ -86,3 +86,15 @@ def test_job_writes_tuple_lines(spark, sf001, tmp_path):
     result = R.run_series_average_rating(spark, sf001, out).collect()
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == sorted(f"({r.series},{r.avg_rating!r})" for r in result)
+
+
+def test_deduplicated_flag_keeps_series_results(spark, sf001):
+    import inspect
+
+    from oracle import normalized
+    unique = R.load_ratings(spark, sf001).distinct()
+    plans = [fn for name, fn in vars(R).items()
+             if name.endswith("_of") and "deduplicated" in inspect.signature(fn).parameters]
+    assert len(plans) >= 8
+    for fn in plans:
+        assert normalized(fn(unique, deduplicated=True).collect()) == normalized(fn(unique).collect()), fn.__name__
