@@ -146,7 +146,7 @@ def success_rate_by_main_category_of(projects: DataFrame, deduplicated: bool = F
 
 
 def success_rate_by_country_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """A NULL country is a group of its own."""
+    """Campaigns, successes and success rate per country; a NULL country is a group of its own."""
     rows = _rows(projects, deduplicated, "country", "state")
     return _success_rate(rows.withColumn("ok", is_successful()), "country")
 
@@ -251,7 +251,8 @@ def funding_ratio_by_category_of(projects: DataFrame, deduplicated: bool = False
 
 
 def pledged_by_currency_of(projects: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """A NULL currency is a group of its own."""
+    """Campaigns and money pledged per currency, in local currency and in USD; a NULL currency is
+    a group of its own."""
     rows = _rows(projects, deduplicated, "currency", "pledged", "usd_pledged_real")
     return rows.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_projects"),
