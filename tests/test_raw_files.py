@@ -82,3 +82,27 @@ def test_land_tables_then_run_a_job(spark, tmp_path):
     assert land_tables(spark, out, csv_exports=str(raw)) == ["project_csv", "projects"]
     top = [(r.category, r.n_successful) for r in P.run_top_categories(spark, out).collect()]
     assert top == [("Indie", 2), ("Tabletop", 2), ("Product Design", 1)]
+
+
+def test_land_ratings_and_text_then_run_jobs(spark, tmp_path):
+    from crowdtally.plans import ratings as R
+    from crowdtally.plans import words as W
+    from crowdtally.sources import land_tables
+    # Made-up rating dump and text file.
+    dump = ["rt1\t10\t9.0\tHarbor\t2001\tDrama\tTV_SERIES\tPilot (#1.1)",
+            "rt2\t10\t9.0\tHarbor\t2001\tDrama\tTV_SERIES\tFinale (#1.3)",
+            "rt3\t10\t6.0\tHarbor\t2001\tDrama\tTV_SERIES\tFog (#1.2)",
+            "rt4\t3\t7.0\tShort"]
+    (tmp_path / "ratings").mkdir()
+    write_text(tmp_path / "ratings" / "dump.tsv", dump)
+    (tmp_path / "text").mkdir()
+    write_text(tmp_path / "text" / "notes.txt", ["a b a", "", " b"])
+    out = str(tmp_path / "landed")
+    assert land_tables(spark, out, rating_dumps=str(tmp_path / "ratings"),
+                       text_files=str(tmp_path / "text")) == ["ratings", "text_lines"]
+    summary = R.run_series_summary(spark, out).collect()
+    assert [(r.series, r.best_episodes, r.best_rating, r.avg_rating) for r in summary] == \
+        [("Harbor#2001", "Finale (#1.3)|Pilot (#1.1)", 9.0, 8.0)]
+    assert R.run_rating_rejects(spark, out).count() == 1
+    counts = {r.word: r.n for r in W.run_word_count(spark, out).collect()}
+    assert counts == {"a": 2, "b": 2, "": 2}
