@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtally.session import scratch_path
@@ -35,3 +35,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with new texts; ``n_chars``, where there is such a column, follows."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+
+
+def spans_of(spans: Column | str, kind: str) -> Column:
+    """The spans of one kind."""
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
+def spans_as_text(spans: Column | str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
