@@ -223,8 +223,8 @@ class SliceHasher:
         self.letters = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
         self.powers = self.inverses = np.empty(0, np.uint64)
 
-    def __call__(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
-        """Hash of each slice ``data[bounds[i]:bounds[i + 1]]``."""
+    def __call__(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each slice ``data[starts[i]:ends[i]]``; starts lie inside ``data``."""
         n = len(data)
         if len(self.powers) < n:
             for name, base in (("powers", self.BASE), ("inverses", pow(self.BASE, -1, 2**64))):
@@ -233,7 +233,7 @@ class SliceHasher:
                 setattr(self, name, np.cumprod(factors))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.letters[np.frombuffer(data, np.uint8)] * self.powers[:n], out=sums[1:])
-        return (sums[bounds[1:]] - sums[bounds[:-1]]) * self.inverses[bounds[:-1]]
+        return (sums[ends] - sums[starts]) * self.inverses[starts]
 
 
 class _Codes(dict):
@@ -288,7 +288,7 @@ class TextEncoder:
             width += points >= least
         at = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])[np.append(starts, len(points))]
         data = joined.encode()
-        _, first, word = np.unique(self.hasher(data, at), return_index=True, return_inverse=True)
+        _, first, word = np.unique(self.hasher(data, at[:-1], at[1:]), return_index=True, return_inverse=True)
         distinct = [data[a:b] for a, b in zip(at[first].tolist(), at[first + 1].tolist())]
         codes = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))[word]
         self._learn()
