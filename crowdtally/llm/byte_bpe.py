@@ -300,13 +300,13 @@ class TextEncoder:
         return ids, total[separators]
 
 
-def _chunks(batch: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``CHUNK_CHARS`` characters, to bound the arrays of one step."""
+def _chunks(batch: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+    """Consecutive texts of about ``chars`` characters, to bound the arrays of one step."""
     chunk, size = [], 0
     for text in batch:
         chunk.append(text)
         size += len(text)
-        if size >= CHUNK_CHARS:
+        if size >= chars:
             yield chunk
             chunk, size = [], 0
     if chunk:
