@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # Wide enough for any amount in the data, with ten digits after the point before rounding.
 _PARSE_TYPE = "decimal(38,10)"
 
+_DECIMAL_SPELLING = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _DAY_FIRST_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 
@@ -48,9 +49,12 @@ def cents(c: Column | str, default: Decimal | int | None = None) -> Column:
 
 
 def finite_double(c: Column | str) -> Column:
-    """The trimmed text read as a finite double, else NULL ('NaN', 'Infinity', 'n/a', '' give NULL)."""
-    d = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    """The trimmed text read as a finite double, else NULL ('NaN', 'Infinity', 'n/a', '' give NULL).
+
+    Only decimal spellings count: '7.5f', '7d' and '0x1p3' are not numbers."""
+    text = F.trim(_col(c))
+    d = F.when(text.rlike(_DECIMAL_SPELLING), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def whole_number(c: Column | str) -> Column:

@@ -53,9 +53,9 @@ def filter_state(df: DataFrame, state: str, column: str = "state") -> DataFrame:
     return df.filter(F.col(column) == F.lit(state))
 
 
-def mean_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean", scale: int = 6) -> DataFrame:
+def mean_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean") -> DataFrame:
     """Mean of ``value`` per key, from a decimal sum and a count (order independent)."""
-    return df.groupBy(*keys).agg(exact_mean(value, scale).alias(name))
+    return df.groupBy(*keys).agg(exact_mean(value).alias(name))
 
 
 def sort_desc(df: DataFrame, by: str, ties: Sequence[str] = ()) -> DataFrame:

@@ -62,15 +62,23 @@ def sum_by(df: DataFrame, keys: Sequence[str | Column], value: str | Column, nam
     return df.groupBy(*keys).agg(F.sum(v).alias(name))
 
 
-def exact_mean(value: str | Column, scale: int = 6) -> Column:
-    """Mean as a double from a decimal sum and a count.
+def exact_mean(value: str | Column, weight: str | Column | None = None) -> Column:
+    """Mean as a double, the same for every row order and partitioning.
 
-    Summing as a decimal makes the mean independent of row order and partitioning (a double
-    sum is not associative); the inputs are rounded to ``scale`` decimals first.
+    A sum of doubles depends on its order, so the values are summed as decimals, which hold every
+    number of up to 20 digits before and 18 after the point exactly (10 and 17 with a ``weight``:
+    how many rows a row stands for).  Groups with other numbers are averaged as doubles.
     """
     v = F.col(value) if isinstance(value, str) else value
-    total = F.sum(v.cast(f"decimal({12 + scale},{scale})"))
-    return total.cast("double") / F.count(v)
+    if weight is None:
+        exact = v.try_cast("decimal(38,18)")
+        total, n, plain = F.try_sum(exact), F.count(v), F.avg(v)
+    else:
+        w = F.col(weight) if isinstance(weight, str) else weight
+        exact = v.try_cast("decimal(27,17)")
+        total, n, plain = F.try_sum(exact * w.cast("decimal(10,0)")), F.sum(w), F.sum(v * w) / F.sum(w)
+    fits = F.bool_and(F.coalesce(exact.cast("double") == v, v.isNull())) & total.isNotNull()
+    return F.when(fits, total.cast("double") / n).otherwise(plain)
 
 
 def success_counts(ok: str | Column = "ok") -> list[Column]:

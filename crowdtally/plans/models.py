@@ -8,7 +8,6 @@ parameters (a coefficient vector, eight centres) live there.
 
 from __future__ import annotations
 
-import math
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -151,13 +150,13 @@ def _centres_of(assigned: DataFrame, k: int) -> tuple[list[tuple[float, ...]] |
     return [by_cluster[i] for i in range(k)], 0
 
 
-def fit_segments(projects: DataFrame, k: int = 8, seed: int = 11, max_rounds: int = 100
+def fit_segments(projects: DataFrame, k: int = 8, seed: int = 11, max_rounds: int = 1000
                  ) -> tuple[list[tuple[float, ...]], DataFrame]:
     """k-means centres that are a fixed point of Lloyd's step, and each campaign's cluster.
 
     Spark ML's k-means (k-means|| start) does the bulk of the work.  Lloyd rounds then run as
-    DataFrame aggregations until every centre equals the mean of its members and no cluster is
-    empty; an empty cluster is re-seeded with the point farthest from its centre.  The points
+    DataFrame aggregations until no campaign changes its cluster and no cluster is empty, so that
+    every centre is the mean of its members; not getting there is an error; an empty cluster is re-seeded with the point farthest from its centre.  The points
     are checkpointed once, so every round reads the same data.
     """
     spark = projects.sparkSession
@@ -176,10 +175,11 @@ def fit_segments(projects: DataFrame, k: int = 8, seed: int = 11, max_rounds: in
             far = assigned.orderBy(F.desc("distance"), "id").first()
             centres = [c if i in used else tuple(far[d] for d in SEGMENT_DIMENSIONS) for i, c in enumerate(centres)]
             continue
-        moved = max(math.dist(a, b) for a, b in zip(means, centres))
         centres = means
-        if moved == 0.0:
+        if assigned.where(F.col("cluster") != _nearest(means)[0]).isEmpty():
             break
+    else:
+        raise RuntimeError(f"campaigns still change their cluster after {max_rounds} rounds")
     index, distance = _nearest(centres)
     result = points.select("id", index.alias("cluster"), distance.alias("distance"))
     return centres, result

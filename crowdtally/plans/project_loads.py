@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crowdtally.plans._output import emit_table
 from crowdtally.sources.project_csv import (
     accepted_records,
+    latest_records,
     classify_lines,
     rejected_lines,
     successful_record_lines,
@@ -55,13 +56,6 @@ def successful_projects_extract_of(lines: DataFrame) -> DataFrame:
     return successful_record_lines(lines)
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The current record of each id: its line in the greatest file, then greatest line_no."""
-    newest = records.groupBy("id").agg(
-        F.max(F.struct("file", "line_no", *PROJECT_COLUMNS[1:])).alias("r"))
-    return newest.select("id", *[F.col(f"r.{c}").alias(c) for c in ["file", "line_no", *PROJECT_COLUMNS[1:]]])
-
-
 def merge_project_snapshot_of(projects: DataFrame, lines: DataFrame) -> DataFrame:
     """The campaigns table after applying export records: one row per id of either input, the
     latest accepted export record when there is one, else the stored row."""

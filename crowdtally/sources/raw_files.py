@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdtally.sources.project_csv import accepted_records
+from crowdtally.sources.project_csv import accepted_records, latest_records
 from crowdtally.sources.tables import PROJECT_COLUMNS, RATING_COLUMNS
 
 
@@ -42,8 +42,9 @@ def read_numbered_lines(spark: SparkSession, path: str, file_col: str = "file")
 
 def projects_from_export_lines(lines: DataFrame) -> DataFrame:
     """The ``projects`` table (id and 14 text fields) from CSV export lines; headers, empty and
-    malformed lines are left out (see ``project_csv.rejected_lines`` for the latter)."""
-    return accepted_records(lines).select(*PROJECT_COLUMNS)
+    malformed lines are left out (see ``project_csv.rejected_lines`` for the latter).  Of a campaign
+    in several exports, the newest record counts: the jobs take rows with one id as copies."""
+    return latest_records(accepted_records(lines)).select(*PROJECT_COLUMNS)
 
 
 def ratings_from_tsv_lines(lines: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crowdtally.functions.parsing import finite_double, real_episode, series_key, successful_flag
 from crowdtally.functions.text import space_tokens
+from crowdtally.operators.relational import exact_mean
 from crowdtally.plans.project_loads import merge_records
 from crowdtally.session import checkpoint_root, scratch_path
 from crowdtally.sources.project_csv import accepted_records, rejected_lines, successful_record_lines
@@ -28,8 +28,8 @@ from crowdtally.sources.tables import (
     RATINGS_SCHEMA,
     TEXT_LINES_SCHEMA,
     load_projects,
+    table_path,
 )
-from crowdtally.streaming import state_functions as S
 from crowdtally.streaming.common import (
     append_batch,
     await_completion,
@@ -112,25 +112,19 @@ def project_upsert_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def start_category_success_counts(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",
                                   files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
-    """Per id, keep the current export record (greatest file, line_no); per category, sum the
-    changes: ids currently in it, and those currently successful."""
+    """Per id, keep the current export record: the one with the greatest file and line number."""
     p = _paths(work_dir)
     lines = stream_files(spark, folder, PROJECT_CSV_SCHEMA, glob, files_per_batch)
-    records = accepted_records(lines).select(
-        "id", "file", "line_no", "category", successful_flag("state").alias("successful"))
-    deltas = records.groupBy("id").applyInPandasWithState(
-        S.update_current_record, S.CATEGORY_DELTA_SCHEMA, S.CURRENT_RECORD_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("category").agg(F.sum("d_successful").alias("n_successful"),
-                                            F.sum("d_ids").alias("n_ids"))
-    return start(counts, p["checkpoint"], "update", once, sink=changelog_writer(p["changes"]))
+    record = F.struct("file", "line_no", "category", successful_flag("state").alias("successful"))
+    current = accepted_records(lines).groupBy("id").agg(F.max(record).alias("record"))
+    return start(current, p["checkpoint"], "update", once, sink=changelog_writer(p["changes"]))
 
 
 def category_success_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Successful campaigns per category over the current records; a category stays listed, with
     0, while some current record has it."""
-    current = latest_rows(spark, _paths(work_dir)["changes"], ["category"], ["n_successful", "n_ids"])
-    return current.filter(F.col("n_ids") > 0).select("category", F.col("n_successful").cast("bigint"))
+    current = latest_rows(spark, _paths(work_dir)["changes"], ["id"], ["record"]).where("record.category is not null")
+    return current.groupBy("record.category").agg(F.count_if("record.successful").alias("n_successful"))
 
 
 # --- series ---------------------------------------------------------------------------------
@@ -146,37 +140,33 @@ def _episode_rows(spark: SparkSession, folder: str, glob: str, files_per_batch:
 
 def start_series_average(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",
                          files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
-    """Running decimal rating total and episode count per series."""
+    """Running number of episodes per series and rating."""
     p = _paths(work_dir)
-    episodes = _episode_rows(spark, folder, glob, files_per_batch)
-    sums = episodes.groupBy("series").agg(F.sum(F.col("rating").cast("decimal(18,6)")).alias("total"),
-                                          F.count(F.lit(1)).alias("n"))
-    return start(sums, p["checkpoint"], "update", once, sink=changelog_writer(p["changes"]))
+    counts = _episode_rows(spark, folder, glob, files_per_batch).groupBy("series", "rating").agg(F.count("*").alias("n"))
+    return start(counts, p["checkpoint"], "update", once, sink=changelog_writer(p["changes"]))
 
 
 def series_average_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current mean rating per series, from its exact running total and count."""
-    current = latest_rows(spark, _paths(work_dir)["changes"], ["series"], ["total", "n"])
-    return current.select("series", (F.col("total").cast("double") / F.col("n")).alias("avg_rating"))
+    """The current mean rating per series."""
+    current = latest_rows(spark, _paths(work_dir)["changes"], ["series", "rating"], ["n"])
+    return current.groupBy("series").agg(exact_mean("rating", "n").alias("avg_rating"))
 
 
 def start_series_summary(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",
                          files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
-    """Per series, keep the best rating, its episode labels and the exact rating total."""
+    """Running episode labels per series and rating, so a very large series is spread over its ratings."""
     p = _paths(work_dir)
-    episodes = _episode_rows(spark, folder, glob, files_per_batch).select(
-        "series", "episode", "rating",
-        (F.col("rating").cast("decimal(18,6)") * F.lit(1_000_000)).cast("bigint").alias("micro"))
-    summary = episodes.groupBy("series").applyInPandasWithState(
-        S.update_series_summary, S.SERIES_OUTPUT_SCHEMA, S.SERIES_STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
-    return start(summary, p["checkpoint"], "update", once, sink=changelog_writer(p["changes"]))
+    labels = _episode_rows(spark, folder, glob, files_per_batch).groupBy("series", "rating").agg(
+        F.count("*").alias("n"), F.sort_array(F.collect_list("episode")).alias("episodes"))
+    return start(labels, p["checkpoint"], "update", once, sink=changelog_writer(p["changes"]))
 
 
 def series_summary_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current best episodes, best rating and mean rating per series."""
-    return latest_rows(spark, _paths(work_dir)["changes"], ["series"],
-                       ["best_episodes", "best_rating", "avg_rating"])
+    current = latest_rows(spark, _paths(work_dir)["changes"], ["series", "rating"], ["n", "episodes"])
+    return current.groupBy("series").agg(
+        F.array_join(F.max_by("episodes", "rating"), "|").alias("best_episodes"),
+        F.max("rating").alias("best_rating"), exact_mean("rating", "n").alias("avg_rating"))
 
 
 # --- words ----------------------------------------------------------------------------------
@@ -198,42 +188,51 @@ def word_count_result(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- one-shot runs over a landed table -----------------------------------------------------------
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
+def _landed(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file-name pattern of a landed table, be it a folder of part files or one file."""
+    path, name = table_path(data_dir, table), f"{table}.parquet"
+    file = spark.read.parquet(path).select("_metadata.file_name").first()
+    return (data_dir, name) if file is not None and file[0] == name else (path, "*.parquet")
 
 
 def run_streaming_successful_projects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-extract")
-    await_completion(start_successful_projects(spark, data_dir, work, _glob("project_csv")))
+    folder, files = _landed(spark, data_dir, "project_csv")
+    await_completion(start_successful_projects(spark, folder, work, files))
     return successful_projects_result(spark, work)
 
 
 def run_streaming_project_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-upsert")
-    await_completion(start_project_upsert(spark, data_dir, work, _glob("project_csv")))
+    folder, files = _landed(spark, data_dir, "project_csv")
+    await_completion(start_project_upsert(spark, folder, work, files))
     return project_upsert_result(spark, load_projects(spark, data_dir), work).select(*PROJECT_COLUMNS)
 
 
 def run_streaming_category_success_counts(spark: SparkSession, data_dir: str,
                                           work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-category-counts")
-    await_completion(start_category_success_counts(spark, data_dir, work, _glob("project_csv")))
+    folder, files = _landed(spark, data_dir, "project_csv")
+    await_completion(start_category_success_counts(spark, folder, work, files))
     return category_success_counts_result(spark, work)
 
 
 def run_streaming_series_average(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-series-average")
-    await_completion(start_series_average(spark, data_dir, work, _glob("ratings")))
+    folder, files = _landed(spark, data_dir, "ratings")
+    await_completion(start_series_average(spark, folder, work, files))
     return series_average_result(spark, work)
 
 
 def run_streaming_series_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-series-summary")
-    await_completion(start_series_summary(spark, data_dir, work, _glob("ratings")))
+    folder, files = _landed(spark, data_dir, "ratings")
+    await_completion(start_series_summary(spark, folder, work, files))
     return series_summary_result(spark, work)
 
 
 def run_streaming_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stream-word-count")
-    await_completion(start_word_count(spark, data_dir, work, _glob("text_lines")))
+    folder, files = _landed(spark, data_dir, "text_lines")
+    await_completion(start_word_count(spark, folder, work, files))
     return word_count_result(spark, work)

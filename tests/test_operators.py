@@ -100,13 +100,21 @@ def test_rank_desc_within_matches_a_window_rank(spark):
     assert got == want
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    from crowdtally.sources.tables import spread
-    narrow = spark.range(0, 100).coalesce(1)
-    wide = spark.range(0, 100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+def test_line_tables_are_read_without_a_shuffle(spark, sf001):
+    from crowdtally.sources.tables import load_project_csv, load_text_lines
+
+    for load in (load_project_csv, load_text_lines):
+        assert "Exchange" not in load(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_mean_is_exact_for_any_finite_number(spark):
+    from crowdtally.operators.relational import exact_mean
+
+    groups = {"large": [1e13, 2e13], "small": [0.0000004, 0.0000004], "digits": [1.2345678, 1.2345679], "huge": [1e200, 1e200],
+              "tied": [7.1, 7.3], "even": [7.2, 7.2]}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    means = dict(df.groupBy("k").agg(exact_mean("v")).collect())
+    assert means == {"large": 1.5e13, "small": 0.0000004, "digits": 1.23456785, "huge": 1e200, "tied": 7.2, "even": 7.2}
 
 
 def test_series_key_and_token_steps(spark):

@@ -50,7 +50,7 @@ def test_export_files_give_the_landed_lines_and_projects(spark, sf001, tmp_path)
     got = sorted((r.line_no, r.value) for r in lines.collect())
     assert got == sorted((r.line_no, r.value) for r in landed)
     projects = projects_from_export_lines(lines)
-    expected = L.accepted_records(load_project_csv(spark, sf001)).drop("file", "line_no")
+    expected = L.latest_records(L.accepted_records(load_project_csv(spark, sf001))).drop("file", "line_no")
     assert normalized(projects.collect()) == normalized(expected.collect())
 
 
@@ -106,3 +106,11 @@ def test_land_ratings_and_text_then_run_jobs(spark, tmp_path):
     assert R.run_rating_rejects(spark, out).count() == 1
     counts = {r.word: r.n for r in W.run_word_count(spark, out).collect()}
     assert counts == {"a": 2, "b": 2, "": 2}
+
+
+def test_a_campaign_in_two_exports_is_landed_once(spark):
+    record = "{},Lamp,Design,Design,USD,2017-02-01,10.0,2017-01-01 10:00:00,{},{},3,US,5.0,5.0,10.0"
+    lines = spark.createDataFrame([("jan.csv", 2, record.format(7, "5.0", "live")), ("feb.csv", 2, record.format(8, "1.0", "live")),
+                                   ("mar.csv", 2, record.format(7, "9.0", "successful"))], "file string, line_no long, value string")
+    landed = {r.id: (r.pledged, r.state) for r in projects_from_export_lines(lines).collect()}
+    assert landed == {7: ("9.0", "successful"), 8: ("1.0", "live")}

@@ -153,3 +153,11 @@ def test_continuous_mode_processes_and_stops(spark, sf001, dirs):
         query.stop()
     batch = W.word_count_of(spark.read.parquet(f"{sf001}/text_lines.parquet"))
     assert same(J.word_count_result(spark, str(work)), batch)
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for table in ("project_csv", "projects", "ratings", "text_lines"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(3000).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for run in (J.run_streaming_successful_projects, J.run_streaming_project_upsert, J.run_streaming_category_success_counts,
+                J.run_streaming_series_average, J.run_streaming_series_summary, J.run_streaming_word_count):
+        assert run(spark, str(tmp_path)).count() > 0
