@@ -154,15 +154,34 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(shingles, "doc long, elements array<long>")
 
 
-def similar_pairs(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingles overlap enough, compared exactly."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
-    sets = stored(_sets(sources.join(wanted, "doc_id", "left_semi")), "shingle-sets")
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``sets`` (doc, elements) overlap enough, compared exactly."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * shared >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def close_pairs(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different ``labels`` (doc, component) that may be similar, for few false ones.
+
+    This is the finest cut: every element is a segment.  Elements are ordered from rare to frequent,
+    and two similar sets share one early in both.  Whatever a set has before the first shared element
+    is missing in the other, so a set with too many elements of its own drops out.
+    """
+    elements = stored(sets.join(labels, "doc").select("doc", "component", F.size("elements").alias("size"), F.explode("elements").alias("element")), "elements")
+    frequent = stored(elements.groupBy("element").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("n > 1"), "frequent-elements")
+    of_doc = Window.partitionBy("doc")
+    alone = F.col("size") - F.count("*").over(of_doc)  # elements that no other set has come first
+    at = alone + F.row_number().over(of_doc.orderBy("n", "element"))
+    early = (elements.join(frequent, "element").withColumn("at", at).where((F.col("at") - 1) * 100 <= F.col("size") * (100 - MIN_PERCENT))
+             .where("low <> high").select("element", "doc", "component", "size", (F.col("size") - F.col("at") + 1).alias("rest")))
+    early = stored(early, "early-elements")
+    left, right = early.alias("l"), early.alias("r")
+    possible = F.least("l.rest", "r.rest") * (100 + MIN_PERCENT) >= MIN_PERCENT * (F.col("l.size") + F.col("r.size"))
+    return (left.join(right, (F.col("l.element") == F.col("r.element")) & (F.col("l.doc") < F.col("r.doc")) & (F.col("l.component") != F.col("r.component")) & possible)
+            .select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b")).distinct())
+
+
 def group_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -180,19 +199,17 @@ def group_documents(docs: DataFrame) -> DataFrame:
     keys = stored(keys.where("n > 1"), "shared-keys")
     by_frequency = Window.partitionBy("doc").orderBy(F.desc("n"), "key")
     needed = stored(keys.withColumn("needed", F.row_number().over(by_frequency) > F.col("spare")).drop("spare", "n"), "needed-keys")
+    candidates = stored(needed.join(needed.where("needed").select("key").distinct(), "key"), "candidates")
+    sets = stored(_sets(sources.join(stored(candidates.select(F.col("doc").alias("doc_id")).distinct(), "candidate-ids"), "doc_id", "left_semi")), "shingle-sets")
     # First compare all texts of a key with one of them: that joins groups of copies in one step.
-    starred = stored(needed.where("needed and doc <> centre").select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct(), "star-pairs")
-    links = stored(similar_pairs(starred, sources), "star-links")
-    # Then compare what shares a key but does not hang together yet.
-    groups_so_far = stored(connected_components(links), "star-groups").toDF("doc", "component")
-    labelled = needed.join(groups_so_far, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("needed").alias("any"))
-    open_keys = stored(labelled.join(mixed_keys.where("low <> high and any").select("key"), "key"), "open-keys")
-    left, right = open_keys.where("needed").alias("l"), open_keys.alias("r")
-    more = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.component") != F.col("r.component")))
-            .select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).distinct()
-            .join(starred, ["a", "b"], "left_anti"))
-    links = links.union(similar_pairs(stored(more, "other-pairs"), sources))
+    starred = stored(candidates.where("doc <> centre").select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct(), "star-pairs")
+    links = stored(similar_pairs(starred, sets), "star-links")
+    # Then look closer at texts that share a key but do not hang together yet.
+    labels = candidates.join(stored(connected_components(links), "star-groups").toDF("doc", "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    apart = labels.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    still_open = stored(labels.join(stored(apart, "open-keys"), "key").select("doc", "component").distinct(), "open-documents")
+    more = stored(close_pairs(sets, still_open).join(starred, ["a", "b"], "left_anti"), "close-pairs")
+    links = links.union(similar_pairs(more, sets))
     components = stored(connected_components(links), "text-groups").toDF("first", "component_id")
     of = sized.join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     return of.join(components, "first", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
