@@ -14,28 +14,30 @@ from crowdtally.llm.packing import pack_documents
 from crowdtally.llm.quality_rules import apply_quality_rules
 from crowdtally.llm.repeated_passages import cut_repeats
 from crowdtally.llm.secret_scan import mask_secrets
-from crowdtally.llm.tables import load, stored, tokenizer_file
+from crowdtally.llm.tables import load, stored, tokenizer_file, unused_name, with_text, workspace
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = apply_quality_rules(docs, load(spark, sf_dir, "labels"))
-    return docs.join(stored(judged.where(~F.col("kept")).select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    with workspace(spark):
+        judged = apply_quality_rules(docs, load(spark, sf_dir, "labels"))
+        rejected = stored(judged.where(~F.col("kept")).select("doc_id"), "rejected", result=True)
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     others = group_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; the documents stay."""
-    cut = stored(cut_repeats(docs, whole_characters=True).where("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("_kept")).distinct(), "cut-texts")
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*docs.columns)
+    kept = unused_name(docs, "kept_text")
+    with workspace(spark):
+        cut = cut_repeats(docs, whole_characters=True).where("n_removed > 0")
+        cut = stored(cut.select("doc_id", F.col("kept").cast("string").alias(kept)).distinct(), "cut-texts", result=True)
+    return with_text(docs.join(cut, "doc_id", "left"), F.coalesce(kept, "text")).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.llm.byte_bpe import SliceHasher, _chunks
 from crowdtally.llm.components import connected_components
-from crowdtally.llm.tables import load, stored, texts
+from crowdtally.llm.tables import load, stored, texts, workspace
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80       # of the union that two similar sets share
@@ -189,30 +189,32 @@ def group_documents(docs: DataFrame) -> DataFrame:
     their union; ``component_id`` is the smallest id reachable by links.  Texts without words, and
     NULL ones, are linked with nothing.  Equal sets are compared once.
     """
-    sized = stored(document_sets(docs), "shingle-counts")
-    groups = stored(sized.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "equal-sets")
-    copies = stored(sized.join(groups.where("n > 1"), "set_key").where("doc_id <> first").select("doc_id", "first"), "copies")
-    sources = texts(docs).join(copies, "doc_id", "left_anti")
-
-    same_key = Window.partitionBy("key")
-    keys = _keys(sources).select("*", F.count("*").over(same_key).alias("n"), F.min("doc").over(same_key).alias("centre"))
-    keys = stored(keys.where("n > 1"), "shared-keys")
-    by_frequency = Window.partitionBy("doc").orderBy(F.desc("n"), "key")
-    needed = stored(keys.withColumn("needed", F.row_number().over(by_frequency) > F.col("spare")).drop("spare", "n"), "needed-keys")
-    candidates = stored(needed.join(needed.where("needed").select("key").distinct(), "key"), "candidates")
-    sets = stored(_sets(sources.join(stored(candidates.select(F.col("doc").alias("doc_id")).distinct(), "candidate-ids"), "doc_id", "left_semi")), "shingle-sets")
-    # First compare all texts of a key with one of them: that joins groups of copies in one step.
-    starred = stored(candidates.where("doc <> centre").select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct(), "star-pairs")
-    links = stored(similar_pairs(starred, sets), "star-links")
-    # Then look closer at texts that share a key but do not hang together yet.
-    labels = candidates.join(stored(connected_components(links), "star-groups").toDF("doc", "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    apart = labels.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    still_open = stored(labels.join(stored(apart, "open-keys"), "key").select("doc", "component").distinct(), "open-documents")
-    more = stored(close_pairs(sets, still_open).join(starred, ["a", "b"], "left_anti"), "close-pairs")
-    links = links.union(similar_pairs(more, sets))
-    components = stored(connected_components(links), "text-groups").toDF("first", "component_id")
-    of = sized.join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
-    return of.join(components, "first", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
+    with workspace(docs.sparkSession):
+        sized = stored(document_sets(docs), "shingle-counts")
+        groups = stored(sized.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "equal-sets")
+        copies = stored(sized.join(groups.where("n > 1"), "set_key").where("doc_id <> first").select("doc_id", "first"), "copies")
+        sources = texts(docs).join(copies, "doc_id", "left_anti")
+
+        same_key = Window.partitionBy("key")
+        keys = _keys(sources).select("*", F.count("*").over(same_key).alias("n"), F.min("doc").over(same_key).alias("centre"))
+        keys = stored(keys.where("n > 1"), "shared-keys")
+        by_frequency = Window.partitionBy("doc").orderBy(F.desc("n"), "key")
+        needed = stored(keys.withColumn("needed", F.row_number().over(by_frequency) > F.col("spare")).drop("spare", "n"), "needed-keys")
+        candidates = stored(needed.join(needed.where("needed").select("key").distinct(), "key"), "candidates")
+        sets = stored(_sets(sources.join(stored(candidates.select(F.col("doc").alias("doc_id")).distinct(), "candidate-ids"), "doc_id", "left_semi")), "shingle-sets")
+        # First compare all texts of a key with one of them: that joins groups of copies in one step.
+        starred = stored(candidates.where("doc <> centre").select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct(), "star-pairs")
+        links = stored(similar_pairs(starred, sets), "star-links")
+        # Then look closer at texts that share a key but do not hang together yet.
+        labels = candidates.join(stored(connected_components(links), "star-groups").toDF("doc", "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        apart = labels.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+        still_open = stored(labels.join(stored(apart, "open-keys"), "key").select("doc", "component").distinct(), "open-documents")
+        more = stored(close_pairs(sets, still_open).join(starred, ["a", "b"], "left_anti"), "close-pairs")
+        links = links.union(similar_pairs(more, sets))
+        components = stored(connected_components(links), "text-groups").toDF("first", "component_id")
+        of = sized.join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+        grouped = of.join(components, "first", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
+        return stored(grouped, "near-duplicate-groups", result=True)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.llm.byte_bpe import SliceHasher, _chunks
 from crowdtally.llm.jaccard_join import mixed
-from crowdtally.llm.tables import load, stored, texts
+from crowdtally.llm.tables import load, stored, texts, workspace
 
 LENGTH = 200
 ANCHOR_BYTES = 64
@@ -162,22 +162,23 @@ def split_runs(covered: DataFrame, width: int, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, end): byte ranges covered by strings of ``length`` bytes that start elsewhere too."""
-    runs = stored(anchored_runs(docs, length).withColumn("open", F.lit(True)), "anchored-runs")
-    covered, spans = None, []
-    for width in (*STEPS, None):
-        counted = shared_runs(runs)
-        spans.append(counted.where("open and copies > 1").select("doc_id", "start", (F.col("start") + F.col("n") - 1 + length).alias("end")))
-        if width is None:  # single strings: their core is all that they cover
-            break
-        rest = undecided_runs(counted)
-        if covered is None:
-            source = covered = stored(covered_bytes(docs, rest, length), "covered-bytes")
-        else:
-            whole = covered.select("doc_id", "run", "data")
-            part = F.substring("data", (F.col("start") - F.col("run") + 1).cast("int"), (F.col("n") - 1 + length).cast("int"))
-            source = rest.join(whole, ["doc_id", "run"]).withColumn("data", part)
-        runs = stored(split_runs(source, width, length), "split-runs")
-    return functools.reduce(DataFrame.union, spans)
+    with workspace(docs.sparkSession):
+        runs = stored(anchored_runs(docs, length).withColumn("open", F.lit(True)), "anchored-runs")
+        covered, spans = None, []
+        for width in (*STEPS, None):
+            counted = shared_runs(runs)
+            spans.append(counted.where("open and copies > 1").select("doc_id", "start", (F.col("start") + F.col("n") - 1 + length).alias("end")))
+            if width is None:  # single strings: their core is all that they cover
+                break
+            rest = undecided_runs(counted)
+            if covered is None:
+                source = covered = stored(covered_bytes(docs, rest, length), "covered-bytes")
+            else:
+                whole = covered.select("doc_id", "run", "data")
+                part = F.substring("data", (F.col("start") - F.col("run") + 1).cast("int"), (F.col("n") - 1 + length).cast("int"))
+                source = rest.join(whole, ["doc_id", "run"]).withColumn("data", part)
+            runs = stored(split_runs(source, width, length), "split-runs")
+        return stored(functools.reduce(DataFrame.union, spans), "repeated-ranges", result=True)
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:

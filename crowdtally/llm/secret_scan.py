@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.llm.tables import load, spans_as_text, spans_of, stored, with_text
+from crowdtally.llm.tables import load, spans_as_text, spans_of, stored, unused_name, with_text
 
 # Kind, pattern, the group that holds the secret value, its least length.
 BASE_PATTERNS = (
@@ -98,8 +98,9 @@ def scan_documents(docs: DataFrame, owner: Column | None = None, repository: Col
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """``docs`` with the value of each live secret replaced by ``mask``; every other text stays as it is."""
     found = scan_documents(docs).where(F.size("live") > 0).select("doc_id", "text_key", "live").distinct()
-    found = stored(found, "secrets-live").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("live").alias("_live"))
-    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["_key"])
+    key, text_key, live = (unused_name(docs, name) for name in ("secret_doc", "secret_text", "secret_spans"))
+    found = stored(found, "secrets-live").toDF(key, text_key, live)
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(text_key))
 
     def step(done: Column, span: Column) -> Column:
         start = span["end"] - F.length(span["value"])
@@ -108,10 +109,10 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
             F.struct(span["end"].alias("at"), F.concat(done["text"], before, F.lit(mask)).alias("text")))
 
     nothing = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("_live", nothing, step, lambda done: F.concat(
+    masked = F.aggregate(live, nothing, step, lambda done: F.concat(
         done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
     joined = docs.join(found, same, "left")
-    return with_text(joined, F.when(F.col("_live").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    return with_text(joined, F.when(F.col(live).isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +22,32 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_workspaces: list[list[str]] = []
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside, except results, when the block ends."""
+    _workspaces.append([])
+    try:
+        yield
+    finally:
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, _workspaces.pop()):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, purpose: str, result: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
-    The result survives lost executors, is computed once however often it is used, and has a known
-    size, so that Spark broadcasts it in a join only when it is below the session's threshold.
+    The table survives lost executors, is computed once however often it is used, and has a known
+    size, so that Spark broadcasts it in a join only when it is below the session's threshold.  It
+    lives as long as the innermost ``workspace``; a ``result`` belongs to the one around that.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    owners = _workspaces[:-1] if result else _workspaces
+    if owners:
+        owners[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -37,6 +57,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with new texts; ``n_chars``, where there is such a column, follows."""
     changed = docs.withColumn("text", text)
