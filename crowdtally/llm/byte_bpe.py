@@ -30,8 +30,8 @@ START, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, IN_BLANK, ONE_LEFT, TWO_LEFT,
 ONE_LETTER_CONTRACTIONS = "stmd"
 TWO_LETTER_CONTRACTIONS = ("re", "ve", "ll")
 
-CHUNK_CHARS = 2_000_000
-MAX_CACHED_WORDS = 1_000_000
+CHUNK_CHARS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 NO_RANK = np.int32(2**31 - 1)
 
 
@@ -341,6 +341,41 @@ def _open(path: str) -> list[bytes]:
         return file.read().splitlines()
 
 
+def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    ranks = read_ranks(_open(ranks_path))
+    sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
+    sizes[list(ranks.values())] = [len(t) for t in ranks]
+    encoder = TextEncoder(PairMerger(ranks))
+    for batch in batches:
+        keys, done = batch.column(0), 0
+        for chunk in _chunks(batch.column(1).to_pylist()):
+            ids, ends = encoder.encode(chunk)
+            starts = np.concatenate([[0], ends[:-1]]).tolist()
+            spans = list(zip(starts, ends.tolist()))
+            ids = ids.astype("<u4")
+            yield pa.RecordBatch.from_arrays([
+                keys.slice(done, len(chunk)), pa.array([b - a for a, b in spans], pa.int64()),
+                pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
+                pa.array([np.cumsum(sizes[ids[a:b]], dtype="<u4").tobytes() for a, b in spans], pa.binary()),
+            ], ["doc_id", "n_tokens", "token_ids", "token_ends"])
+            done += len(chunk)
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    by_id = {r: t for t, r in read_ranks(_open(ranks_path)).items()}
+    vocabulary = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+    data = np.frombuffer(b"".join(vocabulary), np.uint8)
+    begins = np.cumsum([0, *map(len, vocabulary)])[:-1]
+    for batch in batches:
+        decoded = []
+        for ids, ends in zip(batch.column("token_ids"), batch.column("token_ends")):
+            ids, ends = np.frombuffer(ids.as_buffer(), "<u4"), np.frombuffer(ends.as_buffer(), "<u4").astype(np.int64)
+            starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+            decoded.append(data[np.repeat(begins[ids] - starts, ends - starts) + np.arange(ends[-1] if len(ends) else 0)].tobytes())
+        columns = [batch.column(c) for c in ("doc_id", "n_tokens", "token_ids")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(decoded, pa.binary())], ["doc_id", "n_tokens", "token_ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Token ids of every whole text: (doc_id, n_tokens, token_ids, token_ends).
 
@@ -349,29 +384,9 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ranks_path`` is a ``.tiktoken`` rank file that every executor can read.  Each row is encoded
     on its own, so repeated rows give repeated results and an empty table gives an empty one.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(_open(ranks_path))
-        sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
-        sizes[list(ranks.values())] = [len(t) for t in ranks]
-        encoder = TextEncoder(PairMerger(ranks))
-        for batch in batches:
-            keys, done = batch.column(0), 0
-            for chunk in _chunks(batch.column(1).to_pylist()):
-                ids, ends = encoder.encode(chunk)
-                starts = np.concatenate([[0], ends[:-1]]).tolist()
-                spans = list(zip(starts, ends.tolist()))
-                ids = ids.astype("<u4")
-                yield pa.RecordBatch.from_arrays([
-                    keys.slice(done, len(chunk)), pa.array([b - a for a, b in spans], pa.int64()),
-                    pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
-                    pa.array([np.cumsum(sizes[ids[a:b]], dtype="<u4").tobytes() for a, b in spans], pa.binary()),
-                ], ["doc_id", "n_tokens", "token_ids", "token_ends"])
-                done += len(chunk)
-
     source = texts(docs)
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"doc_id {kind}, n_tokens long, token_ids binary, token_ends binary")
+    return source.mapInArrow(lambda batches: _encode(batches, ranks_path), f"doc_id {kind}, n_tokens long, token_ids binary, token_ends binary")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -380,29 +395,20 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     The kept offsets say how many bytes each token gives, so a whole text is one gather from the
     vocabulary's bytes.
     """
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.mapInArrow(lambda batches: _decode(batches, ranks_path), f"doc_id {kind}, n_tokens long, token_ids binary, decoded binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {r: t for t, r in read_ranks(_open(ranks_path)).items()}
-        vocabulary = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-        data = np.frombuffer(b"".join(vocabulary), np.uint8)
-        begins = np.cumsum([0, *map(len, vocabulary)])[:-1]
-        for batch in batches:
-            decoded = []
-            for ids, ends in zip(batch.column("token_ids"), batch.column("token_ends")):
-                ids, ends = np.frombuffer(ids.as_buffer(), "<u4"), np.frombuffer(ends.as_buffer(), "<u4").astype(np.int64)
-                starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-                decoded.append(data[np.repeat(begins[ids] - starts, ends - starts) + np.arange(ends[-1] if len(ends) else 0)].tobytes())
-            columns = [batch.column(c) for c in ("doc_id", "n_tokens", "token_ids")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(decoded, pa.binary())],
-                                             ["doc_id", "n_tokens", "token_ids", "decoded"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(decode, f"doc_id {kind}, n_tokens long, token_ids binary, decoded binary")
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Encode and decode in one go, a few texts at a time, so that no large batch of ids is held."""
+    source = texts(docs)
+    kind = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(lambda batches: _decode(_encode(batches, ranks_path), ranks_path), f"doc_id {kind}, n_tokens long, token_ids binary, decoded binary")
 
 
 def run_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes show both are right."""
     ranks_path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    decoded = decode_documents(encode_documents(load(spark, data_dir, "documents"), ranks_path), ranks_path)
+    decoded = round_trip(load(spark, data_dir, "documents"), ranks_path)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
