@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtally.functions.parsing import decimal_number, landed_date
-from crowdtally.operators.relational import distinct_by_key
+from crowdtally.operators.relational import distinct_by_key, global_positions
+from crowdtally.plans._output import emit_table
 from crowdtally.session import checkpoint_root, scratch_path
-from crowdtally.sources.tables import load_projects
+from crowdtally.sources.project_csv import accepted_records, latest_records
+from crowdtally.sources.tables import load_project_csv, load_projects
 
 # Launch-time text fields used as categorical features.
 CATEGORICAL = ["category", "main_category", "currency", "country"]
@@ -59,7 +61,7 @@ def launch_features(projects: DataFrame) -> DataFrame:
         launch.alias("launch_date"), label.alias("label"))
 
 
-def success_pipeline(seed: int = 7) -> Pipeline:
+def success_pipeline() -> Pipeline:
     """Index and one-hot encode the categorical fields, assemble them with the numeric launch
     features, and fit a regularized logistic regression."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
@@ -76,7 +78,12 @@ def success_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def fit_success_classifier(projects: DataFrame, seed: int = 7) -> tuple[PipelineModel, float, DataFrame]:
+def score_features(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``features`` (see ``launch_features``) reduced to id, launch date and label, with ``p_success``."""
+    return model.transform(features).select("id", "launch_date", "label", vector_to_array("probability")[1].alias("p_success"))
+
+
+def fit_success_classifier(projects: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
     """Fit on labelled campaigns launched before 2016; return the model, the area under the ROC
     curve on labelled campaigns launched from 2016 on, and ``p_success`` for every campaign."""
     features = launch_features(projects)
@@ -86,15 +93,37 @@ def fit_success_classifier(projects: DataFrame, seed: int = 7) -> tuple[Pipeline
         labelled = kept.filter(F.col("label").isNotNull())
         train = labelled.filter(F.col("launch_date") < F.lit(TRAIN_BEFORE).cast("date"))
         held_out = labelled.filter(F.col("launch_date") >= F.lit(TRAIN_BEFORE).cast("date"))
-        model = success_pipeline(seed).fit(train)
+        model = success_pipeline().fit(train)
         evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                                   metricName="areaUnderROC")
         auc = evaluator.evaluate(model.transform(held_out))
     finally:
         kept.unpersist()
-    scored = model.transform(features).select(
-        "id", vector_to_array("probability")[1].alias("p_success"))
-    return model, auc, scored
+    return model, auc, score_features(model, features).select("id", "p_success")
+
+
+def success_calibration_of(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Success rate against predicted probability, in ``groups`` equal parts ordered by prediction.
+
+    ``scored`` comes from ``score_features``; labelled campaigns launched after the training period
+    count.  Positions come from a distributed sort, so no task sees all campaigns.
+    """
+    later = scored.where(F.col("label").isNotNull() & (F.col("launch_date") >= F.lit(TRAIN_BEFORE).cast("date")))
+    placed = global_positions(later.select("id", "label", "p_success"), [F.asc("p_success"), F.asc("id")], "place")
+    n = placed.agg(F.count("*")).first()[0]
+    size, larger = divmod(n, groups)  # the first ``larger`` groups hold one more
+    place, in_larger = F.col("place") - 1, larger * (size + 1)
+    decile = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - in_larger) / max(size, 1))).cast("int") + 1
+    return placed.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("n_projects"), F.count_if(F.col("label") == 1).alias("n_successful"),
+        (F.count_if(F.col("label") == 1) / F.count("*")).alias("success_rate"),
+        F.avg(F.col("p_success").cast("decimal(20,18)")).cast("double").alias("avg_predicted"))
+
+
+def new_campaigns_of(projects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Newest record of each campaign in the export ``lines`` that ``projects`` does not hold yet."""
+    return latest_records(accepted_records(lines)).join(projects.select("id").distinct(), "id", "left_anti")
 
 
 def run_project_success_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -109,6 +138,25 @@ def run_project_success_classifier(spark: SparkSession, data_dir: str, model_dir
     return scored
 
 
+def run_project_success_calibration(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fit the classifier and compare its predictions for later years with what happened."""
+    projects = load_projects(spark, data_dir)
+    model, _, _ = fit_success_classifier(projects)
+    return emit_table(success_calibration_of(score_features(model, launch_features(projects))), out)
+
+
+def run_score_new_projects(spark: SparkSession, data_dir: str, out: str | None = None,
+                           saved_model: str | None = None) -> DataFrame:
+    """Score campaigns that are new in the exports with the saved classifier in ``saved_model``, the
+    folder that ``run_project_success_classifier`` wrote.  Without one, it is trained and saved first."""
+    if saved_model is None:
+        saved_model = scratch_path(spark, "success-classifier")
+        run_project_success_classifier(spark, data_dir, saved_model)
+    model = PipelineModel.load(f"{saved_model.rstrip('/')}/model")
+    new = new_campaigns_of(load_projects(spark, data_dir), load_project_csv(spark, data_dir))
+    return emit_table(score_features(model, launch_features(new)).select("id", "p_success"), out)
+
+
 # --- k-means segments ---------------------------------------------------------------------------
 
 # The three coordinates of a campaign's segment point.

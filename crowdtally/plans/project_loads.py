@@ -5,9 +5,9 @@ rules live in ``crowdtally.sources.project_csv``.  Newer exports carry new campa
 versions of existing ones; the current record of an id is its accepted line in the greatest
 file name, then the greatest line number.
 
-Picking the latest record is ``max`` over a struct that starts with (priority, file, line_no):
-a partial aggregate keyed by id, so an id with very many versions never lands whole in one task,
-and merging is one shuffle with no join.
+Picking the latest record is ``max`` over a struct that starts with (file, line_no): a partial
+aggregate keyed by id, so an id with very many versions never lands whole in one task.  A merge does
+this for the exported records alone; stored campaigns only lose the ids that were exported.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtally.plans._output import emit_table
+from crowdtally.plans.projects import project_report_layout_of
 from crowdtally.sources.project_csv import (
     accepted_records,
     latest_records,
@@ -24,8 +25,16 @@ from crowdtally.sources.project_csv import (
     successful_record_lines,
     typed_projects,
 )
-from crowdtally.sources.tables import PROJECT_COLUMNS, load_project_csv, load_projects, write_lines
-from crowdtally.session import checkpoint_root
+from crowdtally.sources.raw_files import read_numbered_lines
+from crowdtally.sources.tables import (
+    PROJECT_COLUMNS,
+    current_table,
+    load_project_csv,
+    load_projects,
+    replace_rows,
+    write_lines,
+)
+from crowdtally.session import scratch_path
 
 
 def read_projects_of(lines: DataFrame) -> DataFrame:
@@ -64,13 +73,8 @@ def merge_project_snapshot_of(projects: DataFrame, lines: DataFrame) -> DataFram
 
 def merge_records(projects: DataFrame, records: DataFrame) -> DataFrame:
     """Apply export ``records`` (file, line_no and the 15 campaign fields) to ``projects``."""
-    stored = projects.select(F.lit(0).alias("priority"), F.lit(None).cast("string").alias("file"),
-                             F.lit(None).cast("bigint").alias("line_no"), *PROJECT_COLUMNS)
-    exported = records.select(F.lit(1).alias("priority"), "file", "line_no", *PROJECT_COLUMNS)
-    both = stored.unionByName(exported)
-    current = both.groupBy("id").agg(
-        F.max(F.struct("priority", "file", "line_no", *PROJECT_COLUMNS[1:])).alias("r"))
-    return current.select("id", *[F.col(f"r.{c}").alias(c) for c in PROJECT_COLUMNS[1:]])
+    stored = projects.select(*PROJECT_COLUMNS).distinct().join(records.select("id").distinct(), "id", "left_anti")
+    return stored.select(*PROJECT_COLUMNS).unionByName(latest_records(records).select(*PROJECT_COLUMNS))
 
 
 def project_state_changes_of(projects: DataFrame, lines: DataFrame) -> DataFrame:
@@ -88,9 +92,8 @@ def merge_exports_into_table(spark: SparkSession, table: str, lines: DataFrame,
                              quarantine_table: str | None = None) -> DataFrame:
     """Apply export ``lines`` to the catalog table ``table`` of campaigns, replacing it.
 
-    The merged rows are checkpointed to the shared checkpoint folder before the table is
-    overwritten, so the write does not depend on the files it replaces.  Merging the same exports
-    again gives the same table.  Given ``quarantine_table``, unparseable lines not yet in it are
+    A stop part-way leaves the table as it was, and merging the same exports again gives the same
+    table (see ``replace_rows``).  Given ``quarantine_table``, unparseable lines not yet in it are
     appended to it.
     """
     if quarantine_table is not None:
@@ -99,10 +102,19 @@ def merge_exports_into_table(spark: SparkSession, table: str, lines: DataFrame,
             seen = spark.table(quarantine_table).select("file", "line_no")
             rejected = rejected.join(seen, ["file", "line_no"], "left_anti")
         rejected.write.mode("append").saveAsTable(quarantine_table)
-    checkpoint_root(spark)
-    merged = merge_project_snapshot_of(spark.table(table), lines).checkpoint(eager=True)
-    merged.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    return replace_rows(merge_project_snapshot_of(current_table(spark, table), lines), table)
+
+
+def report_from_exports_of(lines: DataFrame, out: str) -> DataFrame:
+    """The campaign report straight from export ``lines``.
+
+    Writes three tables under ``out``, which must not exist: ``rejects`` (lines that do not parse,
+    with file and line number), ``campaigns`` (the current record of each id) and ``report``.
+    """
+    root, spark = out.rstrip("/"), lines.sparkSession
+    rejected_lines(lines).write.parquet(f"{root}/rejects")
+    latest_records(accepted_records(lines)).select(*PROJECT_COLUMNS).write.parquet(f"{root}/campaigns")
+    return emit_table(project_report_layout_of(spark.read.parquet(f"{root}/campaigns")), f"{root}/report")
 
 
 # --- jobs -----------------------------------------------------------------------------------
@@ -134,10 +146,23 @@ def run_successful_projects_extract(spark: SparkSession, data_dir: str, out: str
     return kept
 
 
-def run_merge_project_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The merged campaigns table; given ``out``, it is written there."""
-    merged = merge_project_snapshot_of(load_projects(spark, data_dir), load_project_csv(spark, data_dir))
-    return emit_table(merged, out)
+def run_merge_project_snapshot(spark: SparkSession, data_dir: str, out: str | None = None,
+                               rejects_out: str | None = None) -> DataFrame:
+    """The merged campaigns table; given paths, writes it and quarantines the rejected lines."""
+    lines = load_project_csv(spark, data_dir)
+    if rejects_out is not None:
+        rejected_lines(lines).write.mode("errorifexists").parquet(rejects_out)
+    return emit_table(merge_project_snapshot_of(load_projects(spark, data_dir), lines), out)
+
+
+def run_report_from_exports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The report from the landed export lines; without ``out``, its tables go to a new scratch folder."""
+    return report_from_exports_of(load_project_csv(spark, data_dir), out or scratch_path(spark, "report-from-exports"))
+
+
+def run_report_from_export_files(spark: SparkSession, exports: str, out: str) -> DataFrame:
+    """The report from raw CSV files: ``exports`` is a file, a folder or a pattern."""
+    return report_from_exports_of(read_numbered_lines(spark, exports), out)
 
 
 def run_project_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:

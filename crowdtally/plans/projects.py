@@ -466,16 +466,16 @@ def _report_rows(name: str, df: DataFrame, label: F.Column, value: str, order: l
                      label.cast("string").alias("label"), F.col(value).cast("bigint").alias("value"))
 
 
-def project_report_rows(results: dict[str, DataFrame]) -> DataFrame:
+def project_report_rows(results: dict[str, DataFrame], campaign_label: str = "id") -> DataFrame:
     """The report results in one long table: (report, rank, label, value).
 
-    Each window numbers the rows of a small, already ranked result."""
+    Campaigns are labelled by ``campaign_label``, their id or name.  Each window numbers the rows of a small, already ranked result."""
     parts = [
         _report_rows("top_categories", results["top_categories"], F.col("category"), "n_successful",
                      [F.desc("n_successful"), "category"]),
         _report_rows("top_main_category", results["top_main_category"], F.col("main_category"), "n_successful",
                      [F.desc("n_successful"), "main_category"]),
-        _report_rows("top_projects_by_goal", results["top_projects_by_goal"], F.col("id"), "goal_usd",
+        _report_rows("top_projects_by_goal", results["top_projects_by_goal"], F.col(campaign_label), "goal_usd",
                      [F.desc("goal_usd"), F.asc_nulls_last("name"), "id"]),
         _report_rows("backers_by_main_category", results["backers_by_main_category"], F.col("main_category"),
                      "total_backers", [F.desc("total_backers"), "main_category"]),
@@ -488,6 +488,12 @@ def project_report_rows(results: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def project_report_layout_of(projects: DataFrame) -> DataFrame:
+    """The report for readers, with campaign names: (part, rank, label, value), ranks 1, 2, 3 ... in each part."""
+    rows = project_report_rows(project_report_of(report_base(projects)), campaign_label="name")
+    return rows.select(F.col("report").alias("part"), F.col("rank").cast("bigint").alias("rank"), "label", "value")
+
+
 # --- jobs -----------------------------------------------------------------------------------
 
 def run_successful_projects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -656,6 +662,11 @@ def run_project_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return project_report_rows(written)
 
 
+def run_project_report_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The report as one table; given ``out``, it is written there."""
+    return emit_table(project_report_layout_of(load_projects(spark, data_dir)), out)
+
+
 def run_success_rate_by_launch_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return success_rate_by_launch_weekday_of(load_projects(spark, data_dir))
 

@@ -109,14 +109,26 @@ def top_rated_series_of(ratings: DataFrame, k: int = 20, min_episodes: int = 10,
                  [F.desc("avg_rating"), F.desc("n_episodes"), F.asc("series")])
 
 
+def _season_means(ratings: DataFrame, deduplicated: bool) -> DataFrame:
+    return (series_episodes_of(ratings, deduplicated).withColumn("season", _season())
+            .filter(F.col("season").isNotNull())
+            .groupBy("series", "season").agg(F.count(F.lit(1)).alias("n_episodes"),
+                                             exact_mean("rating").alias("avg_rating")))
+
+
+def season_rating_trend_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Mean rating per (series, season) and its change from the season before, to spot decline.
+
+    The season before is the next lower one with episodes; a series' first season has no change."""
+    before = F.lag("avg_rating").over(Window.partitionBy("series").orderBy("season"))
+    return _season_means(ratings, deduplicated).withColumn("change", F.round(F.col("avg_rating") - before, 9))
+
+
 def season_averages_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean rating per (series, season), with the best season(s) of each series flagged.
 
     The flag is a window over the per-season rows, a handful per series."""
-    seasons = (series_episodes_of(ratings, deduplicated).withColumn("season", _season())
-               .filter(F.col("season").isNotNull())
-               .groupBy("series", "season").agg(F.count(F.lit(1)).alias("n_episodes"),
-                                                exact_mean("rating").alias("avg_rating")))
+    seasons = _season_means(ratings, deduplicated)
     best = F.max("avg_rating").over(Window.partitionBy("series"))
     return seasons.withColumn("is_best", F.col("avg_rating") == best)
 
@@ -230,6 +242,10 @@ def run_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_averages_of(load_ratings(spark, data_dir))
 
 
+def run_season_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return season_rating_trend_of(load_ratings(spark, data_dir))
+
+
 def run_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_histogram_of(load_ratings(spark, data_dir))
 

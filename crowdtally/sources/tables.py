@@ -6,6 +6,8 @@ file system URI).  Writers never collect to the driver; text writers emit one li
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The catalog table as it is now, also when another session replaced its rows."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def replace_rows(df: DataFrame, table: str) -> DataFrame:
+    """Replace all rows of the catalog table ``table``, which ``df`` may read, and return the table.
+
+    The new rows go to a new folder beside the old one, and then one catalog change points the table
+    to it.  A write that stops part-way leaves the table as it was.  The old folder stays, so
+    running readers can finish; remove it when none is left.
+    """
+    spark = df.sparkSession
+    about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    folder = f"{about['Location'].rstrip('/').rsplit('/', 1)[0]}/{table.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
+    df.select(*spark.table(table).columns).write.format(about["Provider"]).save(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    return current_table(spark, table)
+
+
 def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """Write one text line per row from the string column ``column``.
 

@@ -12,6 +12,8 @@ stream does so with ``dropDuplicates`` on the row key, whose state remembers eve
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,14 +22,16 @@ from crowdtally.functions.parsing import finite_double, real_episode, series_key
 from crowdtally.functions.text import space_tokens
 from crowdtally.operators.relational import exact_mean
 from crowdtally.plans.project_loads import merge_records
-from crowdtally.session import checkpoint_root, scratch_path
+from crowdtally.session import scratch_path
 from crowdtally.sources.project_csv import accepted_records, rejected_lines, successful_record_lines
 from crowdtally.sources.tables import (
     PROJECT_COLUMNS,
     PROJECT_CSV_SCHEMA,
     RATINGS_SCHEMA,
     TEXT_LINES_SCHEMA,
+    current_table,
     load_projects,
+    replace_rows,
     table_path,
 )
 from crowdtally.streaming.common import (
@@ -67,10 +71,14 @@ def successful_projects_result(spark: SparkSession, work_dir: str) -> DataFrame:
 # --- upsert ---------------------------------------------------------------------------------
 
 def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",
-                         files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
-    """Append each batch's accepted export records under ``<work_dir>/changes`` and its
-    malformed lines under ``<work_dir>/quarantine``, one folder per batch id.  A replayed batch
-    appends identical copies, which the readers ignore."""
+                         files_per_batch: int | None = None, once: bool = True,
+                         table: str | None = None) -> StreamingQuery:
+    """Upsert the export records of each batch into the catalog table ``table`` of campaigns.
+
+    Accepted records are also kept under ``<work_dir>/changes`` and malformed lines under
+    ``<work_dir>/quarantine``, one folder per batch id.  The table gets the newest of all kept
+    records, so exports may arrive in any order and a replayed batch changes nothing.  Each batch
+    writes the table anew: let files gather between batches.  Without ``table`` only the records are kept."""
     p = _paths(work_dir)
     lines = stream_files(spark, folder, PROJECT_CSV_SCHEMA, glob, files_per_batch)
 
@@ -79,6 +87,8 @@ def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob:
         try:
             append_batch(rejected_lines(batch), p["quarantine"], batch_id)
             append_batch(accepted_records(batch), p["changes"], batch_id)
+            if table is not None:
+                refresh_campaigns_table(batch.sparkSession, work_dir, table)
         finally:
             batch.unpersist()
 
@@ -92,15 +102,9 @@ def project_upsert_result(spark: SparkSession, projects: DataFrame, work_dir: st
     return merge_records(projects, changes)
 
 
-def refresh_campaigns_table(spark: SparkSession, projects: DataFrame, work_dir: str, table: str) -> DataFrame:
-    """Write the campaigns table as of the last batch to the catalog table ``table``.
-
-    The merged rows are checkpointed first, so the write does not depend on files it replaces;
-    refreshing again without new batches gives the same table."""
-    checkpoint_root(spark)
-    current = project_upsert_result(spark, projects, work_dir).select(*PROJECT_COLUMNS).checkpoint(eager=True)
-    current.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+def refresh_campaigns_table(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """Apply all records kept so far to the catalog table ``table``; doing so again changes nothing."""
+    return replace_rows(project_upsert_result(spark, current_table(spark, table), work_dir), table)
 
 
 def project_upsert_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -202,11 +206,16 @@ def run_streaming_successful_projects(spark: SparkSession, data_dir: str, work_d
     return successful_projects_result(spark, work)
 
 
-def run_streaming_project_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_streaming_project_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                 table: str | None = None) -> DataFrame:
+    """Upsert the landed exports into ``table``, by default a new one that starts as the landed campaigns."""
     work = work_dir or scratch_path(spark, "stream-upsert")
     folder, files = _landed(spark, data_dir, "project_csv")
-    await_completion(start_project_upsert(spark, folder, work, files))
-    return project_upsert_result(spark, load_projects(spark, data_dir), work).select(*PROJECT_COLUMNS)
+    if table is None:
+        table = f"campaigns_{uuid.uuid4().hex[:12]}"
+        load_projects(spark, data_dir).write.option("path", f"{work.rstrip('/')}/campaigns").saveAsTable(table)
+    await_completion(start_project_upsert(spark, folder, work, files, table=table))
+    return current_table(spark, table)
 
 
 def run_streaming_category_success_counts(spark: SparkSession, data_dir: str,

@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtally.plans import project_loads as L
 from crowdtally.sources import classify_lines
+from crowdtally.sources.tables import current_table, replace_rows
 from fixtures import HEADER, export_lines_df, projects_df
 
 GOOD = "11,Plain,Tabletop,Games,USD,2017-01-31,100,2017-01-01 10:00:00,120,successful,3,US,120,120.00,100.00"
@@ -122,3 +124,16 @@ def test_merge_keeps_latest_record_and_is_idempotent(spark, tmp_path):
         spark, "merge_test_campaigns", exports, "merge_test_quarantine").collect())
     assert once == twice and len(once) == 10
     assert spark.table("merge_test_quarantine").count() == 1
+
+
+def test_a_merge_that_stops_while_writing_leaves_the_table_whole(spark):
+    stored = projects_df(spark)
+    stored.write.saveAsTable("stopped_merge_campaigns")
+    before = sorted(map(str, spark.table("stopped_merge_campaigns").collect()))
+    exports = export_lines_df(spark, [HEADER, GOOD], "exports/b.csv")
+    merged = L.merge_project_snapshot_of(current_table(spark, "stopped_merge_campaigns"), exports)
+    failing = merged.withColumn("name", F.when(F.col("id") == 11, F.raise_error(F.lit("stopped"))).otherwise(F.col("name")))
+    with pytest.raises(Exception, match="stopped"):
+        replace_rows(failing, "stopped_merge_campaigns").collect()
+    assert sorted(map(str, current_table(spark, "stopped_merge_campaigns").collect())) == before
+    assert L.merge_exports_into_table(spark, "stopped_merge_campaigns", exports).count() == 10

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crowdtally.plans import project_loads as L
 from crowdtally.plans import ratings as R
 from crowdtally.plans import words as W
-from crowdtally.sources.tables import load_projects
+from crowdtally.sources.tables import current_table, load_projects
 from crowdtally.streaming import jobs as J
 from oracle import normalized
 
@@ -104,10 +104,22 @@ def test_extract_and_upsert_restart_and_replay(spark, sf001, dirs, tmp_path):
     projects = load_projects(spark, sf001)
     assert same(J.project_upsert_result(spark, projects, str(work2)), L.merge_project_snapshot_of(projects, lines))
     assert same(J.project_upsert_quarantine(spark, str(work2)), L.project_csv_rejects_of(lines))
-    table = J.refresh_campaigns_table(spark, projects, str(work2), "upsert_test_campaigns")
-    assert same(table, L.merge_project_snapshot_of(projects, lines))
-    again = J.refresh_campaigns_table(spark, projects, str(work2), "upsert_test_campaigns")
-    assert same(again, L.merge_project_snapshot_of(projects, lines))
+
+
+def test_upsert_keeps_the_campaigns_table_current(spark, sf001, dirs, tmp_path):
+    folder, work = dirs
+    files = split_table(f"{sf001}/project_csv.parquet", folder, 3, ["file", "line_no"])
+    projects = load_projects(spark, sf001)
+    projects.write.saveAsTable("upsert_test_campaigns")
+
+    def start(*args, **kwargs):
+        return J.start_project_upsert(*args, **kwargs, table="upsert_test_campaigns")
+
+    run_in_stages(spark, start, folder, work, files)
+    expected = L.merge_project_snapshot_of(projects, spark.read.parquet(f"{sf001}/project_csv.parquet"))
+    assert same(current_table(spark, "upsert_test_campaigns"), expected)
+    replay_last_batch(spark, start, folder, work)
+    assert same(current_table(spark, "upsert_test_campaigns"), expected)
 
 
 def test_category_counts_follow_current_records(spark, sf001, dirs):
