@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ START, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, IN_BLANK, ONE_LEFT, TWO_LEFT,
 ONE_LETTER_CONTRACTIONS = "stmd"
 TWO_LETTER_CONTRACTIONS = ("re", "ve", "ll")
 
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 200_000
 MAX_CACHED_WORDS = 500_000
 NO_RANK = np.int32(2**31 - 1)
 
@@ -300,7 +300,12 @@ class TextEncoder:
         return ids, total[separators]
 
 
-def _chunks(batch: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+def _strings(column: pa.Array) -> Iterator[str]:
+    """The texts of a column one by one, so that a batch of long ones is never held as Python strings."""
+    return (text.as_py() for text in column)
+
+
+def _chunks(batch: Iterable[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """Consecutive texts of about ``chars`` characters, to bound the arrays of one step."""
     chunk, size = [], 0
     for text in batch:
@@ -348,7 +353,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.R
     encoder = TextEncoder(PairMerger(ranks))
     for batch in batches:
         keys, done = batch.column(0), 0
-        for chunk in _chunks(batch.column(1).to_pylist()):
+        for chunk in _chunks(_strings(batch.column(1))):
             ids, ends = encoder.encode(chunk)
             starts = np.concatenate([[0], ends[:-1]]).tolist()
             spans = list(zip(starts, ends.tolist()))

@@ -10,7 +10,7 @@ bring no candidates.  Candidates are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import SliceHasher, _chunks
+from crowdtally.llm.byte_bpe import SliceHasher, _chunks, _strings
 from crowdtally.llm.components import connected_components
 from crowdtally.llm.tables import load, stored, texts, workspace
 
@@ -46,7 +46,7 @@ class Shingler:
         self.blank = np.zeros(256, bool)
         self.blank[[0x20, *range(0x09, 0x0E)]] = True
 
-    def __call__(self, batch: list[str]) -> Iterator[np.ndarray]:
+    def __call__(self, batch: Iterable[str]) -> Iterator[np.ndarray]:
         for chunk in _chunks(batch):
             yield from self._shingles(chunk)
 
@@ -116,7 +116,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sets = [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None) for s in shingler(batch.column(1).to_pylist())]
+            sets = [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None) for s in shingler(_strings(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.binary())],
                                              ["doc_id", "n_shingles", "set_key"])
 
@@ -127,9 +127,8 @@ def _keys(docs: DataFrame) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            ids, texts_ = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            done = 0
-            for chunk in _chunks(texts_):
+            ids, done = batch.column(0).to_pylist(), 0
+            for chunk in _chunks(_strings(batch.column(1))):
                 rows = [(i, k, spare) for i, s in zip(ids[done:], shingler(chunk)) if len(s) for k, spare in segment_keys(s)]
                 done += len(chunk)
                 if rows:
@@ -146,7 +145,7 @@ def _sets(docs: DataFrame) -> DataFrame:
         shingler = Shingler()
         for batch in batches:
             done = 0
-            for chunk in _chunks(batch.column(1).to_pylist()):
+            for chunk in _chunks(_strings(batch.column(1))):
                 sets = [s.view(np.int64) for s in shingler(chunk)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(chunk)), pa.array(sets, pa.list_(pa.int64()))], ["doc", "elements"])
                 done += len(chunk)

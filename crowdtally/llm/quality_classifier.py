@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import SliceHasher, _chunks
+from crowdtally.llm.byte_bpe import SliceHasher, _chunks, _strings
 from crowdtally.llm.tables import load, stored, texts
 
 BUCKETS = 1 << 13       # hashed vocabulary
@@ -66,7 +66,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         plus, minus = rng.integers(0, DIMENSIONS, (2, BUCKETS))
         total = np.zeros(BUCKETS * DIMENSIONS, np.int64)
         for batch in batches:
-            for chunk in _chunks(batch.column(0).to_pylist()):
+            for chunk in _chunks(_strings(batch.column(0))):
                 words, _, bounds = buckets_of(chunk)
                 text = np.repeat(np.arange(len(chunk)), np.diff(bounds))
                 for distance in range(1, REACH + 1):
@@ -94,7 +94,7 @@ def pooled_documents(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
         buckets_of = WordBuckets()
         for batch in batches:
             done = 0
-            for chunk in _chunks(batch.column(1).to_pylist()):
+            for chunk in _chunks(_strings(batch.column(1))):
                 words, sizes, bounds = buckets_of(chunk)
                 features = np.zeros((len(chunk), 2 * DIMENSIONS + SHAPE_FIGURES), np.float32)
                 for row, a, b in zip(features, bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import SliceHasher, _chunks
+from crowdtally.llm.byte_bpe import SliceHasher, _chunks, _strings
 from crowdtally.llm.jaccard_join import mixed
 from crowdtally.llm.tables import load, stored, texts, workspace
 
 LENGTH = 200
 ANCHOR_BYTES = 64
-CHUNK = 500_000
 STEPS = (16, 1)  # strings per run when runs with different surroundings are cut
 
 
@@ -81,7 +80,7 @@ def anchored_runs(docs: DataFrame, length: int) -> DataFrame:
         anchors = Anchors(length)
         for batch in batches:
             done = 0
-            for chunk in _chunks(batch.column(1).to_pylist(), CHUNK):
+            for chunk in _chunks(_strings(batch.column(1))):
                 text, *run = anchors(chunk)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(done + text)), *map(pa.array, run)], ["doc_id", *RUN_COLUMNS])
                 done += len(chunk)
