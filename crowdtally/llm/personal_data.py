@@ -95,7 +95,11 @@ def _digits(m: re.Match[str]) -> str:
 
 
 def disguised_matches(text: str, known: list[Span]) -> list[Span]:
-    """Matches that show only after rewriting; those that touch a known span of any kind are left out."""
+    """Matches that show only after rewriting; those that lie wholly inside a known span are left out.
+
+    A disguise may leave a part that matches as it stands, such as the end of an address.  The whole
+    match is then given beside the known part.
+    """
     copy, changed = Rewritten(text), False
     if STRANGE.search(text):
         copy.replace(HIDDEN, lambda m: "")
@@ -110,7 +114,7 @@ def disguised_matches(text: str, known: list[Span]) -> list[Span]:
     found = []
     for kind, a, b in plain_matches(copy.text):
         start, end = copy.starts[a], copy.ends[b - 1]
-        if not any(start < e and s < end for _, s, e in known):
+        if not any(s <= start and end <= e for _, s, e in known):
             found.append((kind, start, end))
     return found
 
