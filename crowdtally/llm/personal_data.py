@@ -31,16 +31,38 @@ LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚ
 FULL_WIDTH = {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\u00ad"  # zero-width characters and the soft hyphen
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-DOMAIN_ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk"
+DOMAIN_ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|nl|it|ca|ch|jp"  # after "at" where no "dot" is spoken
 
 LETTERS = str.maketrans(LOOKALIKES | FULL_WIDTH)
 STRANGE = re.compile(f"[{''.join(FULL_WIDTH)}{INVISIBLE}]|[A-Za-z0-9@.][{''.join(LOOKALIKES)}]|[{''.join(LOOKALIKES)}][A-Za-z0-9@.]")
 HIDDEN = re.compile(f"[{INVISIBLE}]")
 BRACKETED = re.compile(r"\x20?[(\[{<]\x20?(at|dot|@|\.)\x20?[)\]}>]\x20?", re.IGNORECASE)
-SPOKEN = re.compile(r"(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]+(?:(?:\x20dot\x20|\.)[A-Za-z0-9-]+)*(?:\x20dot\x20|\.)(?:%s)\b)"
-                    r"|(?<=[A-Za-z0-9])\x20dot\x20(?=(?:[A-Za-z0-9-]+\x20dot\x20)*(?:%s)\b)" % (DOMAIN_ENDINGS, DOMAIN_ENDINGS))
+# What follows "at" or "@": labels with a spoken "dot" among them, or a domain with a common ending.
+SPOKEN_DOMAIN = r"[A-Z0-9-]+(?:\.[A-Z0-9-]+)*\x20dot\x20(?:[A-Z0-9-]+(?:\x20dot\x20|\.))*[A-Z]{2,}\b"
+SPOKEN_AT = re.compile(rf"\x20(?<=[A-Z0-9]\x20)at\x20(?:{SPOKEN_DOMAIN}|(?:[A-Z0-9-]+\.)+(?:{DOMAIN_ENDINGS})\b)|@(?<=[A-Z0-9._%+-]@){SPOKEN_DOMAIN}", re.IGNORECASE)
+# A local part has 64 characters at most, so 31 more dots.
+SPOKEN_LOCAL = re.compile(r"(?<=[A-Z0-9])\x20dot\x20(?=[A-Z0-9_%+-][A-Z0-9._%+-]*(?:\x20dot\x20[A-Z0-9._%+-]+){0,31}@)", re.IGNORECASE)
+SPOKEN_WORD = re.compile(r"\x20(at|dot)\x20", re.IGNORECASE)
 DIGIT_WORD = re.compile(r"\b(?:%s)\b" % "|".join(DIGIT_WORDS), re.IGNORECASE)
 SPELLED = re.compile(r"\b(?:plus\x20)?(?:(?:{0}|[0-9])[\x20-]?){{7,}}(?<![\x20-])".format("|".join(DIGIT_WORDS)), re.IGNORECASE)
+POINT = re.compile(r"(?:(?<=[0-9])|{1})\x20dot\x20(?=[0-9]|(?:{0})\b)".format("|".join(DIGIT_WORDS), "|".join(rf"(?<=\b{w})" for w in DIGIT_WORDS)), re.IGNORECASE)
+
+
+def _up_to_255(digits: list[str], gap: str) -> str:
+    """Pattern of a number up to 255, given those of the ten digits and of what stands between two."""
+    def of(low: int, high: int) -> str:
+        return f"(?:{'|'.join(digits[low:high + 1])})"
+
+    any_two = of(0, 9) + gap + of(0, 9)
+    return "|".join([of(0, 1) + gap + any_two, gap.join([of(2, 2), of(0, 4), of(0, 9)]), gap.join([of(2, 2), of(5, 5), of(0, 5)]), any_two, of(0, 9)])
+
+
+# Each number of an IP address in numerals, or digit by digit in words or in numerals.
+NUMBER = r"(?:(?<![0-9])0*(?:{0})(?![0-9])|\b(?:{1})\b|(?<![0-9])(?:{2})(?![0-9]))".format(
+    _up_to_255([*"0123456789"], ""), _up_to_255([*DIGIT_WORDS], r"[\x20-]?"), _up_to_255([*"0123456789"], r"[\x20-]"))
+THREE_POINTS = re.compile(r"\.{0}[^.]*\.{0}[^.]*\.{0}".format(f"(?:[0-9]|{'|'.join(DIGIT_WORDS)})"), re.IGNORECASE)  # a fast first look
+SPOKEN_IP = re.compile(rf"{NUMBER}(?:\.{NUMBER}){{3}}", re.IGNORECASE)
+SPOKEN_PHONE = re.compile(r"(?:\+|\bplus\x20)(?:{0}|[0-9])(?:[\x20().-]{{0,3}}(?:{0}|[0-9])){{7,14}}(?![A-Z0-9])".format("|".join(DIGIT_WORDS)), re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -94,6 +116,11 @@ def _digits(m: re.Match[str]) -> str:
     return re.sub(r"(?i)^plus\x20", "+", spelled).replace(" ", "")
 
 
+def _written(m: re.Match[str]) -> str:
+    """A match with its spoken "at" and "dot" as characters."""
+    return SPOKEN_WORD.sub(lambda w: "@" if w[1].lower() == "at" else ".", m[0])
+
+
 def disguised_matches(text: str, known: list[Span]) -> list[Span]:
     """Matches that show only after rewriting; those that lie wholly inside a known span are left out.
 
@@ -105,18 +132,34 @@ def disguised_matches(text: str, known: list[Span]) -> list[Span]:
         copy.replace(HIDDEN, lambda m: "")
         copy.text, changed = copy.text.translate(LETTERS), True
     changed |= copy.replace(BRACKETED, lambda m: {"at": "@", "dot": "."}.get(m[1].lower(), m[1]))
-    if " dot " in copy.text or " at " in copy.text:
-        changed |= copy.replace(SPOKEN, lambda m: "@" if "at" in m[0] else ".")
-    if DIGIT_WORD.search(copy.text):
+    found: list[Span] = []
+    seen = set(known)
+    lower, spelled = copy.text.lower(), DIGIT_WORD.search(copy.text)
+    dot = " dot " in lower
+    if dot:
+        changed |= copy.replace(POINT, _written)
+    if (dot or spelled) and THREE_POINTS.search(copy.text):
+        for m in SPOKEN_IP.finditer(copy.text):
+            start, end = copy.starts[m.start()], copy.ends[m.end() - 1]
+            if ("ip", start, end) not in seen and not any(k == "ip" and start <= s and e <= end for k, s, e in known):  # else the digits beside it are not part of it
+                found.append(("ip", start, end))
+    if dot or " at " in lower:
+        changed |= copy.replace(SPOKEN_AT, _written)
+    if dot:
+        changed |= copy.replace(SPOKEN_LOCAL, _written)
+    if spelled and ("+" in lower or "plus " in lower):
+        found += [("phone", copy.starts[m.start()], copy.ends[m.end() - 1]) for m in SPOKEN_PHONE.finditer(copy.text) if DIGIT_WORD.search(m[0])]
+    if spelled:
         changed |= copy.replace(SPELLED, _digits)
-    if not changed:
-        return []
-    found = []
-    for kind, a, b in plain_matches(copy.text):
-        start, end = copy.starts[a], copy.ends[b - 1]
-        if not any(s <= start and end <= e for _, s, e in known):
-            found.append((kind, start, end))
-    return found
+    if changed:
+        found += [(kind, copy.starts[a], copy.ends[b - 1]) for kind, a, b in plain_matches(copy.text)]
+    new: list[Span] = []
+    for span in found:
+        kind, start, end = span
+        if span not in seen and not any(k == kind and s <= start and end <= e for k, s, e in new) and not any(s <= start and end <= e for _, s, e in known):
+            new.append(span)
+            seen.add(span)
+    return new
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
