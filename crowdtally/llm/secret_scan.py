@@ -1,8 +1,8 @@
 """Secrets in texts, told apart by how many owners hold the same value.
 
 Patterns find candidates in every whole text.  A value that turns up with many owners is an example
-that people copy; one that a few owners hold and that mixes letters and digits looks like a live
-credential.  Everything is Spark SQL, without Python on the executors.
+that people copy; one that a few owners hold is taken for a live credential, unless it looks like a
+placeholder or a plain number.  Everything is Spark SQL, without Python on the executors.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ ISSUED_PATTERN = ("issued", r"(?:gh[opsru]_[A-Za-z0-9]{30,}|glpat-[A-Za-z0-9_-]{
                   r"|AIza[A-Za-z0-9_-]{35}|[rs]k_live_[A-Za-z0-9]{16,}"
                   r"|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})", 0, 20)
 MIN_COPYING_OWNERS = 3
+MIN_VARIETY = 4  # distinct characters; about 1 in 16,000 random passcodes of 12 digits has fewer
 MASK = "[secret]"
 
 SPAN = "struct<start: bigint, kind_order: int, end: bigint, kind: string, value: string>"
@@ -73,21 +74,33 @@ def copied_values(found: DataFrame, min_owners: int = MIN_COPYING_OWNERS) -> Dat
     return owners.groupBy("value_hash").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories")).where(F.col("n_owners") >= min_owners)
 
 
+def looks_live(span: Column) -> Column:
+    """Whether a span may hold a credential in use, judged by its kind and value alone.
+
+    The prefix of access and issued keys says enough.  An assigned value may be all letters or all
+    digits, but not a filler such as "xxxxxxxxxxxx".  A bare run of hex digits needs a letter and a
+    digit; otherwise it is a number or a drawn-out word.
+    """
+    value, kind = span["value"], span["kind"]
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    varied = F.size(F.array_distinct(F.split(value, ""))) >= MIN_VARIETY
+    return kind.isin("access", ISSUED_PATTERN[0]) | mixed | ((kind == "assign") & varied)
+
+
 def scan_documents(docs: DataFrame, owner: Column | None = None, repository: Column | None = None,
                    min_owners: int = MIN_COPYING_OWNERS) -> DataFrame:
     """Secrets of every text: (doc_id, text_key, base, added, live).
 
     ``added`` holds the issued keys that are not widely copied; ``live`` all spans whose value looks
-    like a credential in use: letters and digits mixed, and few owners.  By default a text's
-    repository is its ``source`` and the owner is the part of it before the first slash.
+    like a credential in use (``looks_live``) and has few owners.  By default a text's repository is
+    its ``source`` and the owner is the part of it before the first slash.
     """
     repository = F.col("source") if repository is None else repository
     owner = F.split_part(F.col("source"), F.lit("/"), F.lit(1)) if owner is None else owner
     found = stored(find_secrets(docs, owner, repository), "secrets-found")
     copied = stored(copied_values(found, min_owners).select("value_hash"), "secrets-copied")
     spans = found.select("doc_id", "text_key", F.explode(F.concat("base", "issued")).alias("span")).distinct()
-    mixed = F.col("span.value").rlike("[0-9]") & F.col("span.value").rlike("[A-Za-z]")
-    live = (spans.where(mixed).withColumn("value_hash", F.sha2("span.value", 256)).join(copied, "value_hash", "left_anti")
+    live = (spans.where(looks_live(F.col("span"))).withColumn("value_hash", F.sha2("span.value", 256)).join(copied, "value_hash", "left_anti")
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
             .agg(F.array_sort(F.collect_list("span")).alias("live")))
     return found.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(
