@@ -10,6 +10,8 @@ the map-side partial count absorbs before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,22 +100,19 @@ def approx_distinct_words_of(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # --- heavy hitters in bounded memory ----------------------------------------------------------
 
-# Counters per partition summary: estimates fall short by at most 1/2001 of the tokens.
-HEAVY_HITTER_COUNTERS = 2000
-
-
 def approx_top_words_of(lines: DataFrame, share: float = 0.005, slack: float = 0.0005) -> DataFrame:
     """Tokens making up at least ``share`` of all tokens, with estimated counts.
 
-    Every partition keeps a bounded Misra-Gries summary (``functions.batch``); the summaries (at most
-    HEAVY_HITTER_COUNTERS rows per partition) are merged by a grouped sum.  The merged estimate of a
+    Every partition keeps a bounded Misra-Gries summary (``functions.batch``) of
+    k = 1 / ``slack`` counters; the summaries are merged by a grouped sum.  The merged estimate of a
     token is at most N / (k + 1) below its true count, so every token at ``share`` or above has an
     estimate of at least ``share - slack``; no token below ``share - 2 * slack`` can reach it.
     """
     checkpoint_root(lines.sparkSession)
     tokens = lines.select(space_tokens("value").alias("words"))
-    summaries = tokens.mapInArrow(misra_gries_summaries(HEAVY_HITTER_COUNTERS), "word string, n bigint")
-    # At most HEAVY_HITTER_COUNTERS + 1 rows per partition; checkpointed so that the total below
+    counters = math.ceil(1 / slack)
+    summaries = tokens.mapInArrow(misra_gries_summaries(counters), "word string, n bigint")
+    # At most counters + 1 rows per partition; checkpointed so that the total below
     # and the filter read the same summaries without running the Python step twice.
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est")).checkpoint(eager=True)
     total = merged.filter(F.col("word").isNull()).select(F.sum("n_est")).scalar()

@@ -94,6 +94,13 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert abs(est - counts[word]) <= 0.001 * total
 
 
+def test_heavy_hitters_keep_the_bound_of_a_smaller_slack(spark):
+    from fixtures import text_lines_df
+    lines = text_lines_df(spark, [" ".join(f"w{i}" for i in range(2500))] * 4).coalesce(1)
+    got = {r.word: r.n_est for r in W.approx_top_words_of(lines, share=0.0004, slack=0.0001).collect()}
+    assert got == {f"w{i}": 4 for i in range(2500)}
+
+
 def test_heavy_hitters_with_tiny_summaries(spark):
     # Few counters force many summary cuts; the bound still holds.
     from crowdtally.functions.batch import misra_gries_summaries
