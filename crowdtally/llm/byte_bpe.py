@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtally.llm.hashing import slice_hashes
 from crowdtally.llm.tables import load, texts, tokenizer_file
 
 # Character classes.  SHORT and LONG are apostrophes followed by a contraction of one or two letters.
@@ -31,7 +34,8 @@ ONE_LETTER_CONTRACTIONS = "stmd"
 TWO_LETTER_CONTRACTIONS = ("re", "ve", "ll")
 
 CHUNK_CHARS = 200_000
-MAX_CACHED_WORDS = 500_000
+ENCODED_CHARS = 500_000  # encoding needs less memory for a character than other work on texts
+MAX_KNOWN_WORDS = 500_000
 NO_RANK = np.int32(2**31 - 1)
 
 
@@ -85,7 +89,7 @@ class WordScanner:
                 self.classes[ord(m[0][0]):ord(m[0][-1]) + 1] = kind
         self.classes[0x20] = SPACE
 
-    def _states_before(self, functions: np.ndarray, block: int = 256) -> np.ndarray:
+    def _states_before(self, functions: np.ndarray, block: int = 64) -> np.ndarray:
         """The automaton's state before each element, by a blocked scan of compositions."""
         n = len(functions)
         if n <= block:
@@ -214,62 +218,31 @@ class PairMerger:
         return [i for i in ids if i >= 0]
 
 
-class SliceHasher:
-    """64-bit polynomial hashes of many slices of a byte string, from one running sum."""
-
-    BASE = 0x9E3779B97F4A7C15
-
-    def __init__(self) -> None:
-        self.letters = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-        self.powers = self.inverses = np.empty(0, np.uint64)
-
-    def __call__(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of each slice ``data[starts[i]:ends[i]]``; starts lie inside ``data``."""
-        n = len(data)
-        if len(self.powers) < n:
-            for name, base in (("powers", self.BASE), ("inverses", pow(self.BASE, -1, 2**64))):
-                factors = np.full(n, base, np.uint64)
-                factors[0] = 1
-                setattr(self, name, np.cumprod(factors))
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.letters[np.frombuffer(data, np.uint8)] * self.powers[:n], out=sums[1:])
-        return (sums[ends] - sums[starts]) * self.inverses[starts]
-
-
-class _Codes(dict):
-    """Numbers words in the order they are first seen."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self)
-        return code
-
-
 class TextEncoder:
-    """Encodes texts word by word; each distinct word goes to ``merge`` once while it is cached."""
+    """Encodes texts word by word; each distinct word goes to ``merge`` once while it is known."""
 
     def __init__(self, merge: Callable[[list[bytes]], list[list[int]]]) -> None:
-        self.scanner, self.hasher, self.merge = WordScanner(), SliceHasher(), merge
-        self._clear()
-
-    def _clear(self) -> None:
-        self.codes, self.n = _Codes(), 0
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
-
-    def _learn(self) -> None:
-        keys = reversed(self.codes)
-        new = [next(keys) for _ in range(len(self.codes) - self.n)][::-1]
-        if new:
-            merged = self.merge(new)
-            lengths = np.fromiter(map(len, merged), np.int64, len(merged))
-            flat = np.fromiter(itertools.chain.from_iterable(merged), np.int32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.n = len(self.codes)
+        self.scanner, self.merge = WordScanner(), merge
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by ascending hash, and where the ids of each begin and how many there are."""
+        self.words, self.begins, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes], at: np.ndarray) -> None:
+        """Add words, whose ascending ``hashes`` go in at positions ``at``."""
+        merged = self.merge(words)
+        lengths = np.fromiter(map(len, merged), np.int64, len(merged))
+        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(merged), np.int32, int(lengths.sum()))])
+        self.words, self.begins, self.lengths = (np.insert(old, at, new) for old, new in (
+            (self.words, hashes), (self.begins, begins), (self.lengths, lengths)))
 
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text's ids end."""
         ids, ends, done = [], [], 0
-        for chunk in _chunks(batch):
+        for chunk in _chunks(batch, ENCODED_CHARS):
             a, b = self._encode_chunk(chunk)
             ids.append(a)
             ends.append(b + done)
@@ -277,8 +250,8 @@ class TextEncoder:
         return (np.concatenate(ids), np.concatenate(ends)) if ids else (np.empty(0, np.int32), np.empty(0, np.int64))
 
     def _encode_chunk(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.codes) > MAX_CACHED_WORDS:
-            self._clear()
+        if len(self.words) > MAX_KNOWN_WORDS:
+            self._forget()
         joined = "\n".join(batch) + "\n"
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         resets = np.cumsum([len(t) + 1 for t in batch]) - 1
@@ -288,15 +261,19 @@ class TextEncoder:
             width += points >= least
         at = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])[np.append(starts, len(points))]
         data = joined.encode()
-        _, first, word = np.unique(self.hasher(data, at[:-1], at[1:]), return_index=True, return_inverse=True)
-        distinct = [data[a:b] for a, b in zip(at[first].tolist(), at[first + 1].tolist())]
-        codes = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))[word]
-        self._learn()
-        lengths = self.ends[codes + 1] - self.ends[codes]
+        hashes, first, word = np.unique(slice_hashes(data, at[:-1], at[1:]), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.words, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.words)
+        new[inside] = self.words[place[inside]] != hashes[inside]
+        if new.any():
+            self._learn(hashes[new], [data[a:b] for a, b in zip(at[first[new]].tolist(), at[first[new] + 1].tolist())], place[new])
+            place += np.cumsum(new) - new
+        lengths, begins = self.lengths[place][word], self.begins[place][word]
         separators = np.searchsorted(starts, resets)  # each separator is a word of its own
         lengths[separators] = 0
         total = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.ends[codes] - (total - lengths), lengths) + np.arange(total[-1])]
+        ids = self.ids[np.repeat(begins - (total - lengths), lengths) + np.arange(total[-1])]
         return ids, total[separators]
 
 
@@ -341,6 +318,17 @@ def library_merge(path: str) -> Callable[[list[bytes]], list[list[int]]]:
     return merge
 
 
+def library_encoder(path: str) -> TextEncoder:
+    """Encoder for a ``tokenizers`` file, kept with the words it knows for later tasks of the same Python worker.
+
+    Functions of this package reach a worker anew with each task, so it is kept beside the worker's modules.
+    """
+    kept = sys.modules.setdefault("crowdtally_encoders", ModuleType("crowdtally_encoders")).__dict__
+    if path not in kept:
+        kept[path] = TextEncoder(library_merge(path))
+    return kept[path]
+
+
 def _open(path: str) -> list[bytes]:
     with open(path, "rb") as file:
         return file.read().splitlines()
@@ -353,7 +341,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.R
     encoder = TextEncoder(PairMerger(ranks))
     for batch in batches:
         keys, done = batch.column(0), 0
-        for chunk in _chunks(_strings(batch.column(1))):
+        for chunk in _chunks(_strings(batch.column(1)), ENCODED_CHARS):
             ids, ends = encoder.encode(chunk)
             starts = np.concatenate([[0], ends[:-1]]).tolist()
             spans = list(zip(starts, ends.tolist()))

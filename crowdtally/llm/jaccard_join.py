@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import SliceHasher, _chunks, _strings
+from crowdtally.llm.byte_bpe import _chunks, _strings
 from crowdtally.llm.components import connected_components
+from crowdtally.llm.hashing import mixed, slice_hashes
 from crowdtally.llm.tables import load, stored, texts, workspace
 
 SHINGLE_WORDS = 5
@@ -28,21 +29,11 @@ SMALLEST_BAND = 8      # sets up to this size differ in one element at most
 BAND_GROWTH = 1.5
 SEGMENTS_PER_ELEMENT = 0.27  # more than the 2/9 by which two sets of the largest size may differ
 
-MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit hashes."""
-    h = (h ^ (h >> np.uint64(32))) * MIX
-    h = (h ^ (h >> np.uint64(29))) * MIX
-    return h ^ (h >> np.uint64(32))
-
 
 class Shingler:
     """Distinct word shingles of texts as sorted 64-bit hashes."""
 
     def __init__(self) -> None:
-        self.hasher = SliceHasher()
         self.blank = np.zeros(256, bool)
         self.blank[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -55,7 +46,7 @@ class Shingler:
         data = b"\n" + b"\n".join(encoded).lower() + b"\n"
         edges = np.flatnonzero(np.diff(self.blank[np.frombuffer(data, np.uint8)].view(np.int8))) + 1
         starts, ends = edges[::2], edges[1::2]
-        words = mixed(self.hasher(data, starts, ends)) if len(starts) else np.empty(0, np.uint64)
+        words = slice_hashes(data, starts, ends)
         windows = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
         for i in range(SHINGLE_WORDS):
             windows = mixed(windows) + words[i:len(words) - SHINGLE_WORDS + 1 + i] if len(windows) else windows

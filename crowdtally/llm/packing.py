@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import TextEncoder, _chunks, _strings, library_merge
+from crowdtally.llm.byte_bpe import ENCODED_CHARS, _chunks, _strings, library_encoder
 from crowdtally.llm.tables import load, stored, texts, tokenizer_file
 
 CAPACITY = 1024
@@ -33,10 +33,10 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(library_merge(tokenizer_path))
+        encoder = library_encoder(tokenizer_path)
         for batch in batches:
             keys, done = batch.column(0), 0
-            for chunk in _chunks(_strings(batch.column(1))):
+            for chunk in _chunks(_strings(batch.column(1)), ENCODED_CHARS):
                 ids, ends = encoder.encode(chunk)
                 data = memoryview(np.insert(ids, ends, end_id).astype("<u4")).cast("B")
                 totals = np.diff(ends, prepend=0) + 1

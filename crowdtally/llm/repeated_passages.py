@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import SliceHasher, _chunks, _strings
-from crowdtally.llm.jaccard_join import mixed
+from crowdtally.llm.byte_bpe import _chunks, _strings
+from crowdtally.llm.hashing import mixed, slice_hashes, window_hashes
 from crowdtally.llm.tables import load, stored, texts, workspace
 
 LENGTH = 200
@@ -42,7 +42,7 @@ class Anchors:
     """Finds the anchors of all strings of ``length`` bytes in a batch of texts."""
 
     def __init__(self, length: int) -> None:
-        self.length, self.hasher = length, SliceHasher()
+        self.length = length
 
     def __call__(self, batch: list[str]) -> tuple[np.ndarray, ...]:
         """For each run of strings with one anchor: text, ``RUN`` columns."""
@@ -52,9 +52,8 @@ class Anchors:
         n = np.maximum(sizes - self.length + 1, 0)
         if not n.any():
             return (np.empty(0, np.int64),) * 7
-        at = np.arange(len(data) - ANCHOR_BYTES + 1)
-        keys = mixed(self.hasher(data, at, at + ANCHOR_BYTES))
-        order = (keys & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)  # the leftmost of equal ones
+        keys = window_hashes(data, ANCHOR_BYTES)
+        order = (keys & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(keys), dtype=np.uint64)  # the leftmost of equal ones
         anchor = (sliding_minimum(order, self.length - ANCHOR_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         text = np.repeat(np.arange(len(batch)), n)
         start = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
@@ -63,7 +62,7 @@ class Anchors:
         first = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (start == 0))
         count = np.diff(first, append=len(at))
         at, anchor = at[first], anchor[first]
-        whole = self.hasher(data, at, at + count - 1 + self.length)
+        whole = slice_hashes(data, at, at + count - 1 + self.length)
         return text[first], start[first], start[first], count, anchor - at, keys[anchor].view(np.int64), whole.view(np.int64)
 
 
@@ -132,7 +131,6 @@ def split_runs(covered: DataFrame, width: int, length: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SliceHasher()
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -148,8 +146,8 @@ def split_runs(covered: DataFrame, width: int, length: int) -> DataFrame:
             at = begins[row]
             core = at + anchor[row] - group * width
             joined = b"".join(data)
-            cores = mixed(hasher(joined, core, core + length - width + 1) + group.astype(np.uint64))
-            wholes = hasher(joined, at + start, at + start + count - 1 + length)
+            cores = mixed(slice_hashes(joined, core, core + length - width + 1) + group.astype(np.uint64))
+            wholes = slice_hashes(joined, at + start, at + start + count - 1 + length)
             same = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "run", "open")]
             start_in_text = batch.column("start").to_numpy()[row] + start
             yield pa.RecordBatch.from_arrays(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import TextEncoder, _chunks, _strings, library_merge
+from crowdtally.llm.byte_bpe import ENCODED_CHARS, _chunks, _strings, library_encoder
 from crowdtally.llm.tables import load, stored, texts, tokenizer_file
 from crowdtally.session import scratch_path
 
@@ -33,10 +33,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = TextEncoder(library_merge(tokenizer_path)), 0
+        encoder, written = library_encoder(tokenizer_path), 0
         for batch in batches:
             keys, done = batch.column(0), 0
-            for chunk in _chunks(_strings(batch.column(1))):
+            for chunk in _chunks(_strings(batch.column(1)), ENCODED_CHARS):
                 ids, ends = encoder.encode(chunk)
                 ids = np.insert(ids, ends, end_id)
                 bounds = np.concatenate([[0], ends + np.arange(1, len(chunk) + 1)])
