@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.llm.byte_bpe import SliceHasher, _chunks, _strings
-from crowdtally.llm.tables import load, stored, texts
+from crowdtally.llm.byte_bpe import _chunks, _strings
+from crowdtally.llm.hashing import slice_hashes
+from crowdtally.llm.tables import hash_sample, load, stored, texts
 
 BUCKETS = 1 << 13       # hashed vocabulary
 DIMENSIONS = 24
@@ -34,7 +35,6 @@ class WordBuckets:
     """Splits texts into runs of letters, digits or other characters and hashes each run."""
 
     def __init__(self) -> None:
-        self.hasher = SliceHasher()
         self.kind = np.full(256, 2, np.uint8)  # letters, also all bytes of non-ASCII characters
         self.kind[:128] = [0 if chr(c).isspace() else 1 if chr(c).isdigit() else 2 if chr(c).isalpha() else 3 for c in range(128)]
 
@@ -47,10 +47,8 @@ class WordBuckets:
         ends = np.append(starts[1:], len(data))
         word = kinds[starts] > 0
         starts, ends = starts[word], ends[word]
-        hashes = self.hasher(data, starts, ends) if len(starts) else np.empty(0, np.uint64)
         bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in encoded)]))
-        mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64), ends - starts, bounds
+        return (slice_hashes(data, starts, ends) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64), ends - starts, bounds
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
@@ -163,7 +161,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     """
     pooled = stored(pooled_documents(docs, word_vectors(docs)), "pooled-texts")
     labelled = pooled.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id").where(fold() != 0)
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows).select(fold().alias("fold"), "features", "quality").collect()
+    labelled = stored(labelled.select("doc_id", "features", "quality"), "labelled-texts")
+    sample = hash_sample(labelled, "doc_id", max_training_rows, labelled.count()).select(fold().alias("fold"), "features", "quality").collect()
     y = np.array([r["quality"] for r in sample], float)
     model = None
     if len(set(y.tolist())) == 2:

@@ -52,6 +52,18 @@ def stored(df: DataFrame, purpose: str, result: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(rows: DataFrame, key: str, wanted: int, n_rows: int) -> DataFrame:
+    """The ``wanted`` of ``n_rows`` rows whose ``key`` has the smallest hashes.
+
+    Hashes are spread evenly, so all but a few more rows than wanted are dropped before any are
+    sorted: what Spark gathers does not grow with the table or its partitions.
+    """
+    if n_rows > wanted:
+        share = (wanted + 10 * wanted**0.5 + 100) / n_rows
+        rows = rows.where(F.xxhash64(key) <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    return rows.orderBy(F.xxhash64(key), key).limit(wanted)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
