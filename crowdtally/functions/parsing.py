@@ -18,8 +18,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any amount in the data, with ten digits after the point before rounding.
-_PARSE_TYPE = "decimal(38,10)"
+# 20 digits before the point hold every bigint; half a unit can be added without losing a digit.
+_PARSE_TYPE = "decimal(37,17)"
+# Digits after the 15th say only whether a number is above or below a rounding limit: one stands for all.
+_LATE_DIGITS = r"(\.[0-9]{15})[0-9]*[1-9][0-9]*"
 
 _DECIMAL_SPELLING = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -32,7 +34,9 @@ def _col(c: Column | str) -> Column:
 
 def decimal_number(c: Column | str) -> Column:
     """The trimmed text read as a finite decimal number, else NULL."""
-    return F.trim(_col(c)).try_cast(_PARSE_TYPE)
+    text = F.trim(_col(c))
+    short = F.when(F.length(text) > 17, F.regexp_replace(text, _LATE_DIGITS, "$11")).otherwise(text)
+    return short.try_cast(_PARSE_TYPE)
 
 
 def whole_units(c: Column | str, default: int | None = 0) -> Column:
@@ -43,8 +47,7 @@ def whole_units(c: Column | str, default: int | None = 0) -> Column:
 
 def cents(c: Column | str, default: Decimal | int | None = None) -> Column:
     """Text rounded half up to cents as decimal(18,2); ``default`` when it is not a number."""
-    scaled = F.floor(decimal_number(c) * F.lit(100) + F.lit(Decimal("0.5")))
-    value = (scaled / F.lit(100)).try_cast("decimal(18,2)")
+    value = F.floor(decimal_number(c) + F.lit(Decimal("0.005")), F.lit(2)).try_cast("decimal(18,2)")
     return value if default is None else F.coalesce(value, F.lit(Decimal(default)).cast("decimal(18,2)"))
 
 

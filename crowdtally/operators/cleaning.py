@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtally.functions.parsing import duration_bucket, landed_date, series_key, whole_units
+from crowdtally.functions.parsing import duration_bucket, finite_double, landed_date, series_key, whole_units
 from crowdtally.functions.text import space_tokens
 from crowdtally.operators.relational import exact_mean
 
@@ -19,12 +19,17 @@ from crowdtally.operators.relational import exact_mean
 def cast_numbers(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Cast text columns to numeric types, e.g. ``{"rating": "double", "backers": "bigint"}``.
 
-    The text is trimmed first.  Lenient mode gives NULL for text that is not a number of that
-    type; strict mode uses an ANSI cast, so bad text fails the job instead.
+    The text is trimmed first.  Only finite numbers in decimal spelling count: '7.5f', '0x1p3' and
+    'NaN' do not.  Lenient mode gives NULL for text that is not a number of that type; strict mode
+    fails the job instead.
     """
     def cast(name: str, to: str) -> Column:
         text = F.trim(F.col(name))
-        return (text.cast(to) if strict else text.try_cast(to)).alias(name)
+        number = F.when(finite_double(text).isNotNull(), text.try_cast(to))
+        if strict:
+            message = F.format_string(f"{name} is not a number of type {to}: %s", text)
+            number = F.when(text.isNull() | number.isNotNull(), number).otherwise(F.raise_error(message).cast(to))
+        return number.alias(name)
 
     return df.withColumns({name: cast(name, to) for name, to in types.items()})
 

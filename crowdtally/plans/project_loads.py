@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.plans._output import emit_table
 from crowdtally.plans.projects import project_report_layout_of
+from crowdtally.sources.multiline_csv import multiline_records
 from crowdtally.sources.project_csv import (
     accepted_records,
     latest_records,
@@ -34,7 +35,7 @@ from crowdtally.sources.tables import (
     replace_rows,
     write_lines,
 )
-from crowdtally.session import scratch_path
+from crowdtally.session import checkpoint_root, scratch_path
 
 
 def read_projects_of(lines: DataFrame) -> DataFrame:
@@ -122,6 +123,21 @@ def report_from_exports_of(lines: DataFrame, out: str) -> DataFrame:
     return emit_table(project_report_layout_of(spark.read.parquet(f"{root}/campaigns")), f"{root}/report")
 
 
+def multiline_export_records_of(lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Records of exports whose quoted fields may hold line breaks.
+
+    Given ``out``, which must not exist, records of exactly 15 fields are written to
+    ``<out>/records`` and the others set aside in ``<out>/rejects``; the former are returned."""
+    records = multiline_records(lines)
+    if out is None:
+        return records
+    root, whole = out.rstrip("/"), F.col("n_fields") == len(PROJECT_COLUMNS)
+    checkpoint_root(lines.sparkSession)
+    records = records.checkpoint()  # both tables come from one read
+    records.where(~whole).write.parquet(f"{root}/rejects")
+    return emit_table(records.where(whole), f"{root}/records")
+
+
 # --- jobs -----------------------------------------------------------------------------------
 
 def run_read_projects(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -170,5 +186,21 @@ def run_report_from_export_files(spark: SparkSession, exports: str, out: str) ->
     return report_from_exports_of(read_numbered_lines(spark, exports), out)
 
 
+def run_multiline_export_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return multiline_export_records_of(load_project_csv(spark, data_dir), out)
+
+
+def run_multiline_export_files(spark: SparkSession, exports: str, out: str) -> DataFrame:
+    """Records of raw CSV files (a file, a folder or a pattern) whose quoted fields may hold line breaks."""
+    return multiline_export_records_of(read_numbered_lines(spark, exports), out)
+
+
+def run_merge_export_files(spark: SparkSession, exports: str, table: str, quarantine_table: str | None = None) -> DataFrame:
+    """Apply raw CSV files (a file, a folder or a pattern) to the catalog table ``table`` of campaigns.
+
+    Lines that do not parse go to ``quarantine_table``, by default the table's name with ``_rejects``."""
+    return merge_exports_into_table(spark, table, read_numbered_lines(spark, exports), quarantine_table or f"{table}_rejects")
+
+
 def run_project_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_state_changes_of(load_projects(spark, data_dir), load_project_csv(spark, data_dir))

@@ -265,7 +265,7 @@ def avg_backers_by_category_of(projects: DataFrame, deduplicated: bool = False)
     rows = _rows(_successful(projects).filter(F.col("category").isNotNull()),
                  deduplicated, "category", "backers", "usd_pledged_real")
     keyed = rows.select("category", whole_units("backers").alias("b"),
-                        F.coalesce(decimal_number("usd_pledged_real"), F.lit(0).cast("decimal(38,10)")).alias("p"))
+                        F.coalesce(decimal_number("usd_pledged_real"), F.lit(0).cast("decimal(37,17)")).alias("p"))
     sums = keyed.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_successful"), F.sum("b").alias("sum_b"), F.sum("p").alias("sum_p"))
     return sums.select(
@@ -628,38 +628,23 @@ def run_stratified_project_sample(spark: SparkSession, data_dir: str) -> DataFra
     return stratified_sample_of(load_projects(spark, data_dir))
 
 
-def _read_tuple_lines(spark: SparkSession, path: str, key: str, key_type: str, total: str) -> DataFrame:
-    """Read '(key,total)' lines back; the key may itself hold commas."""
-    parts = F.regexp_extract_all(F.col("value"), F.lit(r"^\((.*),(-?[0-9]+)\)$"), 1)
-    totals = F.regexp_extract_all(F.col("value"), F.lit(r"^\((.*),(-?[0-9]+)\)$"), 2)
-    return spark.read.text(path).select(parts[0].cast(key_type).alias(key), totals[0].cast("bigint").alias(total))
-
-
 def run_project_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report job: one de-duplicated read of the campaigns feeds all five parts.
 
     Given ``out_dir``, writes ``top_categories``, ``top_main_category`` and
     ``top_projects_by_goal`` as tables and ``backers_by_main_category`` and ``goal_by_duration``
     as '(key,total)' lines in rank order under it.  Returns the five results as one long table
-    (report, rank, label, value), read back from the written outputs when there are any.
+    (report, rank, label, value), from the same checkpointed campaigns.
     """
     results = project_report_of(report_base(load_projects(spark, data_dir)))
-    if out_dir is None:
-        return project_report_rows(results)
-    root = out_dir.rstrip("/")
-    written = {}
-    for name in ("top_categories", "top_main_category", "top_projects_by_goal"):
-        results[name].write.mode("errorifexists").parquet(f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
-    emit_tuple_lines(results["backers_by_main_category"], f"{root}/backers_by_main_category",
-                     ["main_category", "total_backers"])
-    emit_tuple_lines(results["goal_by_duration"], f"{root}/goal_by_duration",
-                     ["duration_bucket", "total_goal_usd"])
-    written["backers_by_main_category"] = _read_tuple_lines(
-        spark, f"{root}/backers_by_main_category", "main_category", "string", "total_backers")
-    written["goal_by_duration"] = _read_tuple_lines(
-        spark, f"{root}/goal_by_duration", "duration_bucket", "bigint", "total_goal_usd")
-    return project_report_rows(written)
+    if out_dir is not None:
+        root = out_dir.rstrip("/")
+        for name in ("top_categories", "top_main_category", "top_projects_by_goal"):
+            results[name].write.mode("errorifexists").parquet(f"{root}/{name}")
+        for name, columns in {"backers_by_main_category": ["main_category", "total_backers"],
+                              "goal_by_duration": ["duration_bucket", "total_goal_usd"]}.items():
+            emit_tuple_lines(results[name], f"{root}/{name}", columns)
+    return project_report_rows(results)
 
 
 def run_project_report_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

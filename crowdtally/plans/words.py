@@ -79,12 +79,15 @@ def nfkc(text: F.Column) -> F.Column:
     return F.pandas_udf(nfkc_series, "string")(text)
 
 
+def normalized_words(text: F.Column) -> F.Column:
+    """The words of a text after NFKC normalization and lower-casing, in order."""
+    return F.regexp_extract_all(F.lower(nfkc(text)), F.lit(NORMALIZED_WORD_PATTERN), 0)
+
+
 def word_count_normalized_of(lines: DataFrame) -> DataFrame:
     """Word counts after NFKC normalization and lower-casing; words are runs of letters, marks,
     digits and apostrophes, and everything else separates them."""
-    normalized = F.lower(nfkc(F.col("value")))
-    words = lines.select(F.explode(F.regexp_extract_all(normalized, F.lit(NORMALIZED_WORD_PATTERN), 0))
-                         .alias("word"))
+    words = lines.select(F.explode(normalized_words(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -11,7 +11,8 @@ arrives as CSV exports, tab-separated rating dumps or plain text:
 Line numbers are exact and need no single task per file.  Spark splits large files into blocks;
 each row knows its file and the start of its block, and rows of one block are consecutive in
 their partition.  One row per block (its line count) gives every block its offset within the
-file, and that small table is broadcast back.  A plain file scan puts every row in the same
+file.  That table is stored first, so Spark knows its size when it joins it back: it is broadcast
+while it is below the session's limit.  A plain file scan puts every row in the same
 partition at the same place on every run, so the numbering survives re-run tasks without
 writing the lines out first.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crowdtally.session import scratch_path
 from crowdtally.sources.project_csv import accepted_records, latest_records
 from crowdtally.sources.tables import PROJECT_COLUMNS, RATING_COLUMNS
 
@@ -34,7 +36,9 @@ def read_numbered_lines(spark: SparkSession, path: str, file_col: str = "file")
     blocks = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(F.broadcast(offsets.select("_file", "_block", "_offset", "_first")), ["_file", "_block"])
+    path = scratch_path(spark, "file-blocks")
+    offsets.select("_file", "_block", "_offset", "_first").write.parquet(path)
+    numbered = raw.join(spark.read.parquet(path), ["_file", "_block"])
     return numbered.select(F.col("_file").alias(file_col),
                            (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
                            "value")

@@ -12,8 +12,6 @@ stream does so with ``dropDuplicates`` on the row key, whose state remembers eve
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +21,12 @@ from crowdtally.functions.text import space_tokens
 from crowdtally.operators.relational import exact_mean
 from crowdtally.plans.project_loads import merge_records
 from crowdtally.session import scratch_path
-from crowdtally.sources.project_csv import accepted_records, rejected_lines, successful_record_lines
+from crowdtally.sources.bucketed import create_buckets, path_exists, read_buckets, update_buckets
+from crowdtally.sources.project_csv import accepted_records, latest_records, rejected_lines, successful_record_lines
 from crowdtally.sources.tables import (
     PROJECT_COLUMNS,
     PROJECT_CSV_SCHEMA,
+    PROJECTS_SCHEMA,
     RATINGS_SCHEMA,
     TEXT_LINES_SCHEMA,
     current_table,
@@ -44,6 +44,11 @@ from crowdtally.streaming.common import (
 )
 
 
+# A campaign with the place of its current record in the exports.
+RECORD_COLUMNS = ["file", "line_no", *PROJECT_COLUMNS]
+RECORD_SCHEMA = f"file string, line_no bigint, {PROJECTS_SCHEMA}"
+
+
 def _paths(work_dir: str) -> dict[str, str]:
     root = work_dir.rstrip("/")
     return {"checkpoint": f"{root}/checkpoint", "changes": f"{root}/changes",
@@ -72,13 +77,15 @@ def successful_projects_result(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob: str = "*.parquet",
                          files_per_batch: int | None = None, once: bool = True,
-                         table: str | None = None) -> StreamingQuery:
-    """Upsert the export records of each batch into the catalog table ``table`` of campaigns.
-
-    Accepted records are also kept under ``<work_dir>/changes`` and malformed lines under
-    ``<work_dir>/quarantine``, one folder per batch id.  The table gets the newest of all kept
-    records, so exports may arrive in any order and a replayed batch changes nothing.  Each batch
-    writes the table anew: let files gather between batches.  Without ``table`` only the records are kept."""
+                         table: str | None = None, campaigns: str | None = None) -> StreamingQuery:
+    """Upsert the export records of each batch into the campaigns.
+
+    ``campaigns`` is a bucketed table (see ``start_campaigns``): a batch writes only the buckets
+    whose campaigns it changes.  ``table`` is a plain catalog table, which each batch writes anew: let
+    files gather between batches.  Accepted records are also kept under ``<work_dir>/changes`` for
+    the latter, and malformed lines under ``<work_dir>/quarantine``, one folder per batch id.  The
+    newest record of an id counts, so exports may arrive in any order and a replayed batch changes
+    nothing."""
     p = _paths(work_dir)
     lines = stream_files(spark, folder, PROJECT_CSV_SCHEMA, glob, files_per_batch)
 
@@ -86,7 +93,10 @@ def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob:
         batch.persist()
         try:
             append_batch(rejected_lines(batch), p["quarantine"], batch_id)
-            append_batch(accepted_records(batch), p["changes"], batch_id)
+            if campaigns is not None:
+                update_buckets(latest_records(accepted_records(batch)).select(*RECORD_COLUMNS), campaigns, "id", latest_records)
+            else:
+                append_batch(accepted_records(batch), p["changes"], batch_id)
             if table is not None:
                 refresh_campaigns_table(batch.sparkSession, work_dir, table)
         finally:
@@ -95,6 +105,17 @@ def start_project_upsert(spark: SparkSession, folder: str, work_dir: str, glob:
     return start(lines, p["checkpoint"], "append", once, sink=apply)
 
 
+def start_campaigns(projects: DataFrame, path: str) -> DataFrame:
+    """Start a bucketed table of campaigns at ``path``, each with the file and line of its record (NULL at first)."""
+    stored = projects.select(F.lit(None).cast("string").alias("file"), F.lit(None).cast("bigint").alias("line_no"), *PROJECT_COLUMNS)
+    return create_buckets(latest_records(stored).select(*RECORD_COLUMNS), path, "id")
+
+
+def current_campaigns(spark: SparkSession, path: str) -> DataFrame:
+    """The campaigns of a bucketed table as they are now."""
+    return read_buckets(spark, path, RECORD_SCHEMA).select(*PROJECT_COLUMNS)
+
+
 def project_upsert_result(spark: SparkSession, projects: DataFrame, work_dir: str) -> DataFrame:
     """The campaigns table: ``projects`` with every recorded export record applied (a record
     appended twice by a replayed batch is the same record)."""
@@ -208,14 +229,17 @@ def run_streaming_successful_projects(spark: SparkSession, data_dir: str, work_d
 
 def run_streaming_project_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                  table: str | None = None) -> DataFrame:
-    """Upsert the landed exports into ``table``, by default a new one that starts as the landed campaigns."""
-    work = work_dir or scratch_path(spark, "stream-upsert")
+    """Upsert the landed exports into ``table``, by default into bucketed campaigns that start as the landed ones."""
+    work = (work_dir or scratch_path(spark, "stream-upsert")).rstrip("/")
     folder, files = _landed(spark, data_dir, "project_csv")
-    if table is None:
-        table = f"campaigns_{uuid.uuid4().hex[:12]}"
-        load_projects(spark, data_dir).write.option("path", f"{work.rstrip('/')}/campaigns").saveAsTable(table)
-    await_completion(start_project_upsert(spark, folder, work, files, table=table))
-    return current_table(spark, table)
+    if table is not None:
+        await_completion(start_project_upsert(spark, folder, work, files, table=table))
+        return current_table(spark, table)
+    campaigns = f"{work}/campaigns"
+    if not path_exists(spark, f"{campaigns}/commits"):
+        start_campaigns(load_projects(spark, data_dir), campaigns)
+    await_completion(start_project_upsert(spark, folder, work, files, campaigns=campaigns))
+    return current_campaigns(spark, campaigns)
 
 
 def run_streaming_category_success_counts(spark: SparkSession, data_dir: str,

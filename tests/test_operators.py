@@ -41,6 +41,9 @@ def test_casts_lenient_and_strict(spark):
     assert cast_numbers(df, {"a": "bigint", "b": "double"}).first() == (7, None)
     with pytest.raises(Exception):
         cast_numbers(df, {"b": "double"}, strict=True).collect()
+    odd = spark.createDataFrame([(v,) for v in ("7.5f", "0x1p3", "NaN", "Infinity", "1e999", "1e3", None)], "a string")
+    assert [r.a for r in cast_numbers(odd, {"a": "double"}).collect()] == [None] * 5 + [1000.0, None]
+    assert [r.a for r in cast_numbers(odd.where("a = '1e3' or a is null"), {"a": "double"}, strict=True).collect()] == [1000.0, None]
 
 
 def test_dates_units_and_buckets(spark):

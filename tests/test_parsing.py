@@ -34,6 +34,12 @@ def test_whole_units_rounds_half_toward_plus_infinity(spark):
     assert _column(spark, values, whole_units) == expected
 
 
+def test_rounding_looks_at_every_digit(spark):
+    values = ["2.4999999999", "2.49999999999999999999999", "-2.5000000000000000000001", "2.50000000000000000000000", "24.9999999999999999999e-1", "9223372036854775807"]
+    assert _column(spark, values, whole_units) == [2, 2, -3, 3, 2, 9223372036854775807]
+    assert _column(spark, ["1.004999999", "1.00499999999999999999999", "1.005", "-1.005"], cents) == [Decimal("1.00"), Decimal("1.00"), Decimal("1.01"), Decimal("-1.00")]
+
+
 def test_whole_units_without_default_keeps_null(spark):
     assert _column(spark, ["x", "3.5"], lambda c: whole_units(c, default=None)) == [None, 4]
 

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from crowdtally.plans import projects as P
-from fixtures import projects_df
+from crowdtally.sources.tables import PROJECTS_SCHEMA
+from fixtures import project_rows, projects_df
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +148,11 @@ def test_deduplicated_flag_skips_the_shuffle_and_keeps_results(spark, sf001):
     for fn in plans:
         fast = fn(unique, deduplicated=True)
         assert normalized(fast.collect()) == normalized(fn(unique).collect()), fn.__name__
+
+
+def test_report_is_the_same_with_and_without_a_folder(spark, tmp_path):
+    rows = [(*r[:3], "Line\nbreak, (odd)", *r[4:]) if r[0] < 4 else r for r in project_rows()]
+    spark.createDataFrame(rows, PROJECTS_SCHEMA).write.parquet(str(tmp_path / "projects.parquet"))
+    written = P.run_project_report(spark, str(tmp_path), str(tmp_path / "report")).collect()
+    assert sorted(written, key=str) == sorted(P.run_project_report(spark, str(tmp_path)).collect(), key=str)
+    assert ("backers_by_main_category", 1, "Line\nbreak, (odd)", 190) in written

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crowdtally.plans import project_loads as L
 from crowdtally.plans import ratings as R
 from crowdtally.plans import words as W
+from crowdtally.sources.bucketed import update_buckets
 from crowdtally.sources.tables import current_table, load_projects
 from crowdtally.streaming import jobs as J
 from oracle import normalized
@@ -122,6 +123,32 @@ def test_upsert_keeps_the_campaigns_table_current(spark, sf001, dirs, tmp_path):
     assert same(current_table(spark, "upsert_test_campaigns"), expected)
 
 
+def test_upsert_writes_only_the_buckets_it_changes(spark, sf001, dirs, tmp_path):
+    folder, work = dirs
+    files = split_table(f"{sf001}/project_csv.parquet", folder, 3, ["file", "line_no"])
+    projects, campaigns = load_projects(spark, sf001), str(tmp_path / "campaigns")
+    J.start_campaigns(projects, campaigns)
+
+    def start(*args, **kwargs):
+        return J.start_project_upsert(*args, **kwargs, campaigns=campaigns)
+
+    run_in_stages(spark, start, folder, work, files)
+    lines = spark.read.parquet(f"{sf001}/project_csv.parquet")
+    assert same(J.current_campaigns(spark, campaigns), L.merge_project_snapshot_of(projects, lines))
+    commits = spark.read.parquet(f"{campaigns}/commits").count()
+    replay_last_batch(spark, start, folder, work)
+    assert spark.read.parquet(f"{campaigns}/commits").count() == commits
+    assert same(J.current_campaigns(spark, campaigns), L.merge_project_snapshot_of(projects, lines))
+
+    # One changed campaign, and one older than the stored record.
+    current = L.latest_records(L.accepted_records(lines)).select(*J.RECORD_COLUMNS).orderBy("id").limit(2).withColumn("name", F.lit("renamed"))
+    first = current.first()["id"]
+    change = current.withColumn("file", F.when(F.col("id") == first, F.concat(F.lit("~"), "file")).otherwise(F.lit("")))
+    assert len(update_buckets(change, campaigns, "id", L.latest_records)) == 1
+    assert [r.id for r in J.current_campaigns(spark, campaigns).where("name = 'renamed'").collect()] == [first]
+    assert update_buckets(change, campaigns, "id", L.latest_records) == []
+
+
 def test_category_counts_follow_current_records(spark, sf001, dirs):
     folder, work = dirs
     files = split_table(f"{sf001}/project_csv.parquet", folder, 3, ["file", "line_no"])
