@@ -149,6 +149,23 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
             .drop("_row", "_part", "_offset"))
 
 
+def running_count(df: DataFrame, order: Sequence[Column], counted: Column, name: str) -> DataFrame:
+    """Add how many ``counted`` rows come up to and including each row in one global ``order``.
+
+    As in ``global_positions``, rows are range-partitioned, and each partition starts from the
+    total of those before it; the window works on one such partition at a time.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = df.withColumn("_counted", counted.cast("bigint")).orderBy(*order).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    tagged = tagged.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_part").agg(F.sum("_counted").alias("_total"))  # one row per partition
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    within = F.sum("_counted").over(Window.partitionBy("_part").orderBy("_row"))
+    return (tagged.withColumn(name, within).join(offsets, "_part").withColumn(name, F.col(name) + F.col("_offset"))
+            .drop("_counted", "_row", "_part", "_offset"))
+
+
 def rank_desc_within(df: DataFrame, group: str, value: str, unique: str, rank_col: str = "rank") -> DataFrame:
     """``rank()`` of ``value``, largest first, within each ``group`` (ties share the lowest rank
     and the next rank skips: 1, 1, 3) -- without putting any group in one task.

@@ -88,7 +88,8 @@ def series_summary_of(ratings: DataFrame, deduplicated: bool = False) -> DataFra
         F.max("best_rating").alias("best_rating"), F.max("avg_rating").alias("avg_rating"))
 
 
-def _season() -> F.Column:
+def season_of() -> F.Column:
+    """The season number in an episode label, else NULL."""
     digits = F.regexp_extract(F.col("episode"), SEASON_PATTERN, 1)
     return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
@@ -96,7 +97,7 @@ def _season() -> F.Column:
 def series_episode_counts_of(ratings: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Episodes and distinct season numbers per series, longest-running first."""
     counts = series_episodes_of(ratings, deduplicated).groupBy("series").agg(
-        F.count(F.lit(1)).alias("n_episodes"), F.count_distinct(_season()).alias("n_seasons"))
+        F.count(F.lit(1)).alias("n_episodes"), F.count_distinct(season_of()).alias("n_seasons"))
     return counts.orderBy(F.desc("n_episodes"), F.asc("series"))
 
 
@@ -110,7 +111,7 @@ def top_rated_series_of(ratings: DataFrame, k: int = 20, min_episodes: int = 10,
 
 
 def _season_means(ratings: DataFrame, deduplicated: bool) -> DataFrame:
-    return (series_episodes_of(ratings, deduplicated).withColumn("season", _season())
+    return (series_episodes_of(ratings, deduplicated).withColumn("season", season_of())
             .filter(F.col("season").isNotNull())
             .groupBy("series", "season").agg(F.count(F.lit(1)).alias("n_episodes"),
                                              exact_mean("rating").alias("avg_rating")))
