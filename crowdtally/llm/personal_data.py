@@ -8,8 +8,10 @@ character it emits, so what is found in the copy maps back to the source.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +123,18 @@ def _written(m: re.Match[str]) -> str:
     return SPOKEN_WORD.sub(lambda w: "@" if w[1].lower() == "at" else ".", m[0])
 
 
+class Cover:
+    """Tells whether a range lies wholly inside one of many others, in logarithmic time."""
+
+    def __init__(self, spans: Iterable[Span]) -> None:
+        spans = sorted((start, end) for _, start, end in spans)
+        self.starts, self.ends = [s for s, _ in spans], list(itertools.accumulate((e for _, e in spans), max))
+
+    def __call__(self, start: int, end: int) -> bool:
+        i = bisect.bisect_right(self.starts, start)
+        return i > 0 and self.ends[i - 1] >= end
+
+
 def disguised_matches(text: str, known: list[Span]) -> list[Span]:
     """Matches that show only after rewriting; those that lie wholly inside a known span are left out.
 
@@ -133,15 +147,16 @@ def disguised_matches(text: str, known: list[Span]) -> list[Span]:
         copy.text, changed = copy.text.translate(LETTERS), True
     changed |= copy.replace(BRACKETED, lambda m: {"at": "@", "dot": "."}.get(m[1].lower(), m[1]))
     found: list[Span] = []
-    seen = set(known)
     lower, spelled = copy.text.lower(), DIGIT_WORD.search(copy.text)
     dot = " dot " in lower
     if dot:
         changed |= copy.replace(POINT, _written)
     if (dot or spelled) and THREE_POINTS.search(copy.text):
+        plain = [(s, e) for k, s, e in known if k == "ip"]
         for m in SPOKEN_IP.finditer(copy.text):
             start, end = copy.starts[m.start()], copy.ends[m.end() - 1]
-            if ("ip", start, end) not in seen and not any(k == "ip" and start <= s and e <= end for k, s, e in known):  # else the digits beside it are not part of it
+            i = bisect.bisect_left(plain, (start, start))
+            if i == len(plain) or plain[i][1] > end:  # else the digits beside a plain address are not part of it
                 found.append(("ip", start, end))
     if dot or " at " in lower:
         changed |= copy.replace(SPOKEN_AT, _written)
@@ -153,12 +168,11 @@ def disguised_matches(text: str, known: list[Span]) -> list[Span]:
         changed |= copy.replace(SPELLED, _digits)
     if changed:
         found += [(kind, copy.starts[a], copy.ends[b - 1]) for kind, a, b in plain_matches(copy.text)]
-    new: list[Span] = []
-    for span in found:
-        kind, start, end = span
-        if span not in seen and not any(k == kind and s <= start and end <= e for k, s, e in new) and not any(s <= start and end <= e for _, s, e in known):
-            new.append(span)
-            seen.add(span)
+    covered, new = Cover(known), []
+    for kind, start, end in sorted(set(found), key=lambda s: (KINDS.index(s[0]), s[1], -s[2])):
+        inside = new and new[-1][0] == kind and end <= new[-1][2]  # of one kind, the widest counts
+        if not inside and not covered(start, end):
+            new.append((kind, start, end))
     return new
 
 

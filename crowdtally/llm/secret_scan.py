@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.llm.tables import load, spans_as_text, spans_of, stored, unused_name, with_text
+from crowdtally.llm.tables import load, spans_as_text, spans_of, stored, unused_name, with_text, workspace
+from crowdtally.operators.relational import compute_once
 
 # Kind, pattern, the group that holds the secret value, its least length.
 BASE_PATTERNS = (
@@ -25,28 +26,54 @@ ISSUED_PATTERN = ("issued", r"(?:gh[opsru]_[A-Za-z0-9]{30,}|glpat-[A-Za-z0-9_-]{
 MIN_COPYING_OWNERS = 3
 MIN_VARIETY = 4  # distinct characters; about 1 in 16,000 random passcodes of 12 digits has fewer
 MASK = "[secret]"
+BLOCK_MATCHES = 256  # matches whose spans are gathered at a time
 
-SPAN = "struct<start: bigint, kind_order: int, end: bigint, kind: string, value: string>"
+# Tables hold where a value lies and its digest, never the value itself.
+SPAN = "struct<start: bigint, kind_order: int, end: bigint, kind: string, value_start: bigint, value_hash: string, likely: boolean>"
 
 
-def _matches(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches with code-point positions, from the texts in between."""
+def looks_live(kind: str, value: Column) -> Column:
+    """Whether a value may be a credential in use, judged by itself.
+
+    The prefix of access and issued keys says enough.  An assigned value may be all letters or all
+    digits, but not a filler such as "xxxxxxxxxxxx".  A bare run of hex digits needs a letter and a
+    digit; otherwise it is a number or a drawn-out word.
+    """
+    if kind in ("access", ISSUED_PATTERN[0]):
+        return F.lit(True)
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    return mixed | (F.size(F.array_distinct(F.split(value, ""))) >= MIN_VARIETY) if kind == "assign" else mixed
+
+
+def _parts(text: Column, pattern: str, group: int) -> Column:
+    """Each match of a pattern with the text before it and the secret value in it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), values.alias("value"))
+    return F.when(F.size(found) > 0, F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("found"), values.alias("value")))
+
+
+def _spans(parts: Column, order: int, kind: str, least: int) -> Column:
+    """Leftmost non-overlapping matches with code-point positions, from the texts in between.
+
+    ``parts`` is a column that is there already: the steps read it many times.  Appending copies
+    what has been gathered, so spans are gathered in blocks, and time stays in proportion to the text.
+    """
+    nothing = F.array().cast(f"array<{SPAN}>")
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["found"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"),
-                        F.lit(kind).alias("kind"), part["value"].alias("value"))
-        return F.when(part["found"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans")))
+        end, value = start + F.length(part["found"]), part["value"]
+        span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(kind).alias("kind"),
+                        (end - F.length(value)).alias("value_start"), F.sha2(value, 256).alias("value_hash"), looks_live(kind, value).alias("likely"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.when(F.length(value) >= least, F.array(span.cast(SPAN))).otherwise(nothing)).alias("spans"))
+
+    def block(done: Column, first: Column) -> Column:
+        inner = F.aggregate(F.slice(parts, first, F.lit(BLOCK_MATCHES)), F.struct(done["at"].alias("at"), nothing.alias("spans")), step)
+        return F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(done["spans"], F.array(x["spans"])).alias("spans")))[0]
 
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    spans = F.aggregate(parts, nothing, step, lambda done: done["spans"])
-    return F.when(F.size(found) == 0, F.array().cast(f"array<{SPAN}>")).otherwise(
-        F.filter(spans, lambda s: F.length(s["value"]) >= least))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("spans"))
+    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES))
+    return F.when(parts.isNull(), nothing).otherwise(F.flatten(F.aggregate(firsts, start, block, lambda done: done["spans"])))
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
@@ -56,9 +83,11 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     rows of one ``doc_id`` apart, should their texts differ.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(_matches(text, i, *p) for i, p in enumerate(BASE_PATTERNS)))
-    return docs.select("doc_id", F.xxhash64(text).alias("text_key"), owner.alias("owner"), repository.alias("repository"),
-                       F.array_sort(base).alias("base"), _matches(text, len(BASE_PATTERNS), *ISSUED_PATTERN).alias("issued"))
+    patterns = (*BASE_PATTERNS, ISSUED_PATTERN)
+    named = docs.select("doc_id", F.xxhash64(text).alias("text_key"), owner.alias("owner"), repository.alias("repository"), text.alias("text"))
+    parts = compute_once(named, **{kind: _parts(F.col("text"), pattern, group) for kind, pattern, group, _ in patterns})
+    spans = [_spans(F.col(kind), i, kind, least) for i, (kind, _, _, least) in enumerate(patterns)]
+    return parts.select("doc_id", "text_key", "owner", "repository", F.array_sort(F.concat(*spans[:-1])).alias("base"), spans[-1].alias("issued"))
 
 
 def copied_values(found: DataFrame, min_owners: int = MIN_COPYING_OWNERS) -> DataFrame:
@@ -68,25 +97,12 @@ def copied_values(found: DataFrame, min_owners: int = MIN_COPYING_OWNERS) -> Dat
     a third of all texts is reduced where it is read.  An unknown owner counts as one owner.
     """
     values = found.select("owner", "repository", F.explode(F.concat("base", "issued")).alias("span"))
-    places = values.select(F.sha2("span.value", 256).alias("value_hash"), F.coalesce("owner", F.lit("")).alias("owner"),
+    places = values.select(F.col("span.value_hash"), F.coalesce("owner", F.lit("")).alias("owner"),
                            F.coalesce("repository", F.lit("")).alias("repository")).distinct()
     owners = places.groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
     return owners.groupBy("value_hash").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories")).where(F.col("n_owners") >= min_owners)
 
 
-def looks_live(span: Column) -> Column:
-    """Whether a span may hold a credential in use, judged by its kind and value alone.
-
-    The prefix of access and issued keys says enough.  An assigned value may be all letters or all
-    digits, but not a filler such as "xxxxxxxxxxxx".  A bare run of hex digits needs a letter and a
-    digit; otherwise it is a number or a drawn-out word.
-    """
-    value, kind = span["value"], span["kind"]
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= MIN_VARIETY
-    return kind.isin("access", ISSUED_PATTERN[0]) | mixed | ((kind == "assign") & varied)
-
-
 def scan_documents(docs: DataFrame, owner: Column | None = None, repository: Column | None = None,
                    min_owners: int = MIN_COPYING_OWNERS) -> DataFrame:
     """Secrets of every text: (doc_id, text_key, base, added, live).
@@ -97,15 +113,17 @@ def scan_documents(docs: DataFrame, owner: Column | None = None, repository: Col
     """
     repository = F.col("source") if repository is None else repository
     owner = F.split_part(F.col("source"), F.lit("/"), F.lit(1)) if owner is None else owner
-    found = stored(find_secrets(docs, owner, repository), "secrets-found")
-    copied = stored(copied_values(found, min_owners).select("value_hash"), "secrets-copied")
-    spans = found.select("doc_id", "text_key", F.explode(F.concat("base", "issued")).alias("span")).distinct()
-    live = (spans.where(looks_live(F.col("span"))).withColumn("value_hash", F.sha2("span.value", 256)).join(copied, "value_hash", "left_anti")
-            .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-            .agg(F.array_sort(F.collect_list("span")).alias("live")))
-    return found.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(
-        "doc_id", "text_key", "base", F.coalesce("live", F.array().cast(f"array<{SPAN}>")).alias("live"),
-    ).withColumn("added", spans_of("live", ISSUED_PATTERN[0]))
+    with workspace(docs.sparkSession):
+        found = stored(find_secrets(docs, owner, repository), "secrets-found")
+        copied = stored(copied_values(found, min_owners).select("value_hash"), "secrets-copied")
+        spans = found.select("doc_id", "text_key", F.explode(F.concat("base", "issued")).alias("span")).distinct()
+        live = (spans.where("span.likely").withColumn("value_hash", F.col("span.value_hash")).join(copied, "value_hash", "left_anti")
+                .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+                .agg(F.array_sort(F.collect_list("span")).alias("live")))
+        scanned = found.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(
+            "doc_id", "text_key", "base", F.coalesce("live", F.array().cast(f"array<{SPAN}>")).alias("live"),
+        ).withColumn("added", spans_of("live", ISSUED_PATTERN[0]))
+        return stored(scanned, "secrets-scanned", result=True)
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
@@ -116,14 +134,20 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(text_key))
 
     def step(done: Column, span: Column) -> Column:
-        start = span["end"] - F.length(span["value"])
-        before = F.substring(F.col("text"), (done["at"] + 1).cast("int"), (start - done["at"]).cast("int"))
-        return F.when(start < done["at"], done).otherwise(  # inside the span before it
-            F.struct(span["end"].alias("at"), F.concat(done["text"], before, F.lit(mask)).alias("text")))
-
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(live, nothing, step, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
+        before = F.substring(done["rest"], (done["at"] - done["from"] + 1).cast("int"), (span["value_start"] - done["at"]).cast("int"))
+        return F.when(span["value_start"] < done["at"], done).otherwise(  # inside the span before it
+            F.struct(done["from"].alias("from"), done["rest"].alias("rest"), span["end"].alias("at"), F.concat(done["text"], before, F.lit(mask)).alias("text")))
+
+    def block(done: Column, first: Column) -> Column:
+        # Looking up a position reads the text up to there, so a block of spans works on its own stretch.
+        spans = F.slice(live, first, F.lit(BLOCK_MATCHES))
+        stretch = F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.greatest(F.array_max(F.transform(spans, lambda s: s["end"])) - done["at"], F.lit(0)).cast("int"))
+        inner = F.aggregate(spans, F.struct(done["at"].alias("from"), stretch.alias("rest"), done["at"].alias("at"), F.lit("").alias("text")), step)
+        return F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(done["texts"], F.array(x["text"])).alias("texts")))[0]
+
+    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("texts"))
+    masked = F.aggregate(F.sequence(F.lit(1), F.size(live), F.lit(BLOCK_MATCHES)), nothing, block, lambda done: F.concat(
+        F.array_join(done["texts"], ""), F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
     joined = docs.join(found, same, "left")
     return with_text(joined, F.when(F.col(live).isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
