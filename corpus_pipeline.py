@@ -60,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; the result says where each piece is packed."""
+    """Apply all stages to the documents of ``sf_dir``; the result says where each piece is packed.
+
+    What the stages hand on, texts with their secrets included, is removed at the end.
+    """
     docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with workspace(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"), result=stage is pack)
     return docs
