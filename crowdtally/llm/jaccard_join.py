@@ -185,10 +185,10 @@ def group_documents(docs: DataFrame) -> DataFrame:
         copies = stored(sized.join(groups.where("n > 1"), "set_key").where("doc_id <> first").select("doc_id", "first").distinct(), "copies")
         sources = texts(docs).join(copies, "doc_id", "left_anti")
 
-        # Counts are reduced before they are shuffled, and the join with the shared keys can be split where one is very common.
-        keys = stored(_keys(sources), "segment-keys")
-        shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("centre")).where("n > 1")
-        keys = stored(keys.join(stored(shared, "common-keys"), "key"), "shared-keys")
+        # A window needs one shuffle of the keys; grouping and joining them back takes a second copy of this largest table.
+        same_key = Window.partitionBy("key")
+        keys = _keys(sources).select("*", F.count("*").over(same_key).alias("n"), F.min("doc").over(same_key).alias("centre"))
+        keys = stored(keys.where("n > 1"), "shared-keys")
         by_frequency = Window.partitionBy("doc").orderBy(F.desc("n"), "key")
         needed = stored(keys.withColumn("needed", F.row_number().over(by_frequency) > F.col("spare")).drop("spare", "n"), "needed-keys")
         candidates = stored(needed.join(needed.where("needed").select("key").distinct(), "key"), "candidates")
