@@ -65,6 +65,13 @@ def read_buckets(spark: SparkSession, root: str, schema: str, only: Iterable[int
     return spark.read.schema(schema).parquet(*there) if there else spark.createDataFrame([], schema)
 
 
+def rows_beside(changes: DataFrame, root: str, key: str, schema: str) -> DataFrame:
+    """The stored rows of the buckets that hold, or would hold, the keys of ``changes``."""
+    buckets = next(iter(_commits(changes.sparkSession, root).values()))[2]
+    touched = [r[0] for r in changes.select(_bucket(key, buckets)).distinct().collect()]  # at most ``buckets`` rows
+    return read_buckets(changes.sparkSession, root, schema, touched)
+
+
 def update_buckets(changes: DataFrame, root: str, key: str, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
     """Merge ``changes`` into the table and return the buckets that changed.
 
