@@ -3,26 +3,27 @@
 Two bucketed tables lie under one folder.  ``titles`` holds what counts of each title: its series,
 episode and rating.  ``episodes`` holds how many titles there are per series, rating and episode.
 A batch of changes takes the old version of each changed title out of the counts and puts the new
-one in, and writes only the buckets that this changes.  Means and best episodes follow from the
-counts, so ratings can also be taken back.
+one in.  It writes only these changes, beside the rows that are there: the newest row of a title
+holds, and counts add up.  Means and best episodes follow from the counts, so ratings can also be
+taken back.
 
-The counts are written before the titles, and each count knows the last batch that changed it.  A
-batch that stopped part-way is simply applied again.  One writer at a time.
+The counts are written before the titles, all at once, and know their batch.  A batch that stopped
+part-way is simply applied again.  One writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtally.functions.parsing import finite_double, real_episode, series_key
 from crowdtally.operators.relational import exact_mean
 from crowdtally.plans.ratings import episode_rows
 from crowdtally.session import checkpoint_root
-from crowdtally.sources.bucketed import BUCKETS, create_buckets, path_exists, read_buckets, rows_beside, update_buckets
+from crowdtally.sources.bucketed import BUCKETS, add_to_buckets, create_buckets, path_exists, read_buckets, rows_beside
 
 _TITLES = "title_id string, batch bigint, series string, episode string, rating double"
-_EPISODES = "part bigint, series string, rating double, episode string, batch bigint, n bigint, is_change boolean"
+_EPISODES = "part bigint, series string, rating double, episode string, batch bigint, n bigint"
 
 
 def _folders(path: str) -> tuple[str, str]:
@@ -30,31 +31,25 @@ def _folders(path: str) -> tuple[str, str]:
     return f"{root}/titles", f"{root}/episodes"
 
 
-def _counted(titles: DataFrame, n: Column, batch: int, is_change: bool) -> DataFrame:
-    """Titles per series, rating and episode.  A series is spread over buckets by its ratings."""
-    counts = titles.where("series is not null").groupBy("series", "rating", "episode").agg(F.sum(n).alias("n"))
-    return counts.where("n <> 0").select(F.xxhash64("series", "rating").alias("part"), "series", "rating", "episode",
-                                         F.lit(batch).cast("bigint").alias("batch"), "n", F.lit(is_change).alias("is_change"))
+def _counted(titles: DataFrame) -> DataFrame:
+    """What each title adds to the counts.  A series is spread over buckets by its ratings."""
+    return titles.where("series is not null").select(F.xxhash64("series", "rating").alias("part"), "series", "rating", "episode", "batch",
+                                                     F.col("n").cast("bigint").alias("n"))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    """One row per series, rating and episode.  Counts of 0 stay, as they know their batch."""
+    return counts.groupBy("bucket", "part", "series", "rating", "episode").agg(F.max("batch").alias("batch"), F.sum("n").alias("n"))
 
 
 def start_series_figures(ratings: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Start the stored figures at ``path`` with all episodes in ``ratings``; more ``buckets`` suit larger tables."""
     spark, (titles, episodes) = ratings.sparkSession, _folders(path)
     rows = episode_rows(ratings).select("title_id", F.lit(0).cast("bigint").alias("batch"), "series", "episode", "rating")
-    if not path_exists(spark, f"{episodes}/commits"):
-        create_buckets(_counted(rows, F.lit(1), 0, False), episodes, "part", buckets)
-    create_buckets(rows, titles, "title_id", buckets)
-
-
-def _apply_counts(rows: DataFrame) -> DataFrame:
-    """Add changes to the stored counts that have not seen their batch yet; a count may fall to 0."""
-    change, stored = F.col("is_change"), ~F.col("is_change")
-    sums = rows.groupBy("part", "series", "rating", "episode").agg(
-        F.coalesce(F.max(F.when(stored, F.col("batch"))), F.lit(-1)).alias("seen"), F.coalesce(F.sum(F.when(stored, F.col("n"))), F.lit(0)).alias("n"),
-        F.max(F.when(change, F.col("batch"))).alias("batch"), F.sum(F.when(change, F.col("n"))).alias("more"))
-    is_new = F.coalesce(F.col("batch") > F.col("seen"), F.lit(False))
-    return sums.select("part", "series", "rating", "episode", F.greatest("seen", "batch").alias("batch"),
-                       (F.col("n") + F.when(is_new, F.col("more")).otherwise(0)).alias("n"), F.lit(False).alias("is_change"))
+    if not path_exists(spark, f"{titles}/commits"):
+        create_buckets(rows, titles, "title_id", buckets)
+    stored = read_buckets(spark, titles, _TITLES)
+    create_buckets(_counted(stored.withColumn("n", F.lit(1))), episodes, "part", buckets, _added_up)
 
 
 def update_series_figures(changes: DataFrame, path: str, batch: int) -> None:
@@ -77,30 +72,34 @@ def update_series_figures(changes: DataFrame, path: str, batch: int) -> None:
     counts = ~withdrawn & (F.col("kind") == "TV_SERIES") & series_key().isNotNull() & episode.isNotNull() & rating.isNotNull()
     version = F.struct(withdrawn.alias("withdrawn"), *(F.when(counts, c).alias(name) for name, c in
                                                        (("rating", rating), ("series", series_key()), ("episode", episode))))
-    new = (changes.where("title_id is not null").groupBy("title_id").agg(F.max(version).alias("v"))
-           .select("title_id", F.lit(batch).cast("bigint").alias("batch"), "v.series", "v.episode", "v.rating"))
-    old = rows_beside(new, titles, "title_id", _TITLES).select("title_id", *(F.col(c).alias(f"old_{c}") for c in ("batch", "series", "episode", "rating")))
-    same = F.col("series").eqNullSafe(F.col("old_series")) & F.col("episode").eqNullSafe(F.col("old_episode")) & F.col("rating").eqNullSafe(F.col("old_rating"))
+    known = changes.where("title_id is not null")
+    new = known.groupBy("title_id").agg(F.max(version).alias("v")).select("title_id", F.struct("v.series", "v.episode", "v.rating").alias("new"))
+    stored = rows_beside(known, titles, "title_id", _TITLES).select("title_id", F.struct("batch", "series", "episode", "rating").alias("old"))
+    both = new.join(stored, "title_id", "left").groupBy("title_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    same = F.lit(True)
+    for c in ("series", "episode", "rating"):
+        same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
     # Read twice below, and the titles change in between.
-    changed = new.join(old, "title_id", "left").where(~same & (F.coalesce("old_batch", F.lit(-1)) < batch)).checkpoint()
+    changed = both.where(~same & (F.coalesce("old.batch", F.lit(-1)) < batch)).withColumn("batch", F.lit(batch).cast("bigint")).checkpoint()
 
-    moves = changed.select(F.inline(F.array(
-        F.struct("series", "episode", "rating", F.lit(1).alias("n")),
-        F.struct(F.col("old_series").alias("series"), F.col("old_episode").alias("episode"), F.col("old_rating").alias("rating"), F.lit(-1).alias("n")))))
-    update_buckets(_counted(moves, F.col("n"), batch, True), episodes, "part", _apply_counts)
-    update_buckets(changed.select(*new.columns), titles, "title_id", _newest_titles)
+    if batch > started:
+        moves = changed.select("batch", F.inline(F.array(*(F.struct(f"{v}.series", f"{v}.episode", f"{v}.rating", F.lit(n).alias("n"))
+                                                           for v, n in (("new", 1), ("old", -1))))))
+        add_to_buckets(_counted(moves), episodes, "part", _added_up)
+    add_to_buckets(changed.select("title_id", "batch", "new.*"), titles, "title_id", _newest_titles)
 
 
 def _newest_titles(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("title_id").agg(F.max(F.struct("batch", "series", "episode", "rating")).alias("r"))
-    return newest.select("title_id", "r.*")
+    newest = rows.groupBy("bucket", "title_id").agg(F.max(F.struct("batch", "series", "episode", "rating")).alias("r"))
+    return newest.select("bucket", "title_id", "r.*")
 
 
 def series_figures(spark: SparkSession, path: str) -> DataFrame:
     """Episodes, best episodes (joined by '|', in code-point order), best and mean rating per series."""
-    counts = read_buckets(spark, _folders(path)[1], _EPISODES).where("n > 0")
-    of_series = counts.groupBy("series").agg(F.sum("n").alias("n_episodes"), F.max("rating").alias("best_rating"), exact_mean("rating", "n").alias("avg_rating"))
-    best = counts.join(of_series.withColumnRenamed("best_rating", "best"), "series").where("rating = best")
+    counts = read_buckets(spark, _folders(path)[1], _EPISODES)
+    of_ratings = counts.groupBy("series", "rating").agg(F.sum("n").alias("n")).where("n > 0")
+    of_series = of_ratings.groupBy("series").agg(F.sum("n").alias("n_episodes"), F.max("rating").alias("rating"), exact_mean("rating", "n").alias("avg_rating"))
+    best = counts.join(of_series, ["series", "rating"]).groupBy("series", "rating", "n_episodes", "avg_rating", "episode").agg(F.sum("n").alias("n")).where("n > 0")
     labels = F.sort_array(F.flatten(F.collect_list(F.array_repeat("episode", F.col("n").cast("int")))))
-    return best.groupBy("series", "n_episodes", F.col("best").alias("best_rating"), "avg_rating").agg(F.array_join(labels, "|").alias("best_episodes")).select(
+    return best.groupBy("series", "n_episodes", F.col("rating").alias("best_rating"), "avg_rating").agg(F.array_join(labels, "|").alias("best_episodes")).select(
         "series", "n_episodes", "best_episodes", "best_rating", "avg_rating")

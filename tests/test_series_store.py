@@ -60,3 +60,19 @@ def test_figures_of_an_empty_table_start_with_the_first_changes(spark, tmp_path)
     assert S.series_figures(spark, path).count() == 0
     S.update_series_figures(spark.createDataFrame([(*r, False) for r in RATING_ROWS[:3]], RATINGS_SCHEMA + ", withdrawn boolean"), path, 1)
     assert [tuple(r) for r in S.series_figures(spark, path).collect()] == [("Harbor#2001", 3, "Finale (#1.3)|Pilot (#1.1)", 9.0, 8.0)]
+
+
+def test_a_correction_writes_only_the_changed_rows(spark, tmp_path):
+    path = str(tmp_path / "figures")
+    S.start_series_figures(ratings_df(spark), path, buckets=1)
+
+    def written():
+        return [spark.read.parquet(f"{path}/{table}/rows").count() for table in ("titles", "episodes")]
+
+    titles, counts = written()
+    title = next(r for r in RATING_ROWS if r[6] == "TV_SERIES" and r[2] == "9.0")
+    correction = (*title[:2], "3.5", *title[3:], False)
+    S.update_series_figures(spark.createDataFrame([correction], RATINGS_SCHEMA + ", withdrawn boolean"), path, 1)
+    assert written() == [titles + 1, counts + 2]  # the title, and its old and new count
+    current = [correction[:-1] if r[0] == title[0] else r for r in RATING_ROWS]
+    assert normalized(S.series_figures(spark, path).collect()) == fresh(spark, current)
