source_keywords: score common words without shuffling their counts

Symptom: source_keywords wrote 135 MB of shuffle data for 0.03 GB of text lines, over four times its input.
Evidence: the counts per source and word were shuffled to be built (57 MB) and again to be joined with the number of sources per word (65 MB); that join also sorted them.
Fix: the source numbers of common words, at most 200,000 however much text there is, are broadcast; only counts of rarer words are shuffled for the join.
Effect: at 1 GB of input CPU 596 -> 520 s, shuffle 1.59 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3176 -> 2409 s, shuffle 11.21 -> 7.40 GB, spill 2.92 -> 2.92 GB, read 1.57 -> 1.57 GB, longest task 49 -> 52 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 589 -> 546 s, shuffle 1.59 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -18,6 +18,8 @@ from crowdtally.sources.tables import load_text_lines
 MIN_PAIRS = 5
 MIN_SCORE = 3.84  # pairs of unrelated words exceed it in 5 of 100 cases
 KEYWORDS = 10
+MAX_COMMON_WORDS = 200_000  # small enough to send to every task
+MAX_COMMON_CHARS = 50
 
 
 def word_pairs_of(lines: DataFrame, min_pairs: int = MIN_PAIRS, min_score: float = MIN_SCORE) -> DataFrame:
@@ -47,13 +49,26 @@ def source_keywords_of(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
     checkpoint_root(lines.sparkSession)
     words = lines.select("source", F.explode(normalized_words(F.col("value"))).alias("word"))
     counts = words.groupBy("source", "word").agg(F.count("*").alias("n")).checkpoint()
-    holders = counts.groupBy("word").agg(F.count("*").alias("n_sources"))
+    holders = counts.groupBy("word").agg(F.count("*").alias("n_sources")).checkpoint()
     sources = counts.select(F.count_distinct("source")).first()[0]
-    telling = counts.join(holders.where(F.col("n_sources") < sources), "word")
+    telling = _with_holders(counts, holders).where(F.col("n_sources") < sources)
     scored = telling.select("source", "word", "n", (F.col("n") * F.log(F.lit(float(sources)) / F.col("n_sources"))).alias("score"))
     return top_k_per_group(scored, ["source"], k, [F.desc(F.round("score", 9)), F.asc("word")]).select("source", "rank", "word", "n", "score")
 
 
+def _with_holders(counts: DataFrame, holders: DataFrame, max_common: int = MAX_COMMON_WORDS) -> DataFrame:
+    """``counts`` (a row per source and word) with the ``n_sources`` that hold the word.
+
+    Most rows belong to common words, whose ``n_sources`` go to where the counts are.  A word is common if it has
+    at least one in ``max_common`` of all rows, so at most ``max_common`` words are, however much text there is.
+    Only the rows of the other words are shuffled.
+    """
+    rows = holders.select(F.sum("n_sources")).first()[0] or 0
+    is_common = (F.col("n_sources") >= rows / max_common) & (F.length("word") <= MAX_COMMON_CHARS)
+    common = F.broadcast(holders.where(is_common))
+    return counts.join(common, "word").unionByName(counts.join(common, "word", "left_anti").join(holders.where(~is_common), "word"))
+
+
 def run_word_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return emit_table(word_pairs_of(load_text_lines(spark, data_dir)), out)
 

@@ -49,3 +49,22 @@ def test_keywords_equal_plain_counting(spark, sf001):
         expected |= {(source, rank, w, n) for rank, (_, w, n) in enumerate(scored[:10], 1)}
     got = {(r.source, r["rank"], r.word, r.n) for r in W.source_keywords_of(lines).collect()}
     assert got == expected and expected
+
+
+def test_only_counts_of_rare_words_are_shuffled_for_their_sources(spark):
+    long = "x" * 60
+    rows = [(f"s{i}", w, i + 1) for i in range(9) for w in ("the", "a", long)] + [("s0", "once", 5), ("s1", "twice", 1), ("s2", "twice", 2), (None, "the", 1)]
+    counts = spark.createDataFrame(rows, "source string, word string, n long").checkpoint()
+    holders = counts.groupBy("word").count().withColumnRenamed("count", "n_sources").checkpoint()
+    expected = Counter(w for _, w, _ in rows)
+    for most in (1, 4, 1000):  # no word is common, two are, or all but the long one
+        got = W._with_holders(counts, holders, most).select("source", "word", "n", "n_sources").collect()
+        assert Counter(map(tuple, got)) == Counter((s, w, n, expected[w]) for s, w, n in rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame([("a", 1, "one two two"), ("b", 1, "two three"), ("c", 1, None)], "source string, line_no long, value string")
+        keywords = W.source_keywords_of(lines)
+        assert {(r.source, r.word, r.n) for r in keywords.collect()} == {("a", "one", 1), ("b", "three", 1)}
+        assert "BroadcastHashJoin" in keywords._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
