@@ -187,11 +187,15 @@ def start_series_summary(spark: SparkSession, folder: str, work_dir: str, glob:
 
 
 def series_summary_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current best episodes, best rating and mean rating per series."""
-    current = latest_rows(spark, _paths(work_dir)["changes"], ["series", "rating"], ["n", "episodes"])
-    return current.groupBy("series").agg(
-        F.array_join(F.max_by("episodes", "rating"), "|").alias("best_episodes"),
-        F.max("rating").alias("best_rating"), exact_mean("rating", "n").alias("avg_rating"))
+    """The current best episodes, best rating and mean rating per series.
+
+    Only the best rating's labels are part of the result, so the other ratings give just their numbers to the mean
+    and no labels are shuffled for them: the greatest of (rating, batch, labels) is found where the log is read."""
+    changes = _paths(work_dir)["changes"]
+    best = spark.read.parquet(changes).select("series", F.struct("rating", "batch_id", "n", "episodes").alias("best"))
+    counts = latest_rows(spark, changes, ["series", "rating"], ["n"])
+    return best.unionByName(counts, allowMissingColumns=True).groupBy("series").agg(F.max("best").alias("best"), exact_mean("rating", "n").alias("avg_rating")) \
+        .select("series", F.array_join("best.episodes", "|").alias("best_episodes"), F.col("best.rating").alias("best_rating"), "avg_rating")
 
 
 # --- words ----------------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from crowdtally.plans import words as W
 from crowdtally.sources.bucketed import update_buckets
 from crowdtally.sources.tables import current_table, load_projects
 from crowdtally.streaming import jobs as J
+from crowdtally.streaming.common import append_batch
 from oracle import normalized
 
 
@@ -92,6 +94,19 @@ def test_series_jobs_count_copies_once_across_batches(spark, sf001, dirs, tmp_pa
     assert same(got, R.series_summary_of(ratings).select("series", "best_episodes", "best_rating", "avg_rating"))
 
 
+def test_series_summary_takes_the_newest_labels_and_shuffles_no_others(spark, tmp_path):
+    batches = [(0, [("a", 5.0, 2, ["x", "y"]), ("a", 3.0, 1, ["z"]), (None, 4.0, 1, ["q"])]),
+               (10, [("a", 5.0, 3, ["w", "x", "y"]), ("b", 2.0, 1, ["u"])]),
+               (10, [("a", 5.0, 3, ["w", "x", "y"]), ("b", 2.0, 1, ["u"])]),  # replayed
+               (11, [("b", 2.5, 1, ["t"]), ("a", 3.0, 2, ["v", "z"])])]
+    for batch_id, rows in batches:
+        append_batch(spark.createDataFrame(rows, "series string, rating double, n long, episodes array<string>"), f"{tmp_path}/changes", batch_id)
+    result = J.series_summary_result(spark, str(tmp_path))
+    assert {tuple(r) for r in result.collect()} == {("a", "w|x|y", 5.0, 4.2), ("b", "t", 2.5, 2.25), (None, "q", 4.0, 4.0)}
+    per_rating = re.findall(r"Aggregate \[series#\d+, rating#\d+\].*", result._jdf.queryExecution().optimizedPlan().toString())
+    assert per_rating and not any("episodes" in step for step in per_rating)
+
+
 def test_extract_and_upsert_restart_and_replay(spark, sf001, dirs, tmp_path):
     folder, work = dirs
     files = split_table(f"{sf001}/project_csv.parquet", folder, 3, ["file", "line_no"])
